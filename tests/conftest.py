@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
 import pytest
 
 from propspark.session import local_session
@@ -70,41 +71,44 @@ def duck_odd(odd_dir):
 
 
 def _norm(v):
-    if v is None:
-        return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, Decimal):
+        return float(v)
     return v
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v) and not (isinstance(v, float) and math.isnan(v))) else v) for v in rec))
-    return out
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if isinstance(v, (int, float)) and not isinstance(v, bool) else str(v))
+                 for v in row)
 
 
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), str(v) if not isinstance(v, (int, float)) else v) for v in row)
+def _close(x, y, rel, abs_):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel, abs_) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None or isinstance(x, str) or isinstance(y, str):
+            return x == y
+        return math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_)
+    return x == y
+
 
+def assert_same_rows(actual, expected, *, rel: float = 1e-9, abs_: float = 1e-9):
+    """Multiset equality of a Spark DataFrame and a DuckDB relation, floats within tolerance.
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, *, rel: float = 1e-9, abs_: float = 1e-9):
-    """Multiset equality of two frames with float tolerance; column names must match."""
+    Column names must match; nulls and NaNs are told apart.
+    """
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    a = sorted(_rows(actual), key=_sort_key)
-    e = sorted(_rows(expected), key=_sort_key)
+    a = sorted((tuple(_norm(v) for v in r) for r in actual.collect()), key=_sort_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in expected.fetchall()), key=_sort_key)
+    assert len(a) == len(e), (len(a), len(e))
     for ra, re_ in zip(a, e):
         for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None or x == "NaN" or y == "NaN":
-                    assert x == y, (ra, re_)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
+            assert _close(x, y, rel, abs_), (ra, re_)
 
 
 @pytest.fixture
