@@ -85,3 +85,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+class Workspace:
+    """Folders one run of a job writes: tables, registry, models, checkpoints."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str) -> "Workspace":
+        return cls(new_run_dir(spark, purpose))
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
+
+    @property
+    def registry_table(self) -> str:
+        return f"{self.root}/registry"
+
+    @property
+    def model_store(self) -> str:
+        return f"{self.root}/models"
