@@ -220,3 +220,14 @@ FROM propensity_predictions p
 WHERE EXISTS (SELECT 1 FROM scoring_snapshot s WHERE s.customer_id = p.customer_id)
 GROUP BY 1
 """
+
+STREAM_SUMMARY_SQL = """
+SELECT model_name, model_version, scored_at, count(*) AS rows,
+       count(*) FILTER (WHERE propensity_label = 1) AS predicted_positive, avg(propensity_score) AS mean_score
+FROM propensity_predictions GROUP BY 1, 2, 3
+"""
+
+STORE_COUNTS_SQL = """
+SELECT coalesce(home_store, 'UNKNOWN') AS store, count(*) AS rows, count(DISTINCT customer_id) AS customers
+FROM scoring_snapshot GROUP BY 1
+"""
