@@ -13,8 +13,10 @@ from propspark.functions.exprs import or_unknown, segment_key
 
 # Quantile-sketch accuracy: the rank error is at most rows / ACCURACY.
 ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 buckets once it is dense, about
+# 0.8% relative standard error. Small groups stay in the sketch's sparse
+# (coupon list) mode, which is exact up to rare 26-bit hash collisions.
+DISTINCT_LG_K = 14
 
 
 def approx_deciles(df: DataFrame, column: str = "propensity_score", n: int = 10) -> DataFrame:
@@ -27,8 +29,10 @@ def approx_deciles(df: DataFrame, column: str = "propensity_score", n: int = 10)
 
 
 def approx_distinct_per_store(snapshot: DataFrame) -> DataFrame:
+    """Estimated distinct customers per home store with a mergeable HLL sketch."""
+    sketch = F.hll_sketch_agg("customer_id", DISTINCT_LG_K)
     return snapshot.groupBy(or_unknown("home_store").alias("store")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers_estimate")
+        F.hll_sketch_estimate(sketch).alias("customers_estimate")
     )
 
 

@@ -125,3 +125,47 @@ def as_array(vector_col: str = FEATURES) -> Column:
 def encoded_rows(encoder: PipelineModel, features: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus the feature vector as ``array<double>``."""
     return encoder.transform(features).select(*keep, as_array())
+
+
+def _dictionary_sql(columns: Sequence[str]) -> str:
+    stacked = "\n    UNION ALL ".join(f"SELECT '{c}' AS feature_name, {c} AS category FROM train" for c in columns)
+    return f"""dict AS (
+  SELECT feature_name, category, count(*) AS frequency,
+         CAST(row_number() OVER (PARTITION BY feature_name ORDER BY count(*) DESC, category) - 1 AS INTEGER)
+           AS category_index
+  FROM (
+    {stacked}
+  ) GROUP BY 1, 2
+), sizes AS (SELECT feature_name, count(*) AS n FROM dict GROUP BY 1)"""
+
+
+def _encoded_sql(source: str, keep: str, categorical: Sequence[str], numeric: Sequence[str]) -> str:
+    slots = [
+        f"CAST(coalesce((SELECT category_index FROM dict d WHERE d.feature_name = '{c}' AND d.category = x.{c}),"
+        f" (SELECT n FROM sizes WHERE feature_name = '{c}')) AS DOUBLE)"
+        for c in categorical
+    ] + [f"CAST({c} AS DOUBLE)" for c in numeric]
+    return f"SELECT {keep}, [{', '.join(slots)}] AS features FROM {source} x"
+
+
+_CATEGORICAL = ("market_segment", "region", "home_store", "loyalty_tier", "preferred_channel")
+_NUMERIC = ("account_balance_usd", "order_count", "total_spend", "avg_order_value", "spend_growth_ratio",
+            "email_open_rate", "web_visits_30d", "support_tickets_90d", "days_since_last_purchase")
+
+
+def _with_features(body: str) -> str:
+    from propspark.operators.cleaning import SCORING_FEATURES_SQL, TRAINING_FEATURES_SQL
+
+    return (f"WITH train AS ({TRAINING_FEATURES_SQL}), score AS ({SCORING_FEATURES_SQL}),\n"
+            f"{_dictionary_sql(_CATEGORICAL)}\n{body}")
+
+
+# Reference statements (DuckDB dialect) of the category dictionaries and of the
+# encoded rows, over views named after the raw tables.
+CATEGORY_INDEX_SQL = _with_features("SELECT feature_name, category, frequency, category_index FROM dict")
+ENCODE_SCORING_ROWS_SQL = _with_features(_encoded_sql("score", "customer_id", _CATEGORICAL, _NUMERIC))
+INPUT_EXAMPLE_SQL = _with_features(
+    "SELECT customer_id, record_updated_at, features FROM ("
+    + _encoded_sql("train", "customer_id, record_updated_at", _CATEGORICAL, _NUMERIC)
+    + ") ORDER BY customer_id, record_updated_at, features LIMIT 3"
+)
