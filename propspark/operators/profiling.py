@@ -63,18 +63,23 @@ def class_balance(df: DataFrame, label: str, target: str = "purchased_next_30d")
 
 
 def duplicate_customers(df: DataFrame, label: str) -> DataFrame:
-    """Ids on more than one row, with how many distinct rows and versions they have."""
+    """Ids on more than one row, with how many distinct rows and versions they have.
+
+    Most ids occur once, so the repeated ids are found first from the id
+    column alone; only their rows go through the wide whole-row distinct
+    count.
+    """
+    repeated = df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    ids = repeated.select(F.col("customer_id").alias("__rid"))
+    rows = df.join(ids, df["customer_id"].eqNullSafe(ids["__rid"]), "left_semi")
     whole_row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return (
-        df.groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(whole_row).alias("distinct_rows"),
-            F.count_distinct("record_updated_at").alias("versions"),
-            F.max("record_updated_at").alias("last_updated"),
-        )
-        .where(F.col("rows") > 1)
-        .select(F.lit(label).alias("snapshot"), "customer_id", "rows", "distinct_rows", "versions", "last_updated")
+    detail = rows.groupBy(F.col("customer_id").alias("__did")).agg(
+        F.count_distinct(whole_row).alias("distinct_rows"),
+        F.count_distinct("record_updated_at").alias("versions"),
+        F.max("record_updated_at").alias("last_updated"),
+    )
+    return repeated.join(detail, repeated["customer_id"].eqNullSafe(detail["__did"])).select(
+        F.lit(label).alias("snapshot"), "customer_id", "rows", "distinct_rows", "versions", "last_updated"
     )
 
 
