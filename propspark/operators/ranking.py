@@ -168,34 +168,31 @@ def running_totals(
     )
 
     def local_prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key = None
+        # Rows arrive sorted by group, so a group continues across batch
+        # boundaries only from the last group of one batch into the first of
+        # the next; ``carry`` holds that group's sums so far.
+        carry_key: tuple | None = None
         carry = [0.0] * len(sum_cols)
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(**{n: pd.Series(dtype="float64") for n in local_names})
                 continue
-            if partition_by:
-                keys = pdf[partition_by].astype(object).where(pdf[partition_by].notna(), None)
-                key_tuples = list(map(tuple, keys.itertuples(index=False, name=None)))
-                codes = pd.Series(pd.factorize(pd.Series(key_tuples, dtype=object))[0], index=pdf.index)
-            else:
-                key_tuples = [()] * len(pdf)
-                codes = pd.Series(0, index=pdf.index)
+            keys = [tuple(k) for k in pdf[partition_by].astype(object).itertuples(index=False, name=None)] \
+                if partition_by else [()] * len(pdf)
+            codes = pd.Series(pd.factorize(pd.Series(keys, dtype=object))[0], index=pdf.index)
+            continues = carry_key is not None and keys[0] == carry_key
+            in_first = codes == codes.iloc[0]
+            in_last = codes == codes.iloc[-1]
             out = {}
             for i, (c, name) in enumerate(zip(sum_cols, local_names)):
                 vals = pdf[c].astype("float64").fillna(0.0)
-                excl = vals.groupby(codes, sort=False).cumsum() - vals
-                first_key = key_tuples[0]
-                if carry_key is not None and first_key == carry_key:
-                    excl = excl.where(codes != codes.iloc[0], excl + carry[i])
-                out[name] = excl
-            last_key = key_tuples[-1]
-            for i, c in enumerate(sum_cols):
-                vals = pdf[c].astype("float64").fillna(0.0)
-                in_last = codes == codes.iloc[-1]
-                base = carry[i] if (carry_key is not None and last_key == carry_key) else 0.0
-                carry[i] = base + float(vals[in_last].sum())
-            carry_key = last_key
+                before = vals.groupby(codes, sort=False).cumsum() - vals
+                if continues:
+                    before = before.where(~in_first, before + carry[i])
+                out[name] = before
+                last_sum = float(vals[in_last].sum())
+                carry[i] = (carry[i] if continues and codes.iloc[-1] == codes.iloc[0] else 0.0) + last_sum
+            carry_key = keys[-1]
             yield pdf.assign(**out)
 
     local = ranged.mapInPandas(local_prefix, schema)

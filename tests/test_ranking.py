@@ -55,3 +55,21 @@ def test_running_totals_equal_window_sums(spark, rows):
     w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("g", "k", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("double").alias("before_w"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_totals_across_small_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.range(400).select(
+            (F.col("id") % 3).alias("g"), F.col("id").alias("k"), (F.col("id") % 5).alias("w")
+        )
+        got = running_totals(df, [F.col("k").asc()], ["w"], partition_by=["g"]).select("g", "k", "before_w")
+        w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+        want = df.select("g", "k", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("double").alias("before_w"))
+        assert sorted(got.collect()) == sorted(want.collect())
+        flat = running_totals(df, [F.col("k").desc()], ["w"]).select("k", "before_w")
+        w2 = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        want2 = df.select("k", F.coalesce(F.sum("w").over(w2), F.lit(0)).cast("double").alias("before_w"))
+        assert sorted(flat.collect()) == sorted(want2.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
