@@ -160,7 +160,7 @@ def _with_features(body: str) -> str:
             f"{_dictionary_sql(_CATEGORICAL)}\n{body}")
 
 
-# Reference statements (DuckDB dialect) of the category dictionaries and of the
+# SQL statements (DuckDB dialect) of the category dictionaries and of the
 # encoded rows, over views named after the raw tables.
 CATEGORY_INDEX_SQL = _with_features("SELECT feature_name, category, frequency, category_index FROM dict")
 ENCODE_SCORING_ROWS_SQL = _with_features(_encoded_sql("score", "customer_id", _CATEGORICAL, _NUMERIC))

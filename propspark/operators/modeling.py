@@ -1,7 +1,7 @@
 """Boosted-tree training, scoring and seeded parameter search on MLlib.
 
 The classifier is MLlib's ``GBTClassifier`` (distributed first-order gradient
-boosting). The reference parameters map as max_depth -> ``maxDepth``,
+boosting). Parameter names map as max_depth -> ``maxDepth``,
 learning_rate -> ``stepSize``, n_estimators -> ``maxIter``; the seed is always
 set. The encoder stages and the fitted classifier form one ``PipelineModel``,
 so a published version always scores with the encoder it was trained with.
@@ -63,6 +63,31 @@ def spread_for_training(df: DataFrame) -> DataFrame:
     return df
 
 
+def encode_for_training(train: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> tuple[PipelineModel, DataFrame]:
+    """Fit the encoder on ``train`` and cache the (model vector, label) rows the learner reads."""
+    ensure_checkpoint_dir(train.sparkSession)
+    categorical, numeric = feature_lists(train, roles)
+    encoder = encoder_pipeline(categorical, numeric).fit(train)
+    encoded = spread_for_training(
+        _labelled(encoder.transform(train), roles.target_column).select(MODEL_FEATURES, LABEL)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return encoder, encoded
+
+
+def fit_classifier(encoded: DataFrame, params: TreeParams):
+    """Fit the boosted trees on encoded rows."""
+    gbt = GBTClassifier(
+        featuresCol=MODEL_FEATURES,
+        labelCol=LABEL,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        maxIter=params.n_estimators,
+        seed=params.seed,
+        checkpointInterval=10,
+    )
+    return gbt.fit(encoded)
+
+
 def fit_model(
     train: DataFrame,
     params: TreeParams = TreeParams(),
@@ -73,23 +98,9 @@ def fit_model(
     """Fit encoder plus classifier on ``train`` (a feature table or split of one)."""
     if check_target:
         require_binary_target(train, roles.target_column)
-    ensure_checkpoint_dir(train.sparkSession)
-    categorical, numeric = feature_lists(train, roles)
-    encoder = encoder_pipeline(categorical, numeric).fit(train)
-    encoded = spread_for_training(
-        _labelled(encoder.transform(train), roles.target_column).select(MODEL_FEATURES, LABEL)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    encoder, encoded = encode_for_training(train, roles)
     try:
-        gbt = GBTClassifier(
-            featuresCol=MODEL_FEATURES,
-            labelCol=LABEL,
-            maxDepth=params.max_depth,
-            stepSize=params.learning_rate,
-            maxIter=params.n_estimators,
-            seed=params.seed,
-            checkpointInterval=10,
-        )
-        classifier = gbt.fit(encoded)
+        classifier = fit_classifier(encoded, params)
     finally:
         encoded.unpersist()
     return PipelineModel(stages=list(encoder.stages) + [classifier])
@@ -138,15 +149,19 @@ def fit_many(
 ) -> dict[int, PipelineModel]:
     """Fit one model per (trial_id, params), several at a time.
 
-    Each fit is itself distributed; running a few concurrently keeps the
-    cluster busy between the many small jobs a boosted-tree fit issues.
-    ``train`` should be cached by the caller.
+    The encoder is fitted once and the encoded rows are cached once for all
+    trials. Each fit is itself distributed; running a few concurrently keeps
+    the cluster busy between the many small jobs a boosted-tree fit issues.
     """
     require_binary_target(train, roles.target_column)
+    encoder, encoded = encode_for_training(train, roles)
 
     def one(item):
         trial_id, params = item
-        return trial_id, fit_model(train, params, roles, check_target=False)
+        return trial_id, PipelineModel(stages=list(encoder.stages) + [fit_classifier(encoded, params)])
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(settings)))) as pool:
-        return dict(pool.map(one, settings))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(settings)))) as pool:
+            return dict(pool.map(one, settings))
+    finally:
+        encoded.unpersist()

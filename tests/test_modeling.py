@@ -32,10 +32,15 @@ def test_wide_category_trains(spark):
     assert mdl.score(model, df).count() == 400
 
 
-def test_category_index_and_encoding_match_sql(spark, sf001, duck, same_rows):
-    same_rows(pmod.category_index_table(spark, sf001), duck.sql(enc.CATEGORY_INDEX_SQL))
-    same_rows(pmod.encode_scoring_rows(spark, sf001), duck.sql(enc.ENCODE_SCORING_ROWS_SQL))
-    same_rows(pmod.input_example(spark, sf001), duck.sql(enc.INPUT_EXAMPLE_SQL))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_index_and_encoding_match_sql(spark, folder, same_rows):
+    from tests.conftest import data_root, duck_for
+
+    d = f"{data_root()}/{folder}"
+    duck = duck_for(d)
+    same_rows(pmod.category_index_table(spark, d), duck.sql(enc.CATEGORY_INDEX_SQL))
+    same_rows(pmod.encode_scoring_rows(spark, d), duck.sql(enc.ENCODE_SCORING_ROWS_SQL))
+    same_rows(pmod.input_example(spark, d), duck.sql(enc.INPUT_EXAMPLE_SQL))
 
 
 def test_split_is_stable_and_by_customer(spark, sf001):
