@@ -67,11 +67,20 @@ def _ranged(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Colum
     )
 
 
-def _attach(main: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    offsets = offsets.cache()
-    # Broadcast only when the count proves the table small; otherwise shuffle.
-    small = offsets.count() <= BROADCAST_OFFSET_ROWS
-    return _null_safe_join(main, offsets, keys, small)
+def _attach(main: DataFrame, offsets: DataFrame, keys: Sequence[str], grouped: bool) -> DataFrame:
+    """Join the per-(partition, group) offsets back to the ranked rows.
+
+    Without groups the offsets table has exactly one row per partition, a
+    bound known from the plan. With groups it has at most one row per
+    (partition, group) pair that occurs, so it is counted first. Either way
+    it is broadcast only when the bound is small; otherwise it is shuffled.
+    """
+    if grouped:
+        offsets = offsets.cache()
+        rows = offsets.count()
+    else:
+        rows = main.rdd.getNumPartitions()
+    return _null_safe_join(main, offsets, keys, rows <= BROADCAST_OFFSET_ROWS)
 
 
 def row_numbers(
@@ -105,7 +114,7 @@ def row_numbers(
         ).alias("__rk_before"),
         F.sum("__rk_n").over(w_group).alias(group_rows_col),
     )
-    out = _attach(ranged, offsets, [_PID, *partition_by])
+    out = _attach(ranged, offsets, [_PID, *partition_by], bool(partition_by))
     rn = F.col("__rk_before") + F.col(_LOCAL) - F.col("__rk_first") + F.lit(1)
     return out.withColumn(row_number_col, rn).drop(
         _TIEBREAK, _PID, _LOCAL, "__rk_first", "__rk_before"
@@ -208,7 +217,7 @@ def running_totals(
             for c in sum_cols
         ],
     )
-    out = _attach(local, offsets, [_PID, *partition_by])
+    out = _attach(local, offsets, [_PID, *partition_by], bool(partition_by))
     for c, name in zip(sum_cols, local_names):
         out = out.withColumn(prefix + c, F.col(f"__rt_off_{c}") + F.col(name))
     return out.drop(

@@ -144,14 +144,15 @@ def evaluate_trials(spark: SparkSession, data_dir: str, parent_run_id: str | Non
         (r["trial_id"], mdl.TreeParams(r["max_depth"], r["learning_rate"], r["n_estimators"]))
         for r in cands.collect()
     ]
-    auc = _fit_and_score(spark, data_dir, settings)
+    auc = _fit_and_score(spark, _train_features(spark, data_dir), settings)
     return cands.join(auc, "trial_id", "left").select(
         F.col("trial_id").cast("long"), "max_depth", "learning_rate", "n_estimators", "roc_auc"
     )
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, settings) -> DataFrame:
-    train, valid = enc.train_validation(_train_features(spark, data_dir))
+def _fit_and_score(spark: SparkSession, features: DataFrame, settings) -> DataFrame:
+    """Fit every (trial_id, params) on the 80% side; exact AUC of each on the 20% side."""
+    train, valid = enc.train_validation(features)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -165,15 +166,20 @@ def _fit_and_score(spark: SparkSession, data_dir: str, settings) -> DataFrame:
 
 
 def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42,
-               workspace: Workspace | None = None) -> DataFrame:
-    """Seeded random search; every trial with its validation AUC and the winner flagged."""
+               workspace: Workspace | None = None, features: DataFrame | None = None) -> DataFrame:
+    """Seeded random search; every trial with its validation AUC and the winner flagged.
+
+    ``features`` is the training feature table (built from the folder's raw
+    training snapshot when not given).
+    """
     ws = workspace or Workspace.fresh(spark, "tuning")
     started = datetime.now(timezone.utc)
     cands = mdl.candidate_params(spark, n_trials, seed)
     rows = cands.collect()  # n_trials rows
     settings = [(r["trial_id"], mdl.TreeParams(r["max_depth"], r["learning_rate"], r["n_estimators"], seed))
                 for r in rows]
-    auc = _fit_and_score(spark, data_dir, settings)
+    feats = features if features is not None else _train_features(spark, data_dir)
+    auc = _fit_and_score(spark, feats, settings)
     ended = datetime.now(timezone.utc)
     result = cands.join(auc, "trial_id", "left")
     best = result.orderBy(F.desc_nulls_last("roc_auc"), "trial_id").first()["trial_id"]
@@ -212,9 +218,10 @@ def workspace_registry(spark: SparkSession, data_dir: str, ws: Workspace) -> Mod
 
 
 def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registry: ModelRegistry,
-                      name: str, params: mdl.TreeParams = mdl.TreeParams()) -> DataFrame:
+                      name: str, params: mdl.TreeParams = mdl.TreeParams(),
+                      features: DataFrame | None = None) -> DataFrame:
     """Fit on the 80% side, evaluate on the 20% side, publish, and log metrics and parameters."""
-    feats = _train_features(spark, data_dir)
+    feats = features if features is not None else _train_features(spark, data_dir)
     train, valid = enc.train_validation(feats)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = mdl.fit_model(train, params)
@@ -349,10 +356,10 @@ def scheduled_propensity_run(spark: SparkSession, data_dir: str, n_trials: int =
     from propspark.operators.lift import lift_report
 
     ws = Workspace.fresh(spark, "scheduled")
-    build_feature_table(spark, data_dir, "training_snapshot", ws, "training_features")
-    tuned = tune_model(spark, data_dir, n_trials=n_trials, workspace=ws)
+    features = build_feature_table(spark, data_dir, "training_snapshot", ws, "training_features")
+    tuned = tune_model(spark, data_dir, n_trials=n_trials, workspace=ws, features=features)
     registry = workspace_registry(spark, data_dir, ws)
     name = default_model_name(registry.read(spark))
-    published = train_and_publish(spark, data_dir, ws, registry, name, best_params(tuned)).first()
+    published = train_and_publish(spark, data_dir, ws, registry, name, best_params(tuned), features).first()
     preds = score_snapshot(spark, data_dir, ws, registry, name, published["model_version"], run_time())
     return lift_report(read_table(spark, data_dir, "scoring_snapshot"), preds)
