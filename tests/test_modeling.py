@@ -127,3 +127,28 @@ def test_tune_model_flags_one_best(spark, sf0001, tmp_path):
     assert sum(r["is_best"] for r in out) == 1
     best = [r for r in out if r["is_best"]][0]
     assert best["roc_auc"] == max(r["roc_auc"] for r in out)
+
+
+def test_assembler_skips_null_and_nan_but_keeps_infinity(spark):
+    df = spark.createDataFrame(
+        [("a", 1.0, 0), ("b", None, 1), ("c", float("nan"), 0), ("d", float("inf"), 1)],
+        "customer_id string, x double, purchased_next_30d int",
+    )
+    encoder = enc.fit_encoder(df)
+    rows = {r["customer_id"]: r["features"] for r in enc.encoded_rows(encoder, df, "customer_id").collect()}
+    assert set(rows) == {"a", "d"} and rows["d"] == [float("inf")]
+
+
+def test_label_threshold_is_strict(spark):
+    from propspark.functions.exprs import proxy_label, score_label
+
+    df = spark.createDataFrame([(0.5, 50.0), (0.5000001, 50.01), (None, None)], "s double, p double")
+    got = df.select(score_label("s").alias("l"), proxy_label("p").alias("y")).collect()
+    assert [(r["l"], r["y"]) for r in got] == [(0, 0), (1, 1), (0, 0)]
+
+
+def test_split_sides_are_disjoint_and_complete(spark, sf0001):
+    feats = clean_features(read_table(spark, sf0001, "training_snapshot"))
+    train, valid = enc.train_validation(feats)
+    assert train.count() + valid.count() == feats.count()
+    assert train.select("customer_id").intersect(valid.select("customer_id")).count() == 0

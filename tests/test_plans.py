@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from propspark.plans import evaluation as pe
@@ -11,6 +9,7 @@ from propspark.plans import monitoring as pm
 from propspark.plans import quality as pq
 from propspark.plans import reports
 
+
 def _formatted(df) -> str:
     return df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
