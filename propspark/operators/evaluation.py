@@ -287,3 +287,27 @@ SELECT CAST(least(floor(10 * propensity_score), 9) AS INTEGER) AS bin, count(*)
        avg(propensity_score) - avg(actual) AS gap
 FROM pairs GROUP BY 1
 """
+
+# Exact AUC against the report's proxy label per scoring run, by pair counting.
+PROXY_LABEL_AUC_SQL = """
+WITH pairs AS (
+  SELECT p.model_name, p.model_version, p.scored_at, p.propensity_score AS s,
+         CASE WHEN s.synthetic_true_propensity > 50 THEN 1 ELSE 0 END AS y
+  FROM scoring_snapshot s JOIN propensity_predictions p ON p.customer_id = s.customer_id
+), per_score AS (
+  SELECT model_name, model_version, scored_at, s, count(*) FILTER (WHERE y = 1) AS pos,
+         count(*) FILTER (WHERE y = 0) AS neg
+  FROM pairs GROUP BY 1, 2, 3, 4
+), num AS (
+  SELECT a.model_name, a.model_version, a.scored_at,
+         sum(a.pos * b.neg * CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0 END) AS num
+  FROM per_score a JOIN per_score b USING (model_name, model_version, scored_at) GROUP BY 1, 2, 3
+), tot AS (
+  SELECT model_name, model_version, scored_at, sum(pos) AS positives, sum(neg) AS negatives
+  FROM per_score GROUP BY 1, 2, 3
+)
+SELECT t.model_name, t.model_version, t.scored_at,
+       CASE WHEN positives > 0 AND negatives > 0 THEN num / (positives * negatives) END AS roc_auc,
+       CAST(positives AS BIGINT) AS positives, CAST(negatives AS BIGINT) AS negatives
+FROM tot t JOIN num n USING (model_name, model_version, scored_at)
+"""

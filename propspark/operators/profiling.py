@@ -140,6 +140,25 @@ def require_binary_target(df: DataFrame, target: str = "purchased_next_30d") ->
         raise ValueError(f"target column {target!r} has null or non-binary values; refusing to fit")
 
 
+def recency_bands(training: DataFrame) -> DataFrame:
+    """Per recency band: rows, labelled rows, purchase rate."""
+    d = F.col("days_since_last_purchase")
+    band = (
+        F.when(d.isNull(), F.lit("never"))
+        .when(d < 0, F.lit("negative"))
+        .when(d <= 30, F.lit("0-30"))
+        .when(d <= 90, F.lit("31-90"))
+        .when(d <= 180, F.lit("91-180"))
+        .when(d <= 365, F.lit("181-365"))
+        .otherwise(F.lit("over 365"))
+    )
+    return training.groupBy(band.alias("recency_band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("purchased_next_30d").alias("labelled"),
+        F.avg(F.col("purchased_next_30d").cast("double")).alias("purchase_rate"),
+    )
+
+
 def column_roles(schema: T.StructType, roles: ColumnRoles = DEFAULT_ROLES) -> list[tuple]:
     """(position, column_name, feature_name, data_type, role) for every column."""
     return [
@@ -215,3 +234,15 @@ SEGMENT_SPEND_EXACT_SQL = """
 SELECT coalesce(upper(trim(market_segment)), 'UNKNOWN') AS segment, count(total_spend) AS n
 FROM training_snapshot GROUP BY 1 HAVING count(total_spend) > 0
 """
+
+RECENCY_PURCHASE_RATE_SQL = """
+SELECT CASE WHEN days_since_last_purchase IS NULL THEN 'never'
+            WHEN days_since_last_purchase < 0 THEN 'negative'
+            WHEN days_since_last_purchase <= 30 THEN '0-30'
+            WHEN days_since_last_purchase <= 90 THEN '31-90'
+            WHEN days_since_last_purchase <= 180 THEN '91-180'
+            WHEN days_since_last_purchase <= 365 THEN '181-365'
+            ELSE 'over 365' END AS recency_band,
+       count(*) AS rows, count(purchased_next_30d) AS labelled, avg(purchased_next_30d) AS purchase_rate
+FROM training_snapshot GROUP BY 1
+"""

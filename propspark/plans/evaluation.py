@@ -66,3 +66,19 @@ def feature_target_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("positives") + F.col("negatives")).alias("rows"),
         "roc_auc",
     )
+
+
+def proxy_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of stored scores against the lift report's proxy label, per scoring run.
+
+    The lift report judges scores by the simulated propensity; this says in one
+    number per run how well the scores rank customers by that same label.
+    Pairs are the left join of the lift report restricted to scored rows.
+    """
+    from propspark.functions.exprs import proxy_label as proxy
+
+    snap = read_table(spark, data_dir, "scoring_snapshot").select(
+        F.col("customer_id").alias("__sid"), proxy("synthetic_true_propensity").alias("proxy"))
+    preds = read_table(spark, data_dir, "propensity_predictions")
+    pairs = snap.join(preds, snap["__sid"] == preds["customer_id"], "inner")
+    return ev.exact_auc(pairs, "propensity_score", "proxy", ["model_name", "model_version", "scored_at"])

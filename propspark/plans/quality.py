@@ -118,3 +118,14 @@ def numeric_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.numeric_drift(
         cleaning.clean_features(_train(spark, data_dir)), cleaning.clean_features(_score(spark, data_dir))
     )
+
+
+def recency_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training purchase rate by days since the last purchase, in bands.
+
+    Bands: never (no purchase), negative (purchase after the snapshot cutoff,
+    a late row), 0-30, 31-90, 91-180, 181-365 and over 365 days. Recency is
+    the strongest behavioural signal of the model, so a flat curve here
+    flags a broken upstream aggregation.
+    """
+    return profiling.recency_bands(_train(spark, data_dir))

@@ -42,6 +42,8 @@ CASES = {
     "customer_overlap": (pq.customer_overlap, profiling.CUSTOMER_OVERLAP_SQL),
     "segment_summary": (pq.segment_summary, profiling.SEGMENT_SUMMARY_SQL),
     "categorical_drift": (pq.categorical_drift, CATEGORICAL_DRIFT_SQL),
+    "proxy_label_auc": (pe.proxy_label_auc, evaluation.PROXY_LABEL_AUC_SQL),
+    "recency_purchase_rate": (pq.recency_purchase_rate, profiling.RECENCY_PURCHASE_RATE_SQL),
 }
 
 
