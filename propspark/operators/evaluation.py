@@ -110,8 +110,9 @@ def binned_auc(df: DataFrame, score: str = "propensity_score", label: str = "act
     """ROC AUC from a fixed-width score histogram on [0, 1] in one pass.
 
     Scores in one bin are treated as tied, so the estimate differs from the
-    exact AUC by at most half the share of (positive, negative) pairs that
-    share a bin. positives and negatives are exact.
+    exact AUC by at most ``max_error``: half the share of (positive,
+    negative) pairs that share a bin, which the same pass computes.
+    positives and negatives are exact.
     """
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
     hist = (
@@ -123,22 +124,43 @@ def binned_auc(df: DataFrame, score: str = "propensity_score", label: str = "act
     below = F.coalesce(
         F.sum("neg").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    parts = hist.select("pos", "neg", (F.col("pos") * (below + F.col("neg") / F.lit(2.0))).alias("num"))
+    parts = hist.select(
+        "pos", "neg",
+        (F.col("pos") * (below + F.col("neg") / F.lit(2.0))).alias("num"),
+        (F.col("pos").cast("double") * F.col("neg").cast("double")).alias("tied"),
+    )
     agg = parts.agg(
         F.sum("num").alias("num"),
+        F.sum("tied").alias("tied"),
         F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
     )
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return agg.select(
-        F.when(
-            (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("num") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
-        ).alias("roc_auc_estimate"),
+        F.when(both, F.col("num") / pairs).alias("roc_auc_estimate"),
         "positives",
         "negatives",
+        F.when(both, F.col("tied") / pairs / F.lit(2.0)).alias("max_error"),
     )
 
 
+def bounded_auc(df: DataFrame, score: str = "propensity_score", label: str = "actual",
+                bins: int = 1000, tolerance: float = 0.01) -> DataFrame:
+    """The one-pass histogram AUC when its error bound is within ``tolerance``, else the exact AUC.
+
+    Only the single summary row of the histogram reaches the driver to make
+    the choice.
+    """
+    est = binned_auc(df, score, label, bins).first()
+    spark = df.sparkSession
+    out_schema = "roc_auc_estimate double, positives bigint, negatives bigint"
+    if est["max_error"] is None or est["max_error"] <= tolerance:
+        return spark.createDataFrame([(est["roc_auc_estimate"], est["positives"], est["negatives"])], out_schema)
+    return exact_auc(df, score, label).select(
+        F.col("roc_auc").alias("roc_auc_estimate"), "positives", "negatives")
+
+
 def threshold_sweep(df: DataFrame, score: str = "propensity_score", actual: str = "actual",
                     steps: int = 20) -> DataFrame:
     """Precision, recall and volume at cut-offs k / steps for k = 1 .. steps - 1.

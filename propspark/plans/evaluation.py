@@ -46,8 +46,13 @@ def calibration_by_score_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC estimated from a 1,000-bin score histogram in one pass."""
-    return ev.binned_auc(_pairs(spark, data_dir))
+    """ROC AUC estimated from a 1,000-bin score histogram in one pass.
+
+    The same pass bounds the estimate's error; in the rare case the bound
+    exceeds 0.01 (scores crowded into few bins) the exact AUC is computed
+    instead, so the answer is always within 0.01.
+    """
+    return ev.bounded_auc(_pairs(spark, data_dir))
 
 
 def feature_target_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,11 @@ def test_numeric_drift_is_non_negative(spark, sf001):
     rows = pq.numeric_feature_drift(spark, sf001).collect()
     assert len(rows) == 9
     assert all(r["psi"] >= -1e-12 for r in rows)
+
+
+def test_bounded_auc_falls_back_when_bins_crowd(spark):
+    # all scores in one 1/1000 bin but perfectly separated: the histogram alone says 0.5
+    rows = [(0.5001 + i * 1e-7, 1) for i in range(20)] + [(0.5000 + i * 1e-7, 0) for i in range(20)]
+    df = spark.createDataFrame(rows, "propensity_score double, actual int")
+    assert ev.binned_auc(df).first()["roc_auc_estimate"] == pytest.approx(0.5)
+    assert ev.bounded_auc(df).first()["roc_auc_estimate"] == pytest.approx(1.0)
