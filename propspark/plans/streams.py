@@ -63,7 +63,7 @@ def streaming_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     ws = Workspace.fresh(spark, "stream-upsert")
     preds = jobs.predictions_stream(spark, landing_pattern(data_dir, "propensity_predictions"))
     jobs.run_to_end(jobs.start_prediction_upsert(preds, ws.table("current_predictions"), ws.checkpoint("upsert")))
-    return read_current(spark, ws.table("current_predictions"))
+    return jobs.read_upserted(spark, ws.table("current_predictions"))
 
 
 def streaming_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:

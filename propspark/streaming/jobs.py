@@ -6,10 +6,11 @@ across restarts:
 
 * appends go to Spark's file sink, whose commit log lists only finished
   batches, so a batch replayed after a crash never shows up twice;
-* running aggregates and upserts use ``foreachBatch`` and write each batch's
-  result as a new version of a table (see :mod:`propspark.sources.tables`).
-  A replayed batch recomputes the same result from the same state and
-  simply writes an identical version.
+* running aggregates use ``foreachBatch`` and write each batch's result as a
+  new version of a table (see :mod:`propspark.sources.tables`); the upsert
+  writes each batch's change set under its batch id. A replayed batch
+  recomputes the same result from the same state and writes the same data
+  again.
 
 The stateful parts are Spark's own state store operators (grouped
 aggregation, deduplication), hash-partitioned on their keys, so one big home
@@ -23,13 +24,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from propspark.functions.exprs import or_unknown
 from propspark.functions.roles import DEFAULT_ROLES
 from propspark.operators import modeling as mdl
 from propspark.operators.cleaning import clean_features
-from propspark.operators.monitoring import scored_at_time
+from propspark.operators.monitoring import latest_per_customer
 from propspark.sources.schemas import PREDICTIONS_SCHEMA, SNAPSHOT_SCHEMA
 from propspark.sources.tables import overwrite_table, read_current
 
@@ -135,51 +137,60 @@ def read_store_counts(spark: SparkSession, table_root: str) -> DataFrame:
     )
 
 
+_LATEST_FIELDS = ("customer_id", "propensity_score", "propensity_label", "model_name", "model_version", "scored_at")
+
+
 def start_prediction_upsert(preds: DataFrame, table_root: str, checkpoint: str,
-                            trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Keep one current prediction per customer as predictions arrive.
-
-    The state store holds, per customer, the best row so far (latest run
-    time, then highest version, then highest score). In update mode each
-    batch hands over only the customers whose best row changed; those rows
-    replace the customers' rows in the target table. Without a table format
-    that supports MERGE the replacement rewrites the target as a new
-    version; with one, the same batch would be a MERGE INTO.
+                            trigger: Trigger = Trigger(), compact_every: int = 50) -> StreamingQuery:
+    """Keep one current prediction per customer as predictions arrive (merge on read).
+
+    The state store holds, per customer, the best row so far. In update mode
+    each batch hands over only the customers whose best row changed, and
+    those rows are written as that batch's change set
+    (``<root>/changes/batch=<id>``, overwritten if the batch is replayed), so
+    a batch costs what it changed, not the size of the table. Every
+    ``compact_every`` batches the change sets are folded into a new version
+    of ``<root>/base``. :func:`read_upserted` combines base and newer change
+    sets with the same best-row rule, which gives one row per customer.
     """
-    best = preds.groupBy("customer_id").agg(
-        F.max(
-            F.struct(
-                scored_at_time().alias("t"),
-                F.col("model_version").alias("v"),
-                F.col("propensity_score").alias("s"),
-                F.col("propensity_label").alias("l"),
-                F.col("model_name").alias("n"),
-                F.col("scored_at").alias("a"),
-            )
-        ).alias("b")
-    ).select(
-        "customer_id",
-        F.col("b.s").alias("propensity_score"),
-        F.col("b.l").alias("propensity_label"),
-        F.col("b.n").alias("model_name"),
-        F.col("b.v").alias("model_version"),
-        F.col("b.a").alias("scored_at"),
-    )
+    best = latest_per_customer(preds)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            current = read_current(spark, table_root)
-        except FileNotFoundError:
-            current = None
-        merged = batch if current is None else current.join(
-            batch.select("customer_id"), "customer_id", "left_anti").unionByName(batch)
-        overwrite_table(merged, table_root)
+        batch.write.mode("overwrite").parquet(f"{table_root}/changes/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            current = read_upserted(spark, table_root, upto_batch=batch_id)
+            overwrite_table(current.withColumn("upto_batch", F.lit(batch_id).cast("long")), f"{table_root}/base")
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return trigger.apply(writer).start()
 
 
+def read_upserted(spark: SparkSession, table_root: str, upto_batch: int | None = None) -> DataFrame:
+    """The current one-row-per-customer table of :func:`start_prediction_upsert`."""
+    from propspark.sources.storage import path_exists
+
+    parts = []
+    after = -1
+    try:
+        base = read_current(spark, f"{table_root}/base")
+        after = base.agg(F.max("upto_batch")).first()[0]
+        parts.append(base.select(*_LATEST_FIELDS))
+    except FileNotFoundError:
+        pass
+    if path_exists(spark, f"{table_root}/changes"):
+        with_batch = T.StructType(PREDICTIONS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+        changes = spark.read.schema(with_batch).parquet(f"{table_root}/changes")
+        keep = F.col("batch") > F.lit(after)
+        if upto_batch is not None:
+            keep = keep & (F.col("batch") <= F.lit(upto_batch))
+        parts.append(changes.where(keep).select(*_LATEST_FIELDS))
+    if not parts:
+        return spark.createDataFrame([], PREDICTIONS_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_customer(rows)
+
+
 def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait for drain-now queries to finish, re-raising a failure."""
     for q in queries if isinstance(queries, list) else [queries]:

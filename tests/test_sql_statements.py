@@ -9,6 +9,7 @@ from propspark.operators.drift import CATEGORICAL_DRIFT_SQL
 from propspark.plans import evaluation as pe
 from propspark.plans import monitoring as pm
 from propspark.plans import quality as pq
+from propspark.plans import streams as ps
 from propspark.plans import tracking as pt
 
 CASES = {
@@ -43,6 +44,10 @@ CASES = {
     "segment_summary": (pq.segment_summary, profiling.SEGMENT_SUMMARY_SQL),
     "categorical_drift": (pq.categorical_drift, CATEGORICAL_DRIFT_SQL),
     "proxy_label_auc": (pe.proxy_label_auc, evaluation.PROXY_LABEL_AUC_SQL),
+    "streaming_snapshot_ingest": (ps.streaming_snapshot_ingest, cleaning.SCORING_FEATURES_SQL),
+    "streaming_score_summary": (ps.streaming_score_summary, monitoring.STREAM_SUMMARY_SQL),
+    "streaming_prediction_upsert": (ps.streaming_prediction_upsert, monitoring.LATEST_PREDICTION_SQL),
+    "streaming_store_counts": (ps.streaming_store_counts, monitoring.STORE_COUNTS_SQL),
     "recency_purchase_rate": (pq.recency_purchase_rate, profiling.RECENCY_PURCHASE_RATE_SQL),
 }
 

@@ -58,7 +58,7 @@ def test_upsert_and_summary_equal_batch_results(spark, sf0001, tmp_path, same_ro
 
     def run():
         preds = jobs.predictions_stream(spark, pattern, max_files_per_trigger=1)
-        jobs.run_to_end(jobs.start_prediction_upsert(preds, up, ck))
+        jobs.run_to_end(jobs.start_prediction_upsert(preds, up, ck, compact_every=2))
         jobs.run_to_end(jobs.start_score_summary(preds, summ, ck2))
 
     run()
@@ -66,7 +66,7 @@ def test_upsert_and_summary_equal_batch_results(spark, sf0001, tmp_path, same_ro
     run()
     run()
     duck = duck_for(sf0001)
-    same_rows(read_current(spark, up), duck.sql(monitoring.LATEST_PREDICTION_SQL))
+    same_rows(jobs.read_upserted(spark, up), duck.sql(monitoring.LATEST_PREDICTION_SQL))
     same_rows(read_current(spark, summ), duck.sql(monitoring.STREAM_SUMMARY_SQL))
 
 
