@@ -23,6 +23,7 @@ from propspark.operators import encoding as enc
 from propspark.operators import evaluation as ev
 from propspark.operators import modeling as mdl
 from propspark.operators.cleaning import clean_features
+from propspark.operators.profiling import require_binary_target
 from propspark.sources.registry import ModelRegistry
 from propspark.sources.schemas import TRIALS_SCHEMA
 from propspark.sources.storage import Workspace
@@ -179,6 +180,7 @@ def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int
     settings = [(r["trial_id"], mdl.TreeParams(r["max_depth"], r["learning_rate"], r["n_estimators"], seed))
                 for r in rows]
     feats = features if features is not None else _train_features(spark, data_dir)
+    require_binary_target(feats)
     auc = _fit_and_score(spark, feats, settings)
     ended = datetime.now(timezone.utc)
     result = cands.join(auc, "trial_id", "left")
@@ -220,38 +222,45 @@ def workspace_registry(spark: SparkSession, data_dir: str, ws: Workspace) -> Mod
 def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registry: ModelRegistry,
                       name: str, params: mdl.TreeParams = mdl.TreeParams(),
                       features: DataFrame | None = None) -> DataFrame:
-    """Fit on the 80% side, evaluate on the 20% side, publish, and log metrics and parameters."""
+    """Fit on the 80% side, evaluate on the 20% side, publish, and log metrics and parameters.
+
+    Order of writes: model files and input example, then the run's metrics
+    and parameters, and only then the READY registry row.
+    """
     feats = features if features is not None else _train_features(spark, data_dir)
+    require_binary_target(feats)
     train, valid = enc.train_validation(feats)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    model = mdl.fit_model(train, params)
-    scored = mdl.score(model, valid, F.col("purchased_next_30d").alias("actual")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    auc = ev.exact_auc(scored, "propensity_score", "actual").select("roc_auc")
-    rates = ev.classification_metrics(scored)
-    n_train = train.count()
-    n_valid = scored.count()
-    m = rates.first()
-    auc_v = auc.first()["roc_auc"] if n_valid else None
-    run_id = uuid.uuid4().hex
-    encoder = PipelineModel(stages=model.stages[:-1])
-    example = example_rows(encoder, train)
-    reg_row = registry.publish(spark, name, run_id, model, extras={"input_example": example})
-    version = reg_row.first()["version"]
-    logged = datetime.now(timezone.utc)
-    metrics = {"val_roc_auc": auc_v, "val_accuracy": m["accuracy"], "val_f1": m["f1"],
-               "val_precision": m["precision"], "val_recall": m["recall"]}
-    spark.createDataFrame(
-        [(run_id, k, v, 0, logged) for k, v in metrics.items() if v is not None],
-        "run_id string, metric string, value double, step bigint, logged_at timestamp",
-    ).coalesce(1).write.mode("append").parquet(ws.table("run_metrics"))
-    spark.createDataFrame(
-        [(run_id, "max_depth", str(params.max_depth)), (run_id, "learning_rate", repr(params.learning_rate)),
-         (run_id, "n_estimators", str(params.n_estimators)), (run_id, "seed", str(params.seed))],
-        "run_id string, param string, value string",
-    ).coalesce(1).write.mode("append").parquet(ws.table("run_params"))
-    train.unpersist()
-    scored.unpersist()
+    try:
+        model = mdl.fit_model(train, params, check_target=False)
+        scored = mdl.score(model, valid, F.col("purchased_next_30d").alias("actual")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        n_train = train.count()
+        n_valid = scored.count()
+        m = ev.classification_metrics(scored).first()
+        auc_v = ev.exact_auc(scored, "propensity_score", "actual").first()["roc_auc"] if n_valid else None
+        scored.unpersist()
+        run_id = uuid.uuid4().hex
+        metrics = {"val_roc_auc": auc_v, "val_accuracy": m["accuracy"], "val_f1": m["f1"],
+                   "val_precision": m["precision"], "val_recall": m["recall"]}
+
+        def log_run(version: int) -> None:
+            logged = datetime.now(timezone.utc)
+            spark.createDataFrame(
+                [(run_id, k, v, 0, logged) for k, v in metrics.items() if v is not None],
+                "run_id string, metric string, value double, step bigint, logged_at timestamp",
+            ).coalesce(1).write.mode("append").parquet(ws.table("run_metrics"))
+            spark.createDataFrame(
+                [(run_id, "max_depth", str(params.max_depth)), (run_id, "learning_rate", repr(params.learning_rate)),
+                 (run_id, "n_estimators", str(params.n_estimators)), (run_id, "seed", str(params.seed))],
+                "run_id string, param string, value string",
+            ).coalesce(1).write.mode("append").parquet(ws.table("run_params"))
+
+        example = example_rows(PipelineModel(stages=model.stages[:-1]), train)
+        version = registry.publish(spark, name, run_id, model, extras={"input_example": example},
+                                   before_ready=log_run).first()["version"]
+    finally:
+        train.unpersist()
     return spark.createDataFrame(
         [(name, int(version), n_train, n_valid, auc_v, m["accuracy"], m["f1"], m["precision"], m["recall"])],
         "model_name string, model_version int, n_train bigint, n_validation bigint, val_roc_auc double, "

@@ -14,6 +14,7 @@ external lock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -62,11 +63,14 @@ class ModelRegistry:
         return f"{self.store.rstrip('/')}/{name}/{version}"
 
     def publish(self, spark: SparkSession, name: str, run_id: str, model: PipelineModel,
-                description: str | None = None, extras: dict[str, DataFrame] | None = None) -> DataFrame:
+                description: str | None = None, extras: dict[str, DataFrame] | None = None,
+                before_ready: Callable[[int], None] | None = None) -> DataFrame:
         """Store ``model`` as the next version of ``name`` and register it READY.
 
         ``extras`` are small tables saved inside the version folder (for
-        example the input example). Returns the new registry row.
+        example the input example). ``before_ready(version)`` runs after the
+        files are written and before the READY row is appended (for example
+        to log the run's metrics). Returns the new registry row.
         """
         version = self.next_version(spark, name)
         path = self.model_path(name, version)
@@ -76,6 +80,8 @@ class ModelRegistry:
         for key, frame in (extras or {}).items():
             frame.coalesce(1).write.parquet(f"{path}/{key}")
         write_text(spark, f"{path}/_RUN_ID", run_id)
+        if before_ready is not None:
+            before_ready(version)
         row = spark.createDataFrame(
             [(name, version, model_uri(name, version), run_id, READY, datetime.now(timezone.utc), description)],
             REGISTRY_SCHEMA,

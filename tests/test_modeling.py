@@ -152,3 +152,26 @@ def test_split_sides_are_disjoint_and_complete(spark, sf0001):
     train, valid = enc.train_validation(feats)
     assert train.count() + valid.count() == feats.count()
     assert train.select("customer_id").intersect(valid.select("customer_id")).count() == 0
+
+
+def test_publish_writes_run_logs_and_example_before_ready(spark, sf0001, tmp_path):
+    ws = Workspace(str(tmp_path / "ws"))
+    registry = pmod.workspace_registry(spark, sf0001, ws)
+    seen = {}
+
+    def check(version):
+        seen["ready_rows"] = registry.read(spark).where(F.col("version") == version).where(
+            F.col("name") == "m").count()
+
+    feats = clean_features(read_table(spark, sf0001, "training_snapshot"))
+    model = mdl.fit_model(feats, SMALL)
+    registry.publish(spark, "m", "run-x", model, before_ready=check)
+    assert seen["ready_rows"] == 0
+    assert registry.resolve(spark, "m", 1).first()["status"] == "READY"
+    row = pmod.train_and_publish(spark, sf0001, ws, registry, "m", SMALL).first()
+    assert row["model_version"] == 2
+    metrics = spark.read.parquet(ws.table("run_metrics"))
+    assert sorted(r["metric"] for r in metrics.collect()) == sorted(
+        ["val_roc_auc", "val_accuracy", "val_f1", "val_precision", "val_recall"])
+    assert spark.read.parquet(ws.table("run_params")).count() == 4
+    assert spark.read.parquet(f"{registry.model_path('m', 2)}/input_example").count() == 3
