@@ -48,14 +48,14 @@ def build_feature_table(spark: SparkSession, data_dir: str, source: str, workspa
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leakage-free, imputed, renamed training feature table, written and read back."""
-    return build_feature_table(spark, data_dir, "training_snapshot", Workspace.fresh(spark, "features"),
+    """Leakage-free, imputed, renamed training feature table, written (replacing the last one) and read back."""
+    return build_feature_table(spark, data_dir, "training_snapshot", Workspace.warehouse(spark, data_dir),
                                "training_features")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring feature table built with exactly the training cleaning rules."""
-    return build_feature_table(spark, data_dir, "scoring_snapshot", Workspace.fresh(spark, "features"),
+    """Scoring feature table built with exactly the training cleaning rules, replacing the last one."""
+    return build_feature_table(spark, data_dir, "scoring_snapshot", Workspace.warehouse(spark, data_dir),
                                "scoring_features")
 
 

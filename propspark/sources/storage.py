@@ -9,6 +9,8 @@ object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -95,8 +97,21 @@ class Workspace:
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Workspace":
+        """A new folder for one run (registries, models, stream checkpoints)."""
         return cls(new_run_dir(spark, purpose))
 
+    @classmethod
+    def warehouse(cls, spark: SparkSession, data_dir: str) -> "Workspace":
+        """The lasting folder for tables derived from ``data_dir``.
+
+        Every run that rebuilds such a table writes a new version under the
+        same table folder, so readers of the current version see a
+        replacement rather than a second table.
+        """
+        digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+        base = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "tables"
+        return cls(f"{shared_dir(spark)}/propspark/warehouse/{base}-{digest}")
+
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
