@@ -129,3 +129,32 @@ def test_bounded_auc_falls_back_when_bins_crowd(spark):
     df = spark.createDataFrame(rows, "propensity_score double, actual int")
     assert ev.binned_auc(df).first()["roc_auc_estimate"] == pytest.approx(0.5)
     assert ev.bounded_auc(df).first()["roc_auc_estimate"] == pytest.approx(1.0)
+
+
+def test_numeric_drift_matches_brute_force(spark, sf0001):
+    import math
+
+    import numpy as np
+    import pyarrow.parquet as pqa
+
+    from propspark.operators.drift import NUMERIC_FEATURES, ZERO_SHARE
+
+    got = {r["column_name"]: r["psi"] for r in pq.numeric_feature_drift(spark, sf0001).collect()}
+
+    def cleaned(name, col):
+        v = np.array(pqa.read_table(f"{sf0001}/{name}.parquet", columns=[col]).column(0).to_pylist(), dtype=object)
+        v = np.array([0.0 if x is None or (isinstance(x, float) and math.isnan(x)) else float(x) for x in v])
+        return v
+
+    for col in NUMERIC_FEATURES:
+        t, s = cleaned("training_snapshot", col), cleaned("scoring_snapshot", col)
+        srt = np.sort(t)
+        cuts = sorted({srt[max(int(math.ceil(p * len(t))) - 1, 0)] for p in [k / 10 for k in range(1, 10)]})
+        tb = np.searchsorted(cuts, t, side="left")
+        sb = np.searchsorted(cuts, s, side="left")
+        psi = 0.0
+        for b in set(tb) | set(sb):
+            ts = (tb == b).mean() or ZERO_SHARE
+            ss = (sb == b).mean() or ZERO_SHARE
+            psi += (ss - ts) * math.log(ss / ts)
+        assert got[col] == pytest.approx(psi, rel=1e-9, abs=1e-12), col

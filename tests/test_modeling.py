@@ -175,3 +175,24 @@ def test_publish_writes_run_logs_and_example_before_ready(spark, sf0001, tmp_pat
         ["val_roc_auc", "val_accuracy", "val_f1", "val_precision", "val_recall"])
     assert spark.read.parquet(ws.table("run_params")).count() == 4
     assert spark.read.parquet(f"{registry.model_path('m', 2)}/input_example").count() == 3
+
+
+def test_batch_inference_scores_every_feature_row(spark, sf0001):
+    out = pmod.batch_inference(spark, sf0001, params=SMALL).cache()
+    scoring = read_table(spark, sf0001, "scoring_snapshot")
+    assert out.count() == scoring.count()
+    assert out.select("scored_at").distinct().count() == 1
+    assert out.select("model_version").distinct().first()[0] == 7
+    assert out.where((F.col("propensity_score") < 0) | (F.col("propensity_score") > 1)).count() == 0
+    assert sorted(r[0] for r in out.select("customer_id").collect()) == sorted(
+        r[0] for r in scoring.select("customer_id").collect())
+    assert dict(out.dtypes) == {"customer_id": "string", "propensity_score": "double", "propensity_label": "int",
+                                "model_name": "string", "model_version": "int", "scored_at": "string"}
+
+
+def test_champion_challenger_labels_agree_with_scores(spark, sf0001):
+    out = pmod.champion_challenger_scores(spark, sf0001, challenger=SMALL).cache()
+    assert out.count() == read_table(spark, sf0001, "scoring_snapshot").count()
+    mismatch = out.where(
+        F.col("label_changed") != ((F.col("champion_score") > 0.5) != (F.col("challenger_score") > 0.5)))
+    assert mismatch.count() == 0
