@@ -8,9 +8,9 @@ across restarts:
   batches, so a batch replayed after a crash never shows up twice;
 * running aggregates use ``foreachBatch`` and write each batch's result as a
   new version of a table (see :mod:`propspark.sources.tables`); the upsert
-  writes each batch's change set under its batch id. A replayed batch
+  appends each batch's change set under its batch id. A replayed batch
   recomputes the same result from the same state and writes the same data
-  again.
+  again, which readers resolve to the same table.
 
 The stateful parts are Spark's own state store operators (grouped
 aggregation, deduplication), hash-partitioned on their keys, so one big home
@@ -146,9 +146,10 @@ def start_prediction_upsert(preds: DataFrame, table_root: str, checkpoint: str,
 
     The state store holds, per customer, the best row so far. In update mode
     each batch hands over only the customers whose best row changed, and
-    those rows are written as that batch's change set
-    (``<root>/changes/batch=<id>``, overwritten if the batch is replayed), so
-    a batch costs what it changed, not the size of the table. Every
+    those rows are appended as that batch's change set
+    (``<root>/changes/batch=<id>``). A replayed batch appends the same rows
+    again, which the best-row rule absorbs, so nothing is ever deleted and a
+    batch costs what it changed, not the size of the table. Every
     ``compact_every`` batches the change sets are folded into a new version
     of ``<root>/base``. :func:`read_upserted` combines base and newer change
     sets with the same best-row rule, which gives one row per customer.
@@ -157,7 +158,7 @@ def start_prediction_upsert(preds: DataFrame, table_root: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table_root}/changes/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{table_root}/changes/batch={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             current = read_upserted(spark, table_root, upto_batch=batch_id)
             overwrite_table(current.withColumn("upto_batch", F.lit(batch_id).cast("long")), f"{table_root}/base")
