@@ -176,20 +176,28 @@ def running_totals(
         ranged.schema.fields + [T.StructField(n, T.DoubleType(), False) for n in local_names]
     )
 
+    def edge_key(pdf: pd.DataFrame, i: int) -> tuple:
+        return tuple(None if pd.isna(v) else v for v in pdf[partition_by].iloc[i].tolist())
+
     def local_prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Rows arrive sorted by group, so a group continues across batch
         # boundaries only from the last group of one batch into the first of
-        # the next; ``carry`` holds that group's sums so far.
+        # the next; ``carry`` holds that group's sums so far. All per-row work
+        # is vectorised; only the first and last row of a batch are inspected.
         carry_key: tuple | None = None
         carry = [0.0] * len(sum_cols)
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(**{n: pd.Series(dtype="float64") for n in local_names})
                 continue
-            keys = [tuple(k) for k in pdf[partition_by].astype(object).itertuples(index=False, name=None)] \
-                if partition_by else [()] * len(pdf)
-            codes = pd.Series(pd.factorize(pd.Series(keys, dtype=object))[0], index=pdf.index)
-            continues = carry_key is not None and keys[0] == carry_key
+            if partition_by:
+                codes = pdf.groupby(partition_by, sort=False, dropna=False).ngroup()
+                first_key, last_key = edge_key(pdf, 0), edge_key(pdf, -1)
+            else:
+                codes = pd.Series(0, index=pdf.index)
+                first_key = last_key = ()
+            continues = carry_key is not None and first_key == carry_key
+            one_group = bool(codes.iloc[0] == codes.iloc[-1])
             in_first = codes == codes.iloc[0]
             in_last = codes == codes.iloc[-1]
             out = {}
@@ -199,9 +207,8 @@ def running_totals(
                 if continues:
                     before = before.where(~in_first, before + carry[i])
                 out[name] = before
-                last_sum = float(vals[in_last].sum())
-                carry[i] = (carry[i] if continues and codes.iloc[-1] == codes.iloc[0] else 0.0) + last_sum
-            carry_key = keys[-1]
+                carry[i] = (carry[i] if continues and one_group else 0.0) + float(vals[in_last].sum())
+            carry_key = last_key
             yield pdf.assign(**out)
 
     local = ranged.mapInPandas(local_prefix, schema)

@@ -73,3 +73,18 @@ def test_running_totals_across_small_arrow_batches(spark):
         assert sorted(flat.collect()) == sorted(want2.collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_running_totals_with_null_groups_across_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        df = spark.range(120).select(
+            F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 3).cast("int").alias("g"),
+            F.col("id").alias("k"), F.lit(1).alias("w"),
+        )
+        got = running_totals(df, [F.col("k").asc()], ["w"], partition_by=["g"]).select("g", "k", "before_w")
+        w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+        want = df.select("g", "k", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("double").alias("before_w"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
