@@ -306,7 +306,11 @@ def resolve_scoring_model(spark: SparkSession, data_dir: str, name: str | None =
 
 def score_snapshot(spark: SparkSession, data_dir: str, ws: Workspace, registry: ModelRegistry,
                    name: str, version: int, scored_at: str) -> DataFrame:
-    """Build the scoring feature table, check READY, score, overwrite the predictions table."""
+    """Build the scoring feature table, check READY, score, overwrite the predictions table.
+
+    ``ws`` holds the two tables (normally the lasting warehouse folder of
+    ``data_dir``); each is replaced by a new version.
+    """
     feats = build_feature_table(spark, data_dir, "scoring_snapshot", ws, "scoring_features")
     model = registry.load(spark, name, version)  # raises before anything is written
     preds = mdl.score(model, feats.drop(DEFAULT_ROLES.target_column), "customer_id").select(
@@ -328,8 +332,8 @@ def batch_inference(spark: SparkSession, data_dir: str, name: str | None = None,
     registry = workspace_registry(spark, data_dir, ws)
     name = name or default_model_name(registry.read(spark))
     published = train_and_publish(spark, data_dir, ws, registry, name, params).first()
-    return score_snapshot(spark, data_dir, ws, registry, name, published["model_version"],
-                          scored_at or run_time())
+    return score_snapshot(spark, data_dir, Workspace.warehouse(spark, data_dir), registry, name,
+                          published["model_version"], scored_at or run_time())
 
 
 CHALLENGER = mdl.TreeParams(max_depth=4, learning_rate=0.1, n_estimators=50)
@@ -365,10 +369,11 @@ def scheduled_propensity_run(spark: SparkSession, data_dir: str, n_trials: int =
     from propspark.operators.lift import lift_report
 
     ws = Workspace.fresh(spark, "scheduled")
-    features = build_feature_table(spark, data_dir, "training_snapshot", ws, "training_features")
+    tables = Workspace.warehouse(spark, data_dir)
+    features = build_feature_table(spark, data_dir, "training_snapshot", tables, "training_features")
     tuned = tune_model(spark, data_dir, n_trials=n_trials, workspace=ws, features=features)
     registry = workspace_registry(spark, data_dir, ws)
     name = default_model_name(registry.read(spark))
     published = train_and_publish(spark, data_dir, ws, registry, name, best_params(tuned), features).first()
-    preds = score_snapshot(spark, data_dir, ws, registry, name, published["model_version"], run_time())
+    preds = score_snapshot(spark, data_dir, tables, registry, name, published["model_version"], run_time())
     return lift_report(read_table(spark, data_dir, "scoring_snapshot"), preds)
