@@ -145,7 +145,7 @@ def fit_many(
     train: DataFrame,
     settings: Sequence[tuple[int, TreeParams]],
     roles: ColumnRoles = DEFAULT_ROLES,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> dict[int, PipelineModel]:
     """Fit one model per (trial_id, params), several at a time.
 

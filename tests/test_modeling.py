@@ -196,3 +196,14 @@ def test_champion_challenger_labels_agree_with_scores(spark, sf0001):
     mismatch = out.where(
         F.col("label_changed") != ((F.col("champion_score") > 0.5) != (F.col("challenger_score") > 0.5)))
     assert mismatch.count() == 0
+
+
+def test_resolve_scoring_model_defaults_and_refusals(spark, sf0001):
+    row = pmod.resolve_scoring_model(spark, sf0001).first()
+    assert row["status"] == "READY"
+    newest = read_table(spark, sf0001, "model_registry").where(
+        (F.col("name") == row["name"]) & (F.col("status") == "READY")).agg(F.max("version")).first()[0]
+    assert row["version"] == newest
+    pending = read_table(spark, sf0001, "model_registry").where(F.col("status") != "READY").first()
+    with pytest.raises(ModelNotReady, match=pending["status"]):
+        pmod.resolve_scoring_model(spark, sf0001, pending["name"], pending["version"])
