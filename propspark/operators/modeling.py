@@ -165,3 +165,23 @@ def fit_many(
             return dict(pool.map(one, settings))
     finally:
         encoded.unpersist()
+
+
+def input_importances(model: PipelineModel) -> DataFrame:
+    """feature_name, importance, rank for each slot of the fitted model's input vector.
+
+    The importances are one number per input column, read from the fitted
+    trees; only that short vector reaches the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    assembler = [s for s in model.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == MODEL_FEATURES][0]
+    names = [c.removesuffix("_indexed").removesuffix("__finite") for c in assembler.getInputCols()]
+    weights = model.stages[-1].featureImportances.toArray().tolist()
+    order = sorted(range(len(names)), key=lambda i: (-weights[i], names[i]))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    spark = SparkSession.getActiveSession()
+    return spark.createDataFrame(
+        [(names[i], float(weights[i]), rank[i]) for i in range(len(names))],
+        "feature_name string, importance double, rank int",
+    )

@@ -116,6 +116,20 @@ def holdout_scores(spark: SparkSession, data_dir: str, params: mdl.TreeParams =
     return scored.select("customer_id", "propensity_score", "propensity_label", "actual")
 
 
+def feature_importance(spark: SparkSession, data_dir: str, params: mdl.TreeParams = mdl.TreeParams()) -> DataFrame:
+    """Gain importance of each model input for a classifier fitted like the holdout model.
+
+    One row per input slot (categorical indexes, then numeric features):
+    feature_name, importance (the boosted trees' normalised split gain,
+    summing to 1) and rank (1 = most important). It tells a team which
+    customer attributes drive the score and whether a leakage-like column
+    dominates.
+    """
+    train, _ = enc.train_validation(_train_features(spark, data_dir))
+    model = mdl.fit_model(train, params)
+    return mdl.input_importances(model)
+
+
 def _validation_auc(models: dict[int, PipelineModel], valid: DataFrame) -> DataFrame:
     """Exact validation AUC of several models in one grouped, distributed pass."""
     scored = None

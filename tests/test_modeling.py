@@ -207,3 +207,12 @@ def test_resolve_scoring_model_defaults_and_refusals(spark, sf0001):
     pending = read_table(spark, sf0001, "model_registry").where(F.col("status") != "READY").first()
     with pytest.raises(ModelNotReady, match=pending["status"]):
         pmod.resolve_scoring_model(spark, sf0001, pending["name"], pending["version"])
+
+
+def test_input_importances_cover_every_slot(spark, sf0001):
+    feats = clean_features(read_table(spark, sf0001, "training_snapshot"))
+    model = mdl.fit_model(feats, SMALL)
+    rows = mdl.input_importances(model).collect()
+    assert len(rows) == 14 and sorted(r["rank"] for r in rows) == list(range(1, 15))
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert {"market_segment", "home_store", "days_since_last_purchase"} <= {r["feature_name"] for r in rows}
