@@ -59,8 +59,8 @@ def exact_auc(
     with_below = running_totals(per_score, [F.col("__score").asc()], ["__neg"], group_by)
     totals = with_below.groupBy(*group_by).agg(
         F.sum(F.col("__pos") * (F.col("before___neg") + F.col("__neg") / F.lit(2.0))).alias("__num"),
-        F.sum("__pos").cast("long").alias("positives"),
-        F.sum("__neg").cast("long").alias("negatives"),
+        F.coalesce(F.sum("__pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("__neg"), F.lit(0)).cast("long").alias("negatives"),
     )
     return totals.select(
         *group_by,

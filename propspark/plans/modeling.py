@@ -155,7 +155,7 @@ def evaluate_trials(spark: SparkSession, data_dir: str, parent_run_id: str | Non
         .dropDuplicates(["parent_run_id", "trial_id"])
         .select("trial_id", "max_depth", "learning_rate", "n_estimators")
     )
-    settings = [
+    settings = [  # one row per logged trial of one tuning run
         (r["trial_id"], mdl.TreeParams(r["max_depth"], r["learning_rate"], r["n_estimators"]))
         for r in cands.collect()
     ]
@@ -202,7 +202,7 @@ def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int
     result = result.withColumn("is_best", F.col("trial_id") == F.lit(best)).select(
         "trial_id", "max_depth", "learning_rate", "n_estimators", "roc_auc", "is_best"
     )
-    result = spark.createDataFrame(result.collect(), result.schema)
+    result = spark.createDataFrame(result.collect(), result.schema)  # n_trials rows, fixed once
     parent = uuid.uuid4().hex
     log = result.select(
         F.lit(parent).alias("parent_run_id"), F.col("trial_id").cast("long"), "max_depth", "learning_rate",

@@ -158,3 +158,12 @@ def test_numeric_drift_matches_brute_force(spark, sf0001):
             ss = (sb == b).mean() or ZERO_SHARE
             psi += (ss - ts) * math.log(ss / ts)
         assert got[col] == pytest.approx(psi, rel=1e-9, abs=1e-12), col
+
+
+def test_empty_inputs_give_null_auc_and_zero_counts(spark):
+    empty = spark.createDataFrame([], "s double, y int")
+    r = ev.exact_auc(empty, "s", "y").first()
+    assert r["roc_auc"] is None and r["positives"] == 0 and r["negatives"] == 0
+    assert ev.exact_auc(empty, "s", "y", ["y"]).count() == 0
+    b = ev.bounded_auc(empty.withColumnRenamed("s", "propensity_score").withColumnRenamed("y", "actual")).first()
+    assert b["roc_auc_estimate"] is None and b["positives"] == 0
