@@ -216,3 +216,16 @@ def test_input_importances_cover_every_slot(spark, sf0001):
     assert len(rows) == 14 and sorted(r["rank"] for r in rows) == list(range(1, 15))
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
     assert {"market_segment", "home_store", "days_since_last_purchase"} <= {r["feature_name"] for r in rows}
+
+
+def test_evaluate_trials_refits_finished_trials(spark, sf0001):
+    trials = read_table(spark, sf0001, "tuning_trials")
+    run = pmod.default_tuning_run(trials)
+    out = pmod.evaluate_trials(spark, sf0001, run).collect()
+    logged = trials.where((F.col("parent_run_id") == run) & (F.col("status") == "FINISHED")).dropDuplicates(
+        ["trial_id"]).collect()
+    assert sorted(r["trial_id"] for r in out) == sorted(r["trial_id"] for r in logged)
+    params = {r["trial_id"]: (r["max_depth"], r["learning_rate"], r["n_estimators"]) for r in logged}
+    for r in out:
+        assert (r["max_depth"], r["learning_rate"], r["n_estimators"]) == params[r["trial_id"]]
+        assert 0.0 <= r["roc_auc"] <= 1.0
