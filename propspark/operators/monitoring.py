@@ -161,7 +161,8 @@ LATEST_PREDICTION_SQL = """
 SELECT DISTINCT ON (customer_id) customer_id, propensity_score, propensity_label, model_name,
        model_version, scored_at
 FROM propensity_predictions
-ORDER BY customer_id, CAST(scored_at AS TIMESTAMPTZ) DESC, model_version DESC, propensity_score DESC
+ORDER BY customer_id, CAST(scored_at AS TIMESTAMPTZ) DESC, model_version DESC, propensity_score DESC,
+         propensity_label DESC, model_name DESC, scored_at DESC
 """
 
 RUN_SUMMARY_SQL = """
