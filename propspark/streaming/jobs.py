@@ -175,7 +175,8 @@ def read_upserted(spark: SparkSession, table_root: str, upto_batch: int | None =
     after = -1
     try:
         base = read_current(spark, f"{table_root}/base")
-        after = base.agg(F.max("upto_batch")).first()[0]
+        top = base.agg(F.max("upto_batch")).first()[0]
+        after = -1 if top is None else top
         parts.append(base.select(*_LATEST_FIELDS))
     except FileNotFoundError:
         pass
