@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propspark.functions.exprs import proxy_label as proxy_expr
 from propspark.functions.naming import standard_names

@@ -10,7 +10,7 @@ from propspark.operators import evaluation as ev
 from propspark.operators import modeling as mdl
 from propspark.operators.cleaning import clean_features
 from propspark.plans import modeling as pmod
-from propspark.sources.registry import ModelNotReady, ModelRegistry
+from propspark.sources.registry import ModelNotReady
 from propspark.sources.storage import Workspace
 from propspark.sources.tables import read_table
 
