@@ -333,3 +333,34 @@ SELECT t.model_name, t.model_version, t.scored_at,
        CAST(positives AS BIGINT) AS positives, CAST(negatives AS BIGINT) AS negatives
 FROM tot t JOIN num n USING (model_name, model_version, scored_at)
 """
+
+# Single-column AUC of each numeric raw column against the training target,
+# by the rank-sum (Mann-Whitney) identity with mid-ranks for ties.
+FEATURE_TARGET_AUC_SQL = """
+WITH wide AS (
+  SELECT purchased_next_30d AS y,
+         CAST(account_balance_usd AS DOUBLE) AS account_balance_usd, CAST(order_count AS DOUBLE) AS order_count,
+         CAST(total_spend AS DOUBLE) AS total_spend, CAST(avg_order_value AS DOUBLE) AS avg_order_value,
+         CAST(spend_growth_ratio AS DOUBLE) AS spend_growth_ratio, CAST(email_open_rate AS DOUBLE) AS email_open_rate,
+         CAST(web_visits_30d AS DOUBLE) AS web_visits_30d, CAST(support_tickets_90d AS DOUBLE) AS support_tickets_90d,
+         CAST(days_since_last_purchase AS DOUBLE) AS days_since_last_purchase,
+         CAST(synthetic_true_propensity AS DOUBLE) AS synthetic_true_propensity,
+         CAST(next_30d_spend AS DOUBLE) AS next_30d_spend
+  FROM training_snapshot
+), long AS (
+  UNPIVOT wide ON COLUMNS(* EXCLUDE (y)) INTO NAME column_name VALUE v
+), kept AS (
+  SELECT * FROM long WHERE v IS NOT NULL AND CAST(v AS VARCHAR) NOT IN ('nan', '-nan') AND y IN (0, 1)
+), ranked AS (
+  SELECT column_name, y, rank() OVER (PARTITION BY column_name ORDER BY v) AS r,
+         count(*) OVER (PARTITION BY column_name, v) AS ties
+  FROM kept
+), agg AS (
+  SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE y = 1) AS p, count(*) FILTER (WHERE y = 0) AS n,
+         sum(CASE WHEN y = 1 THEN r + (ties - 1) / 2.0 END) AS rank_sum
+  FROM ranked GROUP BY 1
+)
+SELECT column_name, rows,
+       CASE WHEN p > 0 AND n > 0 THEN (rank_sum - p * (p + 1) / 2.0) / (p * n) END AS roc_auc
+FROM agg
+"""
