@@ -246,3 +246,53 @@ SELECT CASE WHEN days_since_last_purchase IS NULL THEN 'never'
        count(*) AS rows, count(purchased_next_30d) AS labelled, avg(purchased_next_30d) AS purchase_rate
 FROM training_snapshot GROUP BY 1
 """
+
+
+def _null_profile_sql() -> str:
+    from propspark.sources.schemas import SNAPSHOT_SCHEMA
+
+    parts = []
+    for snapshot, table in (("training", "training_snapshot"), ("scoring", "scoring_snapshot")):
+        for f in SNAPSHOT_SCHEMA.fields:
+            nan = (f"count(*) FILTER (WHERE CAST({f.name} AS VARCHAR) IN ('nan', '-nan'))"
+                   if isinstance(f.dataType, _FLOATING) else "0")
+            empty = f"count(*) FILTER (WHERE {f.name} = '')" if isinstance(f.dataType, T.StringType) else "0"
+            parts.append(
+                f"SELECT '{snapshot}' AS snapshot, '{f.name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, CAST({nan} AS BIGINT) AS nan_count, "
+                f"CAST({empty} AS BIGINT) AS empty_count FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+# Nulls, NaNs and empty strings per column of both snapshots, one SELECT per column.
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
+
+_STANDARD_NAME_SQL = "lower(trim(regexp_replace(column_name, '[ ,;{}()\n\t=]+', '_', 'g'), '_'))"
+
+STANDARDIZE_NAMES_SQL = f"""
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS original_name,
+       {_STANDARD_NAME_SQL} AS standard_name
+FROM information_schema.columns WHERE table_name = 'scoring_snapshot'
+"""
+
+FEATURE_COLUMNS_BY_TYPE_SQL = f"""
+WITH c AS (
+  SELECT ordinal_position, column_name,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'FLOAT' THEN 'float' WHEN 'SMALLINT' THEN 'smallint' WHEN 'BOOLEAN' THEN 'boolean'
+                        WHEN 'DATE' THEN 'date' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns WHERE table_name = 'training_snapshot'
+)
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name, {_STANDARD_NAME_SQL} AS feature_name, data_type,
+       CASE WHEN column_name = 'customer_id' THEN 'id'
+            WHEN column_name = 'purchased_next_30d' THEN 'target'
+            WHEN column_name IN ('customer_name', 'last_purchase_date', 'synthetic_true_propensity', 'next_30d_spend')
+              THEN 'leakage'
+            WHEN data_type IN ('int', 'bigint', 'float', 'double') THEN 'numeric'
+            WHEN data_type = 'string' THEN 'categorical'
+            ELSE 'ignored' END AS role
+FROM c
+"""

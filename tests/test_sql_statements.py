@@ -45,6 +45,9 @@ CASES = {
     "categorical_drift": (pq.categorical_drift, CATEGORICAL_DRIFT_SQL),
     "proxy_label_auc": (pe.proxy_label_auc, evaluation.PROXY_LABEL_AUC_SQL),
     "feature_target_auc": (pe.feature_target_auc, evaluation.FEATURE_TARGET_AUC_SQL),
+    "column_null_profile": (pq.column_null_profile, profiling.COLUMN_NULL_PROFILE_SQL),
+    "standardize_names": (pq.standardize_names, profiling.STANDARDIZE_NAMES_SQL),
+    "feature_columns_by_type": (pq.feature_columns_by_type, profiling.FEATURE_COLUMNS_BY_TYPE_SQL),
     "streaming_snapshot_ingest": (ps.streaming_snapshot_ingest, cleaning.SCORING_FEATURES_SQL),
     "streaming_score_summary": (ps.streaming_score_summary, monitoring.STREAM_SUMMARY_SQL),
     "streaming_prediction_upsert": (ps.streaming_prediction_upsert, monitoring.LATEST_PREDICTION_SQL),
