@@ -2,10 +2,10 @@
 
 Given tables live as ``<folder>/<name>.parquet``. Tables this library writes
 (feature tables, predictions) are replaced by writing a complete new version
-folder and letting readers pick the newest version that Spark's committer
-marked finished with ``_SUCCESS``. A job stopped half-way therefore never
-leaves a torn table behind: readers keep seeing the previous version, and a
-rerun simply writes another version.
+folder and letting readers pick the newest version marked finished with a
+``_COMMITTED`` file, which is written only after Spark's job commit returned.
+A job stopped half-way therefore never leaves a torn table behind: readers
+keep seeing the previous version, and a rerun simply writes another version.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from propspark.sources.schemas import DECLARED
-from propspark.sources.storage import list_children, path_exists
+from propspark.sources.storage import list_children, path_exists, write_text
 
 VERSION_PREFIX = "version="
+COMMIT_MARKER = "_COMMITTED"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,6 +64,8 @@ def overwrite_table(
     target = f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     out = cluster_by_key(df, cluster_key, num_files) if cluster_key else df
     out.write.format(fmt).mode("errorifexists").save(target)
+    # Our own commit marker, independent of the committer's _SUCCESS setting.
+    write_text(df.sparkSession, f"{target}/{COMMIT_MARKER}", stamp)
     return target
 
 
@@ -72,7 +75,7 @@ def current_version(spark: SparkSession, root: str) -> str:
     versions = [
         name
         for name in list_children(spark, root)
-        if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{root}/{name}/_SUCCESS")
+        if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{root}/{name}/{COMMIT_MARKER}")
     ]
     if not versions:
         raise FileNotFoundError(f"no finished version of the table at {root}")
