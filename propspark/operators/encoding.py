@@ -6,8 +6,8 @@ values and nulls get the number of known values), a ``SQLTransformer`` that
 copies each index into a plain double column, and a ``VectorAssembler`` of the
 indexes followed by the numeric features, unscaled. Copying the indexes drops
 their nominal metadata, so the tree learner treats category numbers as
-ordered values (as the original single-machine learner did) and a wide
-category such as the home store never exceeds the learner's bin limit.
+ordered values and a wide category such as the home store never exceeds the
+learner's bin limit.
 
 Fitting the indexer counts values on the executors; only the dictionaries
 (one entry per distinct category) reach the driver.
