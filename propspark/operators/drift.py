@@ -91,6 +91,43 @@ def numeric_drift(training: DataFrame, scoring: DataFrame,
     )
 
 
+def score_stability(predictions: DataFrame, bins: int = 20) -> DataFrame:
+    """PSI of the score histogram between consecutive scoring runs of each model name.
+
+    Runs are (model_name, model_version, scored_at) ordered by run time; each
+    run is compared with the previous run of the same name on ``bins`` fixed
+    score bins (1.0 joins the top bin). Only per-bin counts are shuffled.
+    """
+    from pyspark.sql import Window as W
+
+    b = F.least(F.floor(F.col("propensity_score") * bins), F.lit(bins - 1)).cast("int")
+    run_time = F.try_to_timestamp(F.col("scored_at"))
+    counts = predictions.groupBy("model_name", "model_version", "scored_at", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"))
+    runs = counts.select("model_name", "model_version", "scored_at").distinct()
+    order = W.partitionBy("model_name").orderBy(run_time, "model_version", "scored_at")
+    pairs = runs.select(
+        "model_name",
+        F.lag("model_version").over(order).alias("from_version"),
+        F.lag("scored_at").over(order).alias("from_scored_at"),
+        F.col("model_version").alias("to_version"),
+        F.col("scored_at").alias("to_scored_at"),
+    ).where(F.col("from_scored_at").isNotNull())
+    run_total = W.partitionBy("model_name", "model_version", "scored_at")
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(run_total))
+    old = shares.select("model_name", F.col("model_version").alias("from_version"),
+                        F.col("scored_at").alias("from_scored_at"), "bin", F.col("share").alias("t"))
+    new = shares.select("model_name", F.col("model_version").alias("to_version"),
+                        F.col("scored_at").alias("to_scored_at"), "bin", F.col("share").alias("s"))
+    keys = ["model_name", "from_version", "from_scored_at", "to_version", "to_scored_at"]
+    left = pairs.join(old, ["model_name", "from_version", "from_scored_at"])
+    right = pairs.join(new, ["model_name", "to_version", "to_scored_at"])
+    both = left.join(right, keys + ["bin"], "full")
+    t = F.coalesce(F.col("t"), F.lit(ZERO_SHARE))
+    s_ = F.coalesce(F.col("s"), F.lit(ZERO_SHARE))
+    return both.groupBy(*keys).agg(F.sum((s_ - t) * F.log(s_ / t)).alias("psi"))
+
+
 CATEGORICAL_DRIFT_SQL = """
 WITH long AS (
   SELECT c.column_name, c.value, c.is_train FROM (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propspark.operators import approx, monitoring as mon
+from propspark.operators import approx, drift, monitoring as mon
 from propspark.sources.tables import read_table
 
 
@@ -73,3 +73,8 @@ def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per home store of the scoring snapshot."""
     return approx.approx_distinct_per_store(_t(spark, data_dir, "scoring_snapshot"))
+
+
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of the score distribution between consecutive scoring runs of each model."""
+    return drift.score_stability(_t(spark, data_dir, "propensity_predictions"))

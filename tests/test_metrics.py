@@ -167,3 +167,20 @@ def test_empty_inputs_give_null_auc_and_zero_counts(spark):
     assert ev.exact_auc(empty, "s", "y", ["y"]).count() == 0
     b = ev.bounded_auc(empty.withColumnRenamed("s", "propensity_score").withColumnRenamed("y", "actual")).first()
     assert b["roc_auc_estimate"] is None and b["positives"] == 0
+
+
+def test_score_stability_between_runs(spark):
+    import math
+
+    from propspark.operators.drift import score_stability
+
+    # made-up runs: the second run moves half of the scores to a new bin
+    rows = [("m", 1, "2026-01-01T00:00:00+00:00", 0.12, 0)] * 4 + [("m", 1, "2026-01-01T00:00:00+00:00", 0.61, 1)] * 4
+    rows += [("m", 2, "2026-02-01T00:00:00+00:00", 0.12, 0)] * 2 + [("m", 2, "2026-02-01T00:00:00+00:00", 0.61, 1)] * 2
+    rows += [("m", 2, "2026-02-01T00:00:00+00:00", 0.99, 1)] * 4
+    df = spark.createDataFrame(rows, "model_name string, model_version bigint, scored_at string, "
+                                     "propensity_score double, propensity_label bigint")
+    out = score_stability(df).collect()
+    assert len(out) == 1 and out[0]["from_version"] == 1 and out[0]["to_version"] == 2
+    want = (0.25 - 0.5) * math.log(0.25 / 0.5) * 2 + (0.5 - 0.0001) * math.log(0.5 / 0.0001)
+    assert out[0]["psi"] == pytest.approx(want)
