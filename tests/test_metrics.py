@@ -184,3 +184,13 @@ def test_score_stability_between_runs(spark):
     assert len(out) == 1 and out[0]["from_version"] == 1 and out[0]["to_version"] == 2
     want = (0.25 - 0.5) * math.log(0.25 / 0.5) * 2 + (0.5 - 0.0001) * math.log(0.5 / 0.0001)
     assert out[0]["psi"] == pytest.approx(want)
+
+
+def test_score_stability_query_columns(spark, sf0001):
+    from propspark.plans import monitoring as pmon
+
+    df = pmon.score_stability(spark, sf0001)
+    assert df.columns == ["model_name", "from_version", "from_scored_at", "to_version", "to_scored_at", "psi"]
+    runs = spark.read.parquet(f"{sf0001}/propensity_predictions.parquet").select(
+        "model_name", "model_version", "scored_at").distinct().count()
+    assert df.count() == max(runs - 1, 0)
