@@ -191,6 +191,6 @@ def test_score_stability_query_columns(spark, sf0001):
 
     df = pmon.score_stability(spark, sf0001)
     assert df.columns == ["model_name", "from_version", "from_scored_at", "to_version", "to_scored_at", "psi"]
-    runs = spark.read.parquet(f"{sf0001}/propensity_predictions.parquet").select(
-        "model_name", "model_version", "scored_at").distinct().count()
-    assert df.count() == max(runs - 1, 0)
+    per_name = spark.read.parquet(f"{sf0001}/propensity_predictions.parquet").select(
+        "model_name", "model_version", "scored_at").distinct().groupBy("model_name").count().collect()
+    assert df.count() == sum(r["count"] - 1 for r in per_name)
