@@ -87,10 +87,15 @@ def test_approx_score_deciles_rank_error(spark, sf001):
         assert min(abs(r - target) for r in (first, last, min(max(target, first), last))) <= 0.01 * n
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
-    got = {r["store"]: r["customers_estimate"] for r in pm.approx_distinct_customers(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    got = {r["store"]: r["customers_estimate"] for r in pm.approx_distinct_customers(spark, folder).collect()}
     exact = dict(duckdb.sql(
-        f"SELECT coalesce(home_store, 'UNKNOWN'), count(DISTINCT customer_id) FROM '{sf001}/scoring_snapshot.parquet' GROUP BY 1"
+        f"SELECT coalesce(home_store, 'UNKNOWN'), count(DISTINCT customer_id) FROM '{folder}/scoring_snapshot.parquet' "
+        "GROUP BY 1"
     ).fetchall())
     assert set(got) == set(exact)
     for store, n in exact.items():
