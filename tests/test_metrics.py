@@ -74,9 +74,14 @@ def test_feature_target_auc_matches_pair_counting(spark, sf0001):
     assert "purchased_next_30d" not in got
 
 
-def test_approx_score_deciles_rank_error(spark, sf001):
-    cuts = {r["k"]: r["cut"] for r in pm.approx_score_deciles(spark, sf001).collect()}
-    scores = sorted(r[0] for r in duckdb.sql(f"SELECT propensity_score FROM '{sf001}/propensity_predictions.parquet'").fetchall())
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_score_deciles_rank_error(spark, scale):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    cuts = {r["k"]: r["cut"] for r in pm.approx_score_deciles(spark, folder).collect()}
+    scores = sorted(r[0] for r in duckdb.sql(
+        f"SELECT propensity_score FROM '{folder}/propensity_predictions.parquet'").fetchall())
     n = len(scores)
     assert sorted(cuts) == list(range(1, 10))
     assert [cuts[k] for k in range(1, 10)] == sorted(cuts.values())
@@ -102,10 +107,14 @@ def test_approx_distinct_within_five_percent(spark, scale):
         assert abs(got[store] - n) <= 0.05 * n
 
 
-def test_approx_feature_quantiles_rank_error(spark, sf001):
-    got = {r["segment"]: r for r in pq.approx_feature_quantiles(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_feature_quantiles_rank_error(spark, scale):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    got = {r["segment"]: r for r in pq.approx_feature_quantiles(spark, folder).collect()}
     rows = duckdb.sql(
-        f"SELECT coalesce(upper(trim(market_segment)), 'UNKNOWN'), total_spend FROM '{sf001}/training_snapshot.parquet' "
+        f"SELECT coalesce(upper(trim(market_segment)), 'UNKNOWN'), total_spend FROM '{folder}/training_snapshot.parquet' "
         "WHERE total_spend IS NOT NULL").fetchall()
     by_seg: dict[str, list[float]] = {}
     for seg, v in rows:
@@ -119,7 +128,7 @@ def test_approx_feature_quantiles_rank_error(spark, sf001):
             v = got[seg][col]
             first, last = vals.index(v) + 1, n - vals[::-1].index(v)
             target = q * n
-            assert min(abs(first - target), abs(last - target), 0 if first <= target <= last else n) <= 0.01 * n + 1
+            assert min(abs(first - target), abs(last - target), 0 if first <= target <= last else n) <= 0.01 * n
 
 
 def test_numeric_drift_is_non_negative(spark, sf001):
