@@ -52,9 +52,13 @@ def test_rates_example(spark):
     assert none["precision"] == 0.0 and none["f1"] == 0.0
 
 
-def test_binned_auc_within_allowed_error(spark, sf001):
-    exact = pe.roc_auc(spark, sf001).first()
-    est = pe.binned_roc_auc(spark, sf001).first()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_binned_auc_within_allowed_error(spark, scale):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    exact = pe.roc_auc(spark, folder).first()
+    est = pe.binned_roc_auc(spark, folder).first()
     assert abs(est["roc_auc_estimate"] - exact["roc_auc"]) <= 0.01
     assert (est["positives"], est["negatives"]) == (exact["positives"], exact["negatives"])
 
