@@ -88,3 +88,31 @@ def test_running_totals_with_null_groups_across_batches(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_many_range_partitions_give_the_same_ranks(spark, sf001, duck, same_rows):
+    """Keep every shuffle partition (no adaptive coalescing) so offsets span several partitions."""
+    from propspark.operators import lift
+    from propspark.operators.evaluation import ROC_AUC_SQL
+    from propspark.operators.monitoring import SCORE_DECILES_SQL
+    from propspark.operators.ranking import _ranged
+    from propspark.plans import evaluation as pe
+    from propspark.plans import monitoring as pm
+    from propspark.plans import reports
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        probe = _ranged(spark.read.parquet(f"{sf001}/propensity_predictions.parquet"), [],
+                        [F.col("propensity_score").desc()])
+        assert probe.rdd.getNumPartitions() > 1
+        same_rows(pm.score_deciles(spark, sf001), duck.sql(SCORE_DECILES_SQL))
+        same_rows(reports.lift_report(spark, sf001), duck.sql(lift.LIFT_REPORT_SQL))
+        same_rows(reports.lift_by_segment(spark, sf001), duck.sql(lift.LIFT_BY_SEGMENT_SQL))
+        same_rows(pe.roc_auc(spark, sf001), duck.sql(ROC_AUC_SQL))
+        df = spark.range(3000).select((F.col("id") % 4).alias("g"), F.col("id").alias("k"), (F.col("id") % 7).alias("w"))
+        got = running_totals(df, [F.col("k").asc()], ["w"], partition_by=["g"]).select("g", "k", "before_w")
+        w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+        want = df.select("g", "k", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("double").alias("before_w"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
