@@ -24,7 +24,7 @@ def create(folder: str, suffix: str):
     name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}{suffix}"
     store, path = _located(folder)
     store.create_dir(path, recursive=True)
-    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}")
+    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def open_random(uri: str):

@@ -8,8 +8,9 @@ names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from propspark.llm import packing, token_counts, token_files
+from propspark.llm import archives, contamination, packing, similarity, token_counts, token_files
 from propspark.llm.tokens import tokenizer_path
 from propspark.sources.storage import new_run_dir
 
@@ -34,3 +35,37 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of ten benchmark words, and the items they come from."""
+    run = new_run_dir(spark, "contamination")
+    index = contamination.build_index(_table(spark, folder, "documents"), f"{run}/index")
+    items = contamination.store_items(_table(spark, folder, "benchmark"), f"{run}/items")
+    return contamination.find_passages(index, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and describe the records read back from them."""
+    index = archives.write_archives(_table(spark, folder, "pages"), new_run_dir(spark, "archives"))
+    return archives.read_records(index).select(
+        F.col("record").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "url",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies and number of similar documents of every document."""
+    return similarity.similar_documents(_table(spark, folder, "documents")).drop("row")
