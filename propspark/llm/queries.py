@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import archives, contamination, packing, similarity, token_counts, token_files
+from propspark.llm import (
+    archives,
+    contamination,
+    main_text,
+    packing,
+    private_data,
+    quality,
+    similarity,
+    token_counts,
+    token_files,
+)
 from propspark.llm.tokens import tokenizer_path
 from propspark.sources.storage import new_run_dir
 
@@ -69,3 +79,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies and number of similar documents of every document."""
     return similarity.similar_documents(_table(spark, folder, "documents")).drop("row")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it stays in the corpus."""
+    return quality.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels")).select(
+        F.col("document.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "n_repeat_words", "base_failed", "kept")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = private_data.find_private_data(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("document.doc_id").alias("doc_id"), *map(count, private_data.BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
