@@ -133,8 +133,10 @@ def judged(
     cutoffs = certified_levels(levels.select("id", "stratum", "level").join(good, "id"), most_rejected, error)
     rows = documents.select(
         F.struct("*").alias("document"), F.col(text_col).alias("text"), stratum.alias("stratum"))
-    return with_repeats(measured(rows)).join(F.broadcast(cutoffs), "stratum", "left").withColumn(
+    found = with_repeats(measured(rows)).join(F.broadcast(cutoffs), "stratum", "left").withColumn(
         "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
-    ).select(
-        "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.expr("NOT base_failed AND level > coalesce(strictest, -1)").alias("kept"))
+    ).withColumn("kept", F.expr("NOT base_failed AND level > coalesce(strictest, -1)"))
+    # A later filter on a result would be pushed down as its whole formula, many
+    # times over; results that pass through a generator are computed once.
+    results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return found.select("document", F.inline(F.array(F.struct(*results))))
