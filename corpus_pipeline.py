@@ -22,22 +22,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    found = similarity.similar_documents(docs)
-    # Rows that repeat id and text share their hash, so one row of each is kept.
-    kept = found.where("class_id <=> doc_id").groupBy("row").agg(F.count("*").alias("times"))
+    found = similarity.similar_documents(docs).groupBy("group", "doc_id", "row").agg(F.count("*").alias("times"))
+    kept = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "times")).alias("first"))
     rows = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(
-        kept.withColumnRenamed("row", "__row"), "__row")
-    once = rows.where("times = 1").drop("__row", "times")
-    return once.unionByName(rows.where("times > 1").dropDuplicates(["__row"]).drop("__row", "times"))
+        kept.select(F.col("first.row").alias("__row"), F.col("first.times").alias("__times")), "__row")
+    # Rows that repeat id and text share their hash, so one row of each is kept.
+    once = rows.where("__times = 1").select(docs.columns)
+    return once.unionByName(rows.where("__times > 1").dropDuplicates(["__row"]).select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of ten words of a benchmark item."""
     run = new_run_dir(spark, "contamination")
-    index = contamination.build_index(docs, f"{run}/index")
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))  # ids may repeat or be missing
+    index = contamination.build_index(rows, f"{run}/index", id_col="__row")
     items = contamination.store_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), f"{run}/items")
-    hit = contamination.find_passages(index, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    hit = contamination.find_passages(index, items, id_col="__row").where("n_hit > 0").select("__row").distinct()
+    return rows.join(hit, "__row", "left_anti").select(docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies and number of similar documents of every document."""
-    return similarity.similar_documents(_table(spark, folder, "documents")).drop("row")
+    return similarity.similar_documents(_table(spark, folder, "documents")).drop("group", "row")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,10 +165,11 @@ def similar_documents(
     """Link documents whose sets of ``n``-word sequences have a Jaccard similarity of ``threshold`` or more.
 
     One row per input row: the id, ``class_id`` (smallest id among all
-    documents connected by links), ``n_links`` (documents similar to this one)
-    and ``row``, a hash of id and text that tells repeated ids apart. Words
-    are compared without ASCII case and punctuation. Empty and null texts link
-    to nothing and keep their own id as class.
+    documents connected by links), ``n_links`` (documents similar to this one),
+    ``group``, which tells classes apart even where ids repeat, and ``row``, a
+    hash of id and text. Words are compared without ASCII case and
+    punctuation. Empty and null texts link to nothing and keep their own id as
+    class.
     """
     spark = documents.sparkSession
     run = new_run_dir(spark, "similarity")
@@ -227,7 +228,7 @@ def similar_documents(
         roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     lowest = grouped.groupBy("root").agg(F.min("id").alias("class_id"))
     result = grouped.join(lowest, "root").select(
-        "class", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "class", "root", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.join(result, "class", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "row")
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "row").alias("group"), "row")
