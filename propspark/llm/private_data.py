@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propspark.llm.samples import distinct_texts
 from propspark.llm.words import slices, text_column
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -204,18 +205,19 @@ def _hinted(text: str) -> list[Span]:
 
 
 def find_private_data(
-    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000
+    documents: DataFrame, *, text_col: str = "text", sample: int = 2000, sample_chars: int = 20_000
 ) -> DataFrame:
     """Find personal data in every text.
 
     One row per document: ``document`` (the whole input row), ``base`` and
     ``spans``, both arrays of (kind, start, end) in code points, end exclusive,
     ordered by kind and start. ``base`` holds what the patterns find; ``spans``
-    adds what the field finds, which is trained on at most ``sample`` texts
-    with digits (smallest ids). A null text has no spans.
+    adds what the field finds, which is trained on at most ``sample`` different
+    texts with digits, each of up to ``sample_chars`` characters. A null text
+    has no spans.
     """
-    rows = documents.where(F.col(text_col).rlike("[0-9]{3}|@")).orderBy(id_col).select(text_col).limit(sample).collect()
-    texts = [r[0] for r in rows]
+    marked = documents.where(F.col(text_col).rlike("[0-9]{3}|@"))
+    texts = [r.text for r in sorted(distinct_texts(marked, text_col, sample, sample_chars).collect())]
     field = fit_field(build_graph(texts, [_hinted(t) for t in texts]))
     shared = documents.sparkSession.sparkContext.broadcast(field)  # about 200 KB
 
