@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propspark.llm.samples import distinct_texts
 from propspark.llm.words import slices, text_column
 
 # Comments, elements without readable text, and tags with quoted attributes.
@@ -96,26 +97,26 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
         yield from block()
 
 
-def fit_weights(pages: DataFrame, id_col: str, html_col: str, sample: int) -> dict[str, float]:
+def fit_weights(pages: DataFrame, html_col: str, sample: int, sample_chars: int) -> dict[str, float]:
     """Score of a word ("") and of each tag: how much likelier it is inside the main part than outside.
 
-    Learned from at most ``sample`` pages (smallest ids) that mark their main
-    part with an article or main element. Words stay positive and tags
+    Learned from at most ``sample`` different pages that mark their main part
+    with an article or main element. Words stay positive and tags
     negative within fixed ranges; without such pages a word scores one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for page in text_column(batch.column(html_col)).to_pylist():
+            for page in text_column(batch.column("text")).to_pylist():
                 for kind, value, inside in read_page(page):
                     seen[(value if kind == "tag" else "", inside)] += 1 if kind == "tag" else value.count(" ") + 1
         yield pa.RecordBatch.from_pydict({
             "token": [k[0] for k in seen], "inside": [k[1] for k in seen], "n": list(seen.values())},
             schema=pa.schema([("token", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
 
-    labelled = pages.where(F.col(html_col).rlike("(?i)<(article|main)\\b")).orderBy(id_col).limit(sample)
-    counts = labelled.select(html_col).mapInArrow(count, "token string, inside boolean, n long").groupBy("token").agg(
+    labelled = pages.where(F.col(html_col).rlike("(?i)<(article|main)\\b"))
+    counts = distinct_texts(labelled, html_col, sample, sample_chars).select("text").mapInArrow(count, "token string, inside boolean, n long").groupBy("token").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect()
     total = sum(r.n for r in counts)
     inside = sum(r.inside for r in counts)
@@ -146,14 +147,16 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def extract_main_text(
-    pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", sample: int = 2000
+    pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", sample: int = 2000,
+    sample_chars: int = 200_000,
 ) -> DataFrame:
     """Main text of every page: id, URL, ``text`` and ``n_chars`` (its code points).
 
     A null page counts as empty; a page without readable text has an empty
-    text. ``sample`` bounds the pages that the weights are fitted on.
+    text. ``sample`` bounds the pages that the weights are fitted on, and
+    ``sample_chars`` their length.
     """
-    weights = fit_weights(pages, id_col, html_col, sample)
+    weights = fit_weights(pages, html_col, sample, sample_chars)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
