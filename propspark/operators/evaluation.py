@@ -10,7 +10,10 @@ curve.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,27 +43,32 @@ def exact_auc(
     score: str | Column,
     label: str | Column,
     group_by: Sequence[str] = (),
+    sums: Mapping[str, Column] = MappingProxyType({}),
 ) -> DataFrame:
     """Exact ROC AUC per group: group columns, roc_auc, positives, negatives.
 
-    Rows whose label is not 0 or 1, or whose score is null or NaN, are left
-    out. roc_auc is null when a group lacks either class.
+    Rows whose label is not 0 or 1, or whose score is null or NaN, do not
+    count. roc_auc is null when a group lacks either class. ``sums`` adds
+    columns with the sum of a number over all rows of the group, whatever
+    their score, from the same pass.
     """
     group_by = list(group_by)
     s = F.col(score) if isinstance(score, str) else score
     y = F.col(label) if isinstance(label, str) else label
-    rows = df.select(*group_by, s.cast("double").alias("__score"), y.alias("__y")).where(
-        F.col("__y").isin(0, 1) & F.col("__score").isNotNull() & ~F.isnan("__score")
-    )
+    rows = df.select(*group_by, s.cast("double").alias("__score"), y.alias("__y"),
+                     *(c.cast("long").alias(name) for name, c in sums.items()))
+    scored = F.col("__score").isNotNull() & ~F.isnan("__score")
     per_score = rows.groupBy(*group_by, "__score").agg(
-        F.count_if(F.col("__y") == 1).alias("__pos"),
-        F.count_if(F.col("__y") == 0).alias("__neg"),
+        F.count_if((F.col("__y") == 1) & scored).alias("__pos"),
+        F.count_if((F.col("__y") == 0) & scored).alias("__neg"),
+        *(F.sum(name).alias(name) for name in sums),
     )
     with_below = running_totals(per_score, [F.col("__score").asc()], ["__neg"], group_by)
     totals = with_below.groupBy(*group_by).agg(
         F.sum(F.col("__pos") * (F.col("before___neg") + F.col("__neg") / F.lit(2.0))).alias("__num"),
         F.coalesce(F.sum("__pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("__neg"), F.lit(0)).cast("long").alias("negatives"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums),
     )
     return totals.select(
         *group_by,
@@ -70,6 +78,7 @@ def exact_auc(
         ).alias("roc_auc"),
         "positives",
         "negatives",
+        *sums,
     )
 
 
@@ -165,23 +174,18 @@ def threshold_sweep(df: DataFrame, score: str = "propensity_score", actual: str
                     steps: int = 20) -> DataFrame:
     """Precision, recall and volume at cut-offs k / steps for k = 1 .. steps - 1.
 
-    Rows are first counted per distinct score, so each score is compared with
-    the cut-offs once, however many rows share it. Cut-off 0 (k = 0) stands
-    for "every row" and carries the number of actual positives.
+    Each row falls in the band of the highest cut-off it exceeds, so only
+    ``steps`` counts are shuffled; summing them from the top gives every
+    cut-off. Band 0 holds rows that exceed none.
     """
-    per_score = df.groupBy(score).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(actual) == 1).alias("pos")
-    )
-    ks = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("k")
-    crossed = per_score.select(score, "n", "pos", ks).where(
-        (F.col("k") == 0) | (F.col(score) > F.col("k") / F.lit(float(steps)))
-    )
-    passed = crossed.groupBy("k").agg(F.sum("n").alias("pp"), F.sum("pos").alias("tp_"))
+    over = [F.coalesce((F.col(score) > k / steps).cast("int"), F.lit(0)) for k in range(1, steps)]
+    bands = df.select(reduce(add, over, F.lit(0)).alias("k"), F.col(actual).alias("y")).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 1).alias("pos"))
     all_k = df.sparkSession.range(0, steps).select(F.col("id").cast("int").alias("k"))
-    everything = Window.partitionBy()  # ``steps`` rows
-    table = all_k.join(passed, "k", "left").withColumn(
-        "actual_positive", F.max(F.when(F.col("k") == 0, F.col("tp_"))).over(everything)
-    )
+    from_top = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)  # ``steps`` rows
+    table = all_k.join(bands, "k", "left").select(
+        "k", F.sum("n").over(from_top).alias("pp"), F.sum("pos").over(from_top).alias("tp_"),
+        F.sum("pos").over(Window.partitionBy()).alias("actual_positive"))
     pp = F.coalesce(F.col("pp"), F.lit(0)).cast("long")
     tp = F.coalesce(F.col("tp_"), F.lit(0)).cast("long")
     return table.where(F.col("k") >= 1).select(
@@ -210,19 +214,16 @@ def calibration(df: DataFrame, score: str = "propensity_score", actual: str = "a
 
 def segment_metrics(pairs: DataFrame, segment: Column) -> DataFrame:
     """Per segment: pairs, positives, positive_rate, accuracy and exact roc_auc."""
-    seg = pairs.withColumn("segment", segment)
-    base = seg.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(F.col("actual") == 1).alias("positives"),
-        F.count_if(F.col("propensity_label") == F.col("actual")).alias("__right"),
-    )
-    auc = exact_auc(seg, "propensity_score", "actual", ["segment"]).select("segment", "roc_auc")
-    return base.join(auc, "segment", "left").select(
+    actual = F.col("actual")
+    found = exact_auc(pairs.withColumn("segment", segment), "propensity_score", "actual", ["segment"], {
+        "pairs": F.lit(1), "positive": F.coalesce(actual == 1, F.lit(False)).cast("int"),
+        "right": F.coalesce(F.col("propensity_label") == actual, F.lit(False)).cast("int")})
+    return found.select(
         "segment",
         "pairs",
-        "positives",
-        ratio(F.col("positives"), F.col("pairs")).alias("positive_rate"),
-        ratio(F.col("__right"), F.col("pairs")).alias("accuracy"),
+        F.col("positive").alias("positives"),
+        ratio(F.col("positive"), F.col("pairs")).alias("positive_rate"),
+        ratio(F.col("right"), F.col("pairs")).alias("accuracy"),
         "roc_auc",
     )
 

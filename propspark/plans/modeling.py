@@ -26,7 +26,7 @@ from propspark.operators.cleaning import clean_features
 from propspark.operators.profiling import require_binary_target
 from propspark.sources.registry import ModelRegistry
 from propspark.sources.schemas import TRIALS_SCHEMA
-from propspark.sources.storage import Workspace
+from propspark.sources.storage import Workspace, path_exists
 from propspark.sources.tables import overwrite_table, read_table, table_path
 
 CATEGORICAL = ("market_segment", "region", "home_store", "loyalty_tier", "preferred_channel")
@@ -228,9 +228,9 @@ def default_model_name(registry_rows: DataFrame) -> str:
 
 
 def workspace_registry(spark: SparkSession, data_dir: str, ws: Workspace) -> ModelRegistry:
-    """A registry in the workspace, starting from the given registry table's rows."""
+    """The workspace's registry; a new one starts from the given registry table's rows."""
     reg = ModelRegistry(ws.registry_table, ws.model_store)
-    return reg.seed(read_table(spark, data_dir, "model_registry"))
+    return reg if path_exists(spark, reg.table) else reg.seed(read_table(spark, data_dir, "model_registry"))
 
 
 def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registry: ModelRegistry,
@@ -283,17 +283,24 @@ def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registr
 
 
 def train_model(spark: SparkSession, data_dir: str, params: mdl.TreeParams = mdl.TreeParams(),
-                name: str | None = None) -> DataFrame:
-    """Fit the final classifier, compute five holdout metrics and publish a new READY version."""
-    ws = Workspace.fresh(spark, "training")
+                name: str | None = None, workspace: Workspace | None = None) -> DataFrame:
+    """Fit the final classifier, compute five holdout metrics and publish a new READY version.
+
+    In a ``workspace`` of earlier runs, versions and run metrics add up.
+    """
+    ws = workspace or Workspace.fresh(spark, "training")
     registry = workspace_registry(spark, data_dir, ws)
     name = name or default_model_name(registry.read(spark))
     return train_and_publish(spark, data_dir, ws, registry, name, params)
 
 
-def publish_model_version(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Publish a freshly fitted encoder plus classifier as the next version of a model."""
-    ws = Workspace.fresh(spark, "publish")
+def publish_model_version(spark: SparkSession, data_dir: str, name: str | None = None,
+                          workspace: Workspace | None = None) -> DataFrame:
+    """Publish a freshly fitted encoder plus classifier as the next version of a model.
+
+    Calls with one ``workspace`` publish to the same registry.
+    """
+    ws = workspace or Workspace.fresh(spark, "publish")
     registry = workspace_registry(spark, data_dir, ws)
     name = name or default_model_name(registry.read(spark))
     model = mdl.fit_model(_train_features(spark, data_dir))
@@ -336,35 +343,45 @@ def score_snapshot(spark: SparkSession, data_dir: str, ws: Workspace, registry:
 
 
 def batch_inference(spark: SparkSession, data_dir: str, name: str | None = None,
-                    params: mdl.TreeParams = mdl.TreeParams(), scored_at: str | None = None) -> DataFrame:
+                    params: mdl.TreeParams = mdl.TreeParams(), scored_at: str | None = None,
+                    version: int | None = None, workspace: Workspace | None = None) -> DataFrame:
     """Score every scoring customer with a pinned READY version and overwrite the predictions table.
 
-    The given registry holds no model files, so the job first trains and
-    publishes a version, then pins exactly that version for scoring.
+    ``version`` names a version published in ``workspace``. Without one, the
+    job trains and publishes a version first, then pins exactly that.
     """
-    ws = Workspace.fresh(spark, "inference")
+    ws = workspace or Workspace.fresh(spark, "inference")
     registry = workspace_registry(spark, data_dir, ws)
     name = name or default_model_name(registry.read(spark))
-    published = train_and_publish(spark, data_dir, ws, registry, name, params).first()
-    return score_snapshot(spark, data_dir, Workspace.warehouse(spark, data_dir), registry, name,
-                          published["model_version"], scored_at or run_time())
+    if version is None:
+        version = train_and_publish(spark, data_dir, ws, registry, name, params).first()["model_version"]
+    else:
+        registry.resolve(spark, name, version)  # raises before any table is built
+    return score_snapshot(spark, data_dir, Workspace.warehouse(spark, data_dir), registry, name, version,
+                          scored_at or run_time())
 
 
 CHALLENGER = mdl.TreeParams(max_depth=4, learning_rate=0.1, n_estimators=50)
 
 
 def champion_challenger_scores(spark: SparkSession, data_dir: str, name: str | None = None,
-                               challenger: mdl.TreeParams = CHALLENGER) -> DataFrame:
+                               challenger: mdl.TreeParams = CHALLENGER,
+                               versions: tuple[int, int] | None = None,
+                               workspace: Workspace | None = None) -> DataFrame:
     """Scores of two READY versions side by side, each with its own encoder.
 
+    ``versions`` names the champion and the challenger in ``workspace``;
+    without them both are trained first.
+
     Both models are applied to the same rows one after the other, so the two
     scores of a customer never need a join to meet.
     """
-    ws = Workspace.fresh(spark, "champion")
+    ws = workspace or Workspace.fresh(spark, "champion")
     registry = workspace_registry(spark, data_dir, ws)
     name = name or default_model_name(registry.read(spark))
-    champ_v = train_and_publish(spark, data_dir, ws, registry, name).first()["model_version"]
-    chall_v = train_and_publish(spark, data_dir, ws, registry, name, challenger).first()["model_version"]
+    champ_v, chall_v = versions or (
+        train_and_publish(spark, data_dir, ws, registry, name, params).first()["model_version"]
+        for params in (mdl.TreeParams(), challenger))
     champ = registry.load(spark, name, champ_v)
     chall = registry.load(spark, name, chall_v)
     feats = _score_features(spark, data_dir)

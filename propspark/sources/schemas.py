@@ -1,7 +1,8 @@
 """Declared schemas of the project's tables.
 
-Raw snapshots are read with these schemas instead of inferring them, so a
-changed upstream file fails at read time rather than silently shifting types.
+Tables are checked against these schemas when they are read, so a missing
+column or a changed type in an upstream file raises an error. Streams, whose
+files arrive later, are read with them.
 """
 
 from __future__ import annotations

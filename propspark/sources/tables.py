@@ -14,7 +14,9 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from propspark.functions.roles import LEAKAGE_COLUMNS
 from propspark.sources.schemas import DECLARED
 from propspark.sources.storage import list_children, path_exists, write_text
 
@@ -26,13 +28,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+class SchemaMismatch(ValueError):
+    """A table lacks a column or has one of another type than declared."""
+
+
+def check_columns(name: str, schema: StructType) -> None:
+    """Raise ``SchemaMismatch`` unless ``schema`` has the declared columns of table ``name``."""
+    found = {f.name: f.dataType for f in schema.fields}
+    faults = []
+    for field in DECLARED[name].fields:
+        if field.name not in found:
+            if field.name not in LEAKAGE_COLUMNS:
+                faults.append(f"{field.name} is missing")
+        elif found[field.name] != field.dataType:
+            have, want = found[field.name].simpleString(), field.dataType.simpleString()
+            faults.append(f"{field.name} is {have}, not {want}")
+    if faults:
+        raise SchemaMismatch(f"table {name}: {'; '.join(faults)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a given table, with its declared schema when the library knows one."""
-    reader = spark.read
-    schema = DECLARED.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    """Read a given table and check its columns against the declared ones.
+
+    A missing column or a changed type raises ``SchemaMismatch``; columns that
+    leak the target may be absent, and further columns are kept.
+    """
+    table = spark.read.parquet(table_path(data_dir, name))
+    if name in DECLARED:
+        check_columns(name, table.schema)
+    return table
 
 
 def cluster_by_key(df: DataFrame, key: str, num_files: int | None = None) -> DataFrame:
