@@ -76,7 +76,7 @@ def _attach(main: DataFrame, offsets: DataFrame, keys: Sequence[str], grouped: b
     it is broadcast only when the bound is small; otherwise it is shuffled.
     """
     if grouped:
-        offsets = offsets.cache()
+        offsets = offsets.checkpoint()
         rows = offsets.count()
     else:
         rows = main.rdd.getNumPartitions()

@@ -40,10 +40,14 @@ def run_time() -> str:
 # ---------------------------------------------------------------- features
 
 def build_feature_table(spark: SparkSession, data_dir: str, source: str, workspace: Workspace,
-                        name: str) -> DataFrame:
-    """Clean a raw snapshot and write it as a new version clustered by customer id."""
+                        name: str, split_hot: bool = True) -> DataFrame:
+    """Clean a raw snapshot and write it as a new version clustered by customer id.
+
+    Unless ``split_hot`` is off, the rows of a very frequent id may span files.
+    """
     raw = read_table(spark, data_dir, source)
-    path = overwrite_table(clean_features(raw), workspace.table(name), cluster_key="customer_id")
+    path = overwrite_table(clean_features(raw), workspace.table(name), cluster_key="customer_id",
+                           split_hot=split_hot)
     return spark.read.parquet(path)
 
 
@@ -61,7 +65,8 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training feature table rewritten so each file holds its own customer-id range, sorted."""
-    return training_features(spark, data_dir)
+    return build_feature_table(spark, data_dir, "training_snapshot", Workspace.warehouse(spark, data_dir),
+                               "training_features", split_hot=False)
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propspark.functions.roles import LEAKAGE_COLUMNS
@@ -59,14 +60,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def cluster_by_key(df: DataFrame, key: str, num_files: int | None = None) -> DataFrame:
+def cluster_by_key(df: DataFrame, key: str, num_files: int | None = None, split_hot: bool = False) -> DataFrame:
     """Range-partition on ``key`` and sort each partition by it.
 
     Written out, every file then covers its own ``key`` range, so lookups and
     joins on the key touch few files; this is one-column Z-ordering. Row
-    contents are untouched.
+    contents are untouched. With ``split_hot`` the rows of a very frequent key
+    spread over several adjacent files, whose ranges then touch at that key.
     """
-    parts = df.repartitionByRange(num_files, key) if num_files else df.repartitionByRange(key)
+    by = [F.col(key), F.xxhash64(*df.columns)] if split_hot else [F.col(key)]
+    parts = df.repartitionByRange(num_files, *by) if num_files else df.repartitionByRange(*by)
     return parts.sortWithinPartitions(key)
 
 
@@ -77,6 +80,7 @@ def overwrite_table(
     cluster_key: str | None = None,
     fmt: str = "parquet",
     num_files: int | None = None,
+    split_hot: bool = False,
 ) -> str:
     """Write ``df`` as a new complete version of the table at ``root``.
 
@@ -86,7 +90,7 @@ def overwrite_table(
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-    out = cluster_by_key(df, cluster_key, num_files) if cluster_key else df
+    out = cluster_by_key(df, cluster_key, num_files, split_hot) if cluster_key else df
     out.write.format(fmt).mode("errorifexists").save(target)
     # Our own commit marker, independent of the committer's _SUCCESS setting.
     write_text(df.sparkSession, f"{target}/{COMMIT_MARKER}", stamp)

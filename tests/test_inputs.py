@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from propspark.operators.modeling import TreeParams
-from propspark.plans import evaluation, modeling, quality, streams
+from propspark.plans import evaluation, modeling, quality, reports, streams
 from propspark.sources.registry import ModelNotReady
 from propspark.sources.storage import Workspace
-from propspark.sources.tables import SchemaMismatch, read_table
+from propspark.sources.tables import SchemaMismatch, cluster_by_key, read_table
 
 FAST = TreeParams(max_depth=2, n_estimators=2)
 
@@ -66,3 +66,17 @@ def test_versions_add_up_and_can_be_named(spark, sf0001, tmp_path):
     assert scored.select("model_version").distinct().collect() == [(first.model_version,)]
     with pytest.raises(ModelNotReady):
         modeling.batch_inference(spark, sf0001, first.model_name, version=999, workspace=ws)
+
+
+def test_a_very_frequent_key_spreads_over_several_tasks(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"), "id")
+    task = F.spark_partition_id().alias("task")
+    hot = lambda split: cluster_by_key(rows, "k", 12, split).where("k = 'hot'").select(task).distinct().count()
+    assert hot(True) >= 3 and hot(False) == 1
+
+
+def test_ranking_leaves_nothing_cached(spark, sf0001):
+    cached = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    before = cached()
+    reports.lift_by_segment(spark, sf0001).collect()
+    assert cached() == before
