@@ -34,12 +34,11 @@ def _long_form(training: DataFrame, scoring: DataFrame, values: dict[str, "F.Col
 
 def _psi_from_counts(counts: DataFrame) -> DataFrame:
     """counts(column_name, value, tn, sn) -> per column psi and value counts."""
-    per_col = Window.partitionBy("column_name")
-    t_share = F.col("tn") / F.sum("tn").over(per_col)
-    s_share = F.col("sn") / F.sum("sn").over(per_col)
-    t = F.when(F.col("tn") == 0, F.lit(ZERO_SHARE)).otherwise(t_share)
-    s = F.when(F.col("sn") == 0, F.lit(ZERO_SHARE)).otherwise(s_share)
-    terms = counts.withColumn("term", (s - t) * F.log(s / t))
+    totals = counts.groupBy("column_name").agg(F.sum("tn").alias("t_rows"), F.sum("sn").alias("s_rows"))
+    t = F.when(F.col("tn") == 0, F.lit(ZERO_SHARE)).otherwise(F.col("tn") / F.col("t_rows"))
+    s = F.when(F.col("sn") == 0, F.lit(ZERO_SHARE)).otherwise(F.col("sn") / F.col("s_rows"))
+    # One row of totals per compared column.
+    terms = counts.join(F.broadcast(totals), "column_name").withColumn("term", (s - t) * F.log(s / t))
     return terms.groupBy("column_name").agg(
         F.sum("term").alias("psi"),
         F.count_if(F.col("tn") > 0).alias("train_values"),
@@ -98,14 +97,12 @@ def score_stability(predictions: DataFrame, bins: int = 20) -> DataFrame:
     run is compared with the previous run of the same name on ``bins`` fixed
     score bins (1.0 joins the top bin). Only per-bin counts are shuffled.
     """
-    from pyspark.sql import Window as W
-
     b = F.least(F.floor(F.col("propensity_score") * bins), F.lit(bins - 1)).cast("int")
     run_time = F.try_to_timestamp(F.col("scored_at"))
     counts = predictions.groupBy("model_name", "model_version", "scored_at", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"))
     runs = counts.select("model_name", "model_version", "scored_at").distinct()
-    order = W.partitionBy("model_name").orderBy(run_time, "model_version", "scored_at")
+    order = Window.partitionBy("model_name").orderBy(run_time, "model_version", "scored_at")
     pairs = runs.select(
         "model_name",
         F.lag("model_version").over(order).alias("from_version"),
@@ -113,7 +110,7 @@ def score_stability(predictions: DataFrame, bins: int = 20) -> DataFrame:
         F.col("model_version").alias("to_version"),
         F.col("scored_at").alias("to_scored_at"),
     ).where(F.col("from_scored_at").isNotNull())
-    run_total = W.partitionBy("model_name", "model_version", "scored_at")
+    run_total = Window.partitionBy("model_name", "model_version", "scored_at")
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(run_total))
     old = shares.select("model_name", F.col("model_version").alias("from_version"),
                         F.col("scored_at").alias("from_scored_at"), "bin", F.col("share").alias("t"))

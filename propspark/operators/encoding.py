@@ -20,11 +20,12 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propspark.functions.exprs import col
 from propspark.functions.roles import DEFAULT_ROLES, ColumnRoles
+from propspark.operators.ranking import row_numbers
 
 FEATURES = "features"
 MODEL_FEATURES = "model_features"
@@ -67,8 +68,9 @@ def category_index_table(features: DataFrame, columns: Sequence[str]) -> DataFra
     counts = features.select(F.inline(entries)).groupBy("feature_name", "category").agg(
         F.count(F.lit(1)).alias("frequency")
     )
-    w = Window.partitionBy("feature_name").orderBy(F.col("frequency").desc(), F.col("category").asc())
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    ranked = row_numbers(counts, [F.col("frequency").desc(), F.col("category").asc()], ["feature_name"])
+    return ranked.select(
+        "feature_name", "category", "frequency", (F.col("row_number") - 1).cast("int").alias("category_index"))
 
 
 def feature_lists(df: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> tuple[list[str], list[str]]:

@@ -7,10 +7,11 @@ pass sees the same partition boundaries). Each partition's position is then
 known from a small table of per-partition counts, which is at most one row per
 (partition, group) and is broadcast only after its size has been checked.
 
-A unique per-row tiebreak is appended to the ordering key. Rows equal in the
-whole key are interchangeable for the result, and the tiebreak lets the range
-partitioner split them, so one hot key (or one big group of copied rows)
-spreads over many tasks instead of landing in one.
+Ties in the ordering key are broken by the rows' content, so ranks do not
+depend on how the rows were partitioned, and exact copies by a row id that is
+stored before the exchange, so a retried task sees the same ids. The range
+partitioner can therefore split one hot key (or one big group of copied rows)
+over many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from propspark.functions.exprs import col
 from propspark.sources.storage import ensure_checkpoint_dir
 
 # Largest offsets table (rows) that is broadcast to every task; beyond it the
@@ -49,13 +51,18 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], smal
     return joined.drop(*[f"__rk_r_{k}" for k in keys])
 
 
-def _ranged(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Range-partition on (groups, order, tiebreak), sort, and checkpoint."""
+def _ranged(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
+            unique: bool = False) -> DataFrame:
+    """Range-partition on (groups, order, tiebreak), sort, and checkpoint.
+
+    With ``unique`` the groups and order tell all rows apart, so no tiebreak is needed.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    keyed = df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
-    keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by) + [F.col(_TIEBREAK)]
-    ranged = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranged = ranged.checkpoint(eager=True)
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
+    if not unique:
+        keys += [F.xxhash64(*map(col, df.columns)), F.col(_TIEBREAK)]
+        df = df.withColumn(_TIEBREAK, F.monotonically_increasing_id()).checkpoint()
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint()
     # After the checkpoint the partition order is fixed, so the id of each
     # row encodes (partition index, position inside the partition).
     pos = F.monotonically_increasing_id()
@@ -96,7 +103,7 @@ def row_numbers(
     Also adds the group's row count. Equivalent to
     ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``
     for rows that differ in the ordering key; rows equal in it are numbered
-    in an arbitrary order.
+    in an order that depends only on their content.
     """
     partition_by = list(partition_by)
     ranged = _ranged(df, partition_by, order_by)
@@ -169,7 +176,7 @@ def running_totals(
     """
     partition_by = list(partition_by)
     sum_cols = list(sum_cols)
-    ranged = _ranged(df, partition_by, order_by)
+    ranged = _ranged(df, partition_by, order_by, unique=True)
 
     local_names = [f"__rt_local_{c}" for c in sum_cols]
     schema = T.StructType(

@@ -27,7 +27,7 @@ from propspark.operators.profiling import require_binary_target
 from propspark.sources.registry import ModelRegistry
 from propspark.sources.schemas import TRIALS_SCHEMA
 from propspark.sources.storage import Workspace, path_exists
-from propspark.sources.tables import overwrite_table, read_table, table_path
+from propspark.sources.tables import overwrite_table, publish_table, read_table
 
 CATEGORICAL = ("market_segment", "region", "home_store", "loyalty_tier", "preferred_channel")
 
@@ -43,11 +43,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, source: str, workspa
                         name: str, split_hot: bool = True) -> DataFrame:
     """Clean a raw snapshot and write it as a new version clustered by customer id.
 
-    Unless ``split_hot`` is off, the rows of a very frequent id may span files.
+    The catalog then knows the new version as ``name``. Unless ``split_hot``
+    is off, the rows of a very frequent id may span files.
     """
     raw = read_table(spark, data_dir, source)
     path = overwrite_table(clean_features(raw), workspace.table(name), cluster_key="customer_id",
                            split_hot=split_hot)
+    publish_table(spark, workspace.table(name), name)
     return spark.read.parquet(path)
 
 
@@ -319,7 +321,7 @@ def resolve_scoring_model(spark: SparkSession, data_dir: str, name: str | None =
     Without a pin, the newest READY version of the most recently registered
     model is used.
     """
-    given = ModelRegistry(table_path(data_dir, "model_registry"), "")
+    given = workspace_registry(spark, data_dir, Workspace.fresh(spark, "registry"))
     rows = given.read(spark)
     name = name or default_model_name(rows)
     if version is None:
@@ -344,7 +346,9 @@ def score_snapshot(spark: SparkSession, data_dir: str, ws: Workspace, registry:
         F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("model_version"),
         F.lit(scored_at).alias("scored_at"),
     )
-    return spark.read.parquet(overwrite_table(preds, ws.table("propensity_predictions")))
+    path = overwrite_table(preds, ws.table("propensity_predictions"))
+    publish_table(spark, ws.table("propensity_predictions"), "propensity_predictions")
+    return spark.read.parquet(path)
 
 
 def batch_inference(spark: SparkSession, data_dir: str, name: str | None = None,

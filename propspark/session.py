@@ -31,6 +31,7 @@ def local_session(
     *,
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
+    warehouse_dir: str | None = None,
     driver_memory: str = "8g",
     app_name: str = "propspark",
 ) -> SparkSession:
@@ -44,6 +45,8 @@ def local_session(
         builder = builder.config(key, value)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():

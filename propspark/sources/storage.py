@@ -102,7 +102,7 @@ class Workspace:
 
     @classmethod
     def warehouse(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        """The lasting folder for tables derived from ``data_dir``.
+        """The lasting folder for tables derived from ``data_dir``, inside Spark's warehouse.
 
         Every run that rebuilds such a table writes a new version under the
         same table folder, so readers of the current version see a
@@ -110,7 +110,7 @@ class Workspace:
         """
         digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
         base = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "tables"
-        return cls(f"{shared_dir(spark)}/propspark/warehouse/{base}-{digest}")
+        return cls(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/propspark/{base}-{digest}")
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

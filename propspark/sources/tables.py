@@ -1,11 +1,13 @@
 """Reading the project's tables and writing versioned table replacements.
 
-Given tables live as ``<folder>/<name>.parquet``. Tables this library writes
-(feature tables, predictions) are replaced by writing a complete new version
-folder and letting readers pick the newest version marked finished with a
-``_COMMITTED`` file, which is written only after Spark's job commit returned.
-A job stopped half-way therefore never leaves a torn table behind: readers
-keep seeing the previous version, and a rerun simply writes another version.
+Given tables live as ``<folder>/<name>.parquet`` or in a catalog schema, named
+as ``catalog:<schema>``. Tables this library writes (feature tables,
+predictions) are replaced by writing a complete new version and then pointing
+the table's name at it, so ``spark.table(name)`` always gives one whole build.
+A version counts as finished once it has a ``_COMMITTED`` file, written only
+after Spark's job commit returned. A job stopped half-way therefore never
+leaves a torn table behind: readers keep seeing the previous version, and a
+rerun simply writes another one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from propspark.functions.roles import LEAKAGE_COLUMNS
 from propspark.sources.schemas import DECLARED
 from propspark.sources.storage import list_children, path_exists, write_text
 
-VERSION_PREFIX = "version="
+# Prefix of a data source that is a catalog schema instead of a folder.
+CATALOG = "catalog:"
+# Spark skips names with a leading underscore, so reading the table's folder never mixes versions.
+VERSIONS = "_versions"
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -52,9 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a given table and check its columns against the declared ones.
 
     A missing column or a changed type raises ``SchemaMismatch``; columns that
-    leak the target may be absent, and further columns are kept.
+    leak the target may be absent, and further columns are kept. ``data_dir``
+    is a folder or ``catalog:<schema>``.
     """
-    table = spark.read.parquet(table_path(data_dir, name))
+    if data_dir.startswith(CATALOG):
+        table = spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
+    else:
+        table = spark.read.parquet(table_path(data_dir, name))
     if name in DECLARED:
         check_columns(name, table.schema)
     return table
@@ -89,7 +98,7 @@ def overwrite_table(
     version is the current table.
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    target = f"{root.rstrip('/')}/{VERSIONS}/{stamp}-{uuid.uuid4().hex[:8]}"
     out = cluster_by_key(df, cluster_key, num_files, split_hot) if cluster_key else df
     out.write.format(fmt).mode("errorifexists").save(target)
     # Our own commit marker, independent of the committer's _SUCCESS setting.
@@ -99,15 +108,17 @@ def overwrite_table(
 
 def current_version(spark: SparkSession, root: str) -> str:
     """Folder of the newest finished version of the table at ``root``."""
-    root = root.rstrip("/")
-    versions = [
-        name
-        for name in list_children(spark, root)
-        if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{root}/{name}/{COMMIT_MARKER}")
-    ]
+    folder = f"{root.rstrip('/')}/{VERSIONS}"
+    versions = [v for v in list_children(spark, folder) if path_exists(spark, f"{folder}/{v}/{COMMIT_MARKER}")]
     if not versions:
         raise FileNotFoundError(f"no finished version of the table at {root}")
-    return f"{root}/{max(versions)}"
+    return f"{folder}/{max(versions)}"
+
+
+def publish_table(spark: SparkSession, root: str, name: str) -> None:
+    """Make ``name`` in the session's catalog the current version of the table at ``root``."""
+    path = current_version(spark, root).replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

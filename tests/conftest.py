@@ -32,7 +32,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")
-    session = local_session(4, shuffle_partitions=8, checkpoint_dir=str(ckpt), driver_memory="4g")
+    tables = tmp_path_factory.mktemp("warehouse")
+    session = local_session(4, shuffle_partitions=8, checkpoint_dir=str(ckpt), warehouse_dir=str(tables),
+                            driver_memory="4g")
     yield session
 
 

@@ -9,7 +9,7 @@ from propspark.operators.modeling import TreeParams
 from propspark.plans import evaluation, modeling, quality, reports, streams
 from propspark.sources.registry import ModelNotReady
 from propspark.sources.storage import Workspace
-from propspark.sources.tables import SchemaMismatch, cluster_by_key, read_table
+from propspark.sources.tables import SchemaMismatch, cluster_by_key, overwrite_table, publish_table, read_table
 
 FAST = TreeParams(max_depth=2, n_estimators=2)
 
@@ -58,6 +58,26 @@ def test_streams_read_their_own_table_only(spark, changed, tmp_path):
     assert streams.streaming_snapshot_ingest(spark, folder, ws).count() == rows.count()  # nothing new
 
 
+def test_a_replaced_table_reads_as_one_build(spark, tmp_path):
+    root = f"{tmp_path}/visits"
+    overwrite_table(spark.range(5), root)
+    publish_table(spark, root, "visits")
+    latest = overwrite_table(spark.range(3).withColumn("page", F.lit("home")), root)
+    spark.range(9).write.parquet(f"{latest}-stopped")  # a later run that never finished
+    publish_table(spark, root, "visits")
+    assert spark.table("visits").columns == ["id", "page"] and spark.table("visits").count() == 3
+
+
+def test_tables_are_read_and_written_by_name(spark, sf0001):
+    built = modeling.training_features(spark, sf0001)
+    modeling.training_features(spark, sf0001)
+    assert spark.table("training_features").columns == built.columns
+    assert spark.table("training_features").count() == built.count()
+    spark.sql(f"CREATE OR REPLACE VIEW scoring_snapshot AS SELECT * FROM parquet.`{sf0001}/scoring_snapshot.parquet`")
+    named = modeling.scoring_features(spark, "catalog:default")
+    assert named.count() == read_table(spark, sf0001, "scoring_snapshot").count()
+
+
 def test_versions_add_up_and_can_be_named(spark, sf0001, tmp_path):
     ws = Workspace(f"{tmp_path}/models")
     first, second = (modeling.train_model(spark, sf0001, FAST, workspace=ws).first() for _ in range(2))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from propspark.plans import evaluation as pe
+from propspark.plans import modeling as pmod
 from propspark.plans import monitoring as pm
 from propspark.plans import quality as pq
 from propspark.plans import reports
@@ -39,12 +40,26 @@ def test_no_single_task_pass_over_rows(spark, sf0001, query):
         assert _small(child), child
 
 
-def test_ranking_uses_range_partitioning(spark, sf0001):
-    from pyspark.sql import functions as F
-    from propspark.operators.ranking import _ranged
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """The DataFrames that a query checkpoints, as they were before."""
+    seen = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **kw: seen.append(df) or checkpoint(df, *args, **kw))
+    return seen
 
-    df = spark.read.parquet(f"{sf0001}/propensity_predictions.parquet")
-    ranged = _ranged(df, [], [F.col("propensity_score").desc()])
-    assert ranged.rdd.getNumPartitions() >= 1
-    plan = _formatted(df.repartitionByRange(F.col("propensity_score")))
-    assert "rangepartitioning" in plan
+
+@pytest.mark.parametrize("query", [reports.lift_report, reports.lift_by_segment, pm.score_deciles, pe.roc_auc,
+                                   pmod.category_index_table])
+def test_ranked_rows_are_dealt_out_by_range(spark, sf0001, stored, query):
+    query(spark, sf0001)
+    assert any("rangepartitioning" in _formatted(df) for df in stored)
+    for df in stored:
+        assert "EvalPython" not in _formatted(df)
+        for child in _single_partition_children(df):
+            assert _small(child), child
+
+
+def test_drift_has_no_window_over_the_values_of_a_column(spark, sf0001):
+    assert "Window" not in _formatted(pq.categorical_drift(spark, sf0001))

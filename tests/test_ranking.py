@@ -47,6 +47,16 @@ def test_row_numbers_with_exact_copies(spark):
     assert out.sort_values("row_number")["v"].tolist() == [0] * 250 + [1] * 250
 
 
+def test_ties_across_bucket_edges_do_not_depend_on_partitions(spark):
+    # Most rows tie in the score; many of them are exact copies.
+    df = spark.range(2000).select(F.lit(0.5).alias("score"), (F.col("id") % 3).alias("label"))
+    counts = [
+        sorted(ntile(df.repartition(parts), 10, [F.col("score").desc()]).groupBy("bucket", "label").count().collect())
+        for parts in (1, 3, 8)
+    ]
+    assert counts[0] == counts[1] == counts[2]
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-5, 5), st.integers(0, 4)), min_size=1, max_size=60))
 def test_running_totals_equal_window_sums(spark, rows):
