@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -82,9 +81,9 @@ class WordEncoder:
 
     def ids(self, word: str) -> list[int]:
         """Ids of a piece of text whose borders the tokenizer would split at anyway."""
+        if not word.isascii():  # the library's own Unicode tables decide what a letter is
+            return self.library.encode(word, add_special_tokens=False).ids
         if not self.spaced:
-            if not word.isascii():
-                word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
             word = word.lower()
             # Most words are letters, perhaps with one sign at their end.
             if word.isalpha():
