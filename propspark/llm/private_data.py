@@ -77,12 +77,17 @@ def base_spans(text: str) -> list[Span]:
 
 
 class Graph(NamedTuple):
-    """Tokens of several texts with their features, known labels (-1: none), and edges between them."""
+    """Tokens of several texts with their features, known labels (-1: none), and edges between them.
+
+    ``taught`` holds the labels to learn from: those known, and for tokens that
+    repeat a recognised one its label.
+    """
 
     row: np.ndarray
     span: np.ndarray
     features: np.ndarray
     known: np.ndarray
+    taught: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
@@ -99,12 +104,13 @@ def _features(text: str, start: int, end: int) -> list[int]:
 
 def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
     """Graph of all tokens with a digit or an @ sign; tokens in ``spans`` have known labels."""
-    row, place, features, known, chain, skip = [], [], [], [], [], []
+    row, place, features, known, taught, chain, skip = [], [], [], [], [], [], []
     for i, (text, found) in enumerate(zip(texts, spans)):
         if not SOME.search(text):
             continue
         label = sorted((start, end, kind + 1) for kind, start, end in found)
         last: dict[str, int] = {}
+        keys: list[str] = []
         k, before = 0, -2
         for m in TOKEN.finditer(text):
             start, end = m.span()
@@ -123,9 +129,14 @@ def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
             if key in last:
                 skip.append((last[key], node))
             last[key] = node
+            keys.append(key)
+        labels = known[len(known) - len(keys) :]
+        # Short tokens, such as an area code, say too little to be the same thing again.
+        named = {key: kind for key, kind in zip(keys, labels) if kind > 0 and len(key) >= 7}
+        taught += [kind if kind > 0 else named.get(key, 0) for key, kind in zip(keys, labels)]
     ints = lambda values, width: np.array(values, np.int64).reshape(-1, width)
     return Graph(np.array(row, np.int64), ints(place, 2), ints(features, 6), np.array(known, np.int64),
-                 ints(chain, 2), ints(skip, 2))
+                 np.array(taught, np.int64), ints(chain, 2), ints(skip, 2))
 
 
 class Field(NamedTuple):
@@ -138,7 +149,7 @@ class Field(NamedTuple):
 
 def fit_field(graph: Graph, steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Field:
     """Fit by pseudo-likelihood: each token's label given its features and its neighbours' labels."""
-    label = np.maximum(graph.known, 0)
+    label = graph.taught
     one_hot = np.eye(N_LABELS)[label]
     beside = [np.zeros((len(label), N_LABELS)) for _ in range(2)]
     for total, edges in zip(beside, (graph.chain, graph.skip)):

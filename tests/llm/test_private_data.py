@@ -48,7 +48,15 @@ def test_a_number_is_found_again_without_its_country_code(documents):
     rows = {r.document.doc_id: r for r in private_data.find_private_data(documents(texts)).collect()}
     text, found = texts[-1], rows[len(texts)].spans
     assert text[found[0].start : found[0].end] == "+12025550143"
-    assert {text[s.start : s.end] for s in found} <= {"+12025550143", "12025550143"}
+    assert {text[s.start : s.end] for s in found} == {"+12025550143", "12025550143"}
+
+
+def test_repeats_without_the_plus_sign_do_not_teach_that_they_are_harmless(documents):
+    numbers = [f"1{200 + i}{300 + 7 * i % 600}{1000 + 37 * i}" for i in range(120)]
+    texts = [f"Please call +{n} today. The order has {i} parts. On the form write {n} instead." for i, n in enumerate(numbers)]
+    for row in private_data.find_private_data(documents(texts)).collect():
+        number = numbers[row.document.doc_id - 1]
+        assert [row.document.text[s.start : s.end] for s in row.spans] == [f"+{number}", number]
 
 
 def test_redaction_replaces_spans_and_keeps_the_rest(documents):
