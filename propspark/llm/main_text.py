@@ -32,12 +32,19 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
-LEFT_OUT = frozenset("nav footer aside form button menu dialog".split())
-# Words in class, id or role that name parts around an article.
+LEFT_OUT = frozenset("nav footer aside button menu dialog".split())
+# Elements that hold the article or a piece of it whatever their class; ids of headings repeat their words.
+NEVER_AROUND = MAIN | frozenset("html body form h1 h2 h3 h4 h5 h6".split())
+# Whole names in class, id or role of parts around an article. "has-sidebar" or "related-work" are no such names.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?=$|[\s_-])", re.I)
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav(?:bar|igation)?|"
+    r"newsletter|notice|popup|promo(?:s|tion|tions)?|related|replies|share|sharing|sidebar|social|sponsor(?:s|ed)?|subscribe|"
+    r"toolbar|widget|ads?[_-](?:banner|box|container|slot|unit|wrapper)|(?:comments?|reply|respond)[_-](?:area|form|list|section)|"
+    r"comment-respond|disqus_thread|cookies?[_-](?:banner|bar|consent|notice)|(?:newsletter|subscribe)[_-](?:box|form|signup)|"
+    r"promo[_-](?:banner|box)|related[_-](?:articles|content|links|posts|stories)|"
+    r"(?:share|sharing|social)[_-](?:bar|buttons|icons|links|media|share)|"
+    r"(?:main|page|primary|secondary|site|top)[_-](?:footer|menu|nav|navigation|sidebar)|site[_-]header|"
+    r"(?:footer|nav|sidebar)[_-](?:links|menu|widgets?))", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD_RANGE, TAG_RANGE = (0.5, 3.0), (-3.0, -0.1)
 
@@ -45,31 +52,50 @@ WORD_RANGE, TAG_RANGE = (0.5, 3.0), (-3.0, -0.1)
 def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in LEFT_OUT or tag == "header" and not in_main:
         return True
-    return bool(attributes) and any(AROUND.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+    if not attributes or tag in NEVER_AROUND:
+        return False
+    return any(AROUND.fullmatch(name) for a, b, c in NAMES.findall(attributes) for name in (a or b or c).split())
 
 
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """Blocks and tags of a page in order: ("block", text, in_main) and ("tag", name, in_main).
 
-    Text of elements around the article is left out. Inline tags do not end a
-    block.
+    Text of elements around the article is left out. So are forms, except those
+    that enclose the main part: an article or main element or, on pages without
+    one, most of the words. Inline tags do not end a block.
     """
+    parts = list(_read_parts(page))
+    words: Counter = Counter()
+    with_main = set()
+    for kind, value, _, form in parts:
+        if kind == "block":
+            words[form] += value.count(" ") + 1
+        elif value in MAIN:
+            with_main.add(form)
+    whole = with_main or {form for form, n in words.items() if 2 * n > words.total()}
+    for kind, value, in_main, form in parts:
+        if not form or form in whole:
+            yield kind, value, in_main
+
+
+def _read_parts(page: str) -> Iterator[tuple[str, str, bool, int]]:
+    """What ``read_page`` gives, with the number of the form that each part lies in (0: none)."""
     open_tags: list[tuple[str, bool]] = []  # name, whether the element is left out
     text: list[str] = []
-    hidden = inside = at = 0
+    hidden = inside = at = forms = form = 0
 
-    def block() -> Iterator[tuple[str, str, bool]]:
+    def block() -> Iterator[tuple[str, str, bool, int]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield "block", words, inside > 0
+            yield "block", words, inside > 0, form
 
     for m in MARKUP.finditer(page):
         if not hidden:
             text.append(page[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag or tag in INLINE and not (m[4] and not m[2] and AROUND.search(m[4]) and _is_around(tag, m[4], True)):
+        if not tag or tag in INLINE and not (m[4] and not m[2] and _is_around(tag, m[4], True)):
             if tag in INLINE and m[2]:  # the end of an inline element that was left out
                 if open_tags and open_tags[-1] == (tag, True):
                     open_tags.pop()
@@ -84,14 +110,19 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
                     hidden -= left_out
                     inside -= name in MAIN
                 del open_tags[depth:]
+                if form and all(name != "form" for name, _ in open_tags):
+                    form = 0
             continue
         if not hidden:
-            yield "tag", tag, inside > 0
+            yield "tag", tag, inside > 0, form
         if tag not in VOID:
             left_out = _is_around(tag, m[4], inside > 0)
             open_tags.append((tag, left_out))
             hidden += left_out
             inside += tag in MAIN
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
     if not hidden:
         text.append(page[at:])
         yield from block()

@@ -31,6 +31,20 @@ def test_references_spaces_and_inline_tags():
     assert main_text(page, {}) == "Fish & chips cost €5 two words"
 
 
+def test_names_and_forms_that_enclose_the_article_do_not_hide_it():
+    article = "<h2 id='social-impact'>Impact</h2><p>It was large.</p><section id='related-work'><p>Others agree.</p></section>"
+    whole = "Impact It was large. Others agree."
+    for page in (
+        f"<body class='single has-sidebar'><article>{article}</article></body>",
+        f"<body class='sidebar'><main class='widget'>{article}</main></body>",
+        f"<body><form id='all'><div>{article}</div></form></body>",
+        f"<body><form id='all'><nav>Home</nav><article>{article}</article></form><p>(c)</p></body>",
+    ):
+        assert main_text(page, {}).startswith(whole), page
+    around = "<div class='big comment-list'>First!</div><form>Your mail <input></form><div id='sidebar'>More</div>"
+    assert main_text(f"<body><article>{article}{around}</article></body>", {}) == whole
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain words only", "<p>open <div>never closed", "<", "a < b and c > d", "<!-- <p>x</p>", "</p></div>x"]
     found = extract_main_text(pages(spark, [(i, None, h, None) for i, h in enumerate(odd)])).orderBy("page_id").collect()
