@@ -45,6 +45,25 @@ AROUND = re.compile(
     r"(?:share|sharing|social)[_-](?:bar|buttons|icons|links|media|share)|"
     r"(?:main|page|primary|secondary|site|top)[_-](?:footer|menu|nav|navigation|sidebar)|site[_-]header|"
     r"(?:footer|nav|sidebar)[_-](?:links|menu|widgets?))", re.I)
+# HTML's rules for omitted end tags. These start tags end an open p.
+END_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 "
+    "h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+P_SCOPE = frozenset("html body table caption td th button object marquee applet".split())
+ITEM_SCOPE = (END_P | P_SCOPE) - frozenset("address div p".split())
+CELLS, ROWS = frozenset("td th caption colgroup".split()), frozenset("tr td th caption colgroup".split())
+GROUPS = ROWS | frozenset("thead tbody tfoot".split())
+TABLE = frozenset(("table",))
+# By start tag: the open elements that it ends, and the elements beyond which it ends none.
+ENDED = {
+    "li": (frozenset(("li",)), ITEM_SCOPE),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), ITEM_SCOPE)),
+    **dict.fromkeys(("td", "th"), (CELLS, TABLE)),
+    "tr": (ROWS, TABLE),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (GROUPS, TABLE)),
+    "option": (frozenset(("option",)), ITEM_SCOPE),
+    "optgroup": (frozenset(("option", "optgroup")), ITEM_SCOPE),
+}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD_RANGE, TAG_RANGE = (0.5, 3.0), (-3.0, -0.1)
 
@@ -57,6 +76,19 @@ def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
     return any(AROUND.fullmatch(name) for a, b, c in NAMES.findall(attributes) for name in (a or b or c).split())
 
 
+def _ended_depth(open_tags: list[tuple[str, bool]], tag: str) -> int | None:
+    """Depth of the outermost open element that a start tag ends, if any."""
+    depth = None
+    for ended, scope in filter(None, (ENDED.get(tag), (frozenset(("p",)), P_SCOPE) if tag in END_P else None)):
+        for i in range(len(open_tags) - 1, -1, -1):
+            name = open_tags[i][0]
+            if name in ended:
+                depth = i if depth is None else min(depth, i)
+            elif name in scope:
+                break
+    return depth
+
+
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """Blocks and tags of a page in order: ("block", text, in_main) and ("tag", name, in_main).
 
@@ -105,13 +137,16 @@ def _read_parts(page: str) -> Iterator[tuple[str, str, bool, int]]:
             yield from block()
         if m[2]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None:
-                for name, left_out in open_tags[depth:]:
-                    hidden -= left_out
-                    inside -= name in MAIN
-                del open_tags[depth:]
-                if form and all(name != "form" for name, _ in open_tags):
-                    form = 0
+        else:
+            depth = _ended_depth(open_tags, tag)
+        if depth is not None:
+            for name, left_out in open_tags[depth:]:
+                hidden -= left_out
+                inside -= name in MAIN
+            del open_tags[depth:]
+            if form and all(name != "form" for name, _ in open_tags):
+                form = 0
+        if m[2]:
             continue
         if not hidden:
             yield "tag", tag, inside > 0, form

@@ -45,6 +45,19 @@ def test_names_and_forms_that_enclose_the_article_do_not_hide_it():
     assert main_text(f"<body><article>{article}{around}</article></body>", {}) == whole
 
 
+def test_omitted_end_tags_end_hidden_elements():
+    for page, text in {
+        "<p>One.<p class='promo'>Buy!<p>Two.<p class='promo'>Buy!<h2>Three</h2>Four.": "One. Two. Three Four.",
+        "<ul><li>One<li class='ad'>Buy <div>now<ul><li>here</ul><li>Two</ul>": "One Two",
+        "<dl><dt>One<dd class='ad'>Buy<dt>Two<dd>Three</dl>": "One Two Three",
+        "<table><tr><td>One<td class='ad'>Buy<table><tr><td>now</table>!<th>Two<tr class='ad'><td>Buy<tr><td>Three</table>":
+            "One Two Three",
+        "<datalist><option class='ad'>Buy<option>One</datalist>": "One",
+        "<div class='ad'><p>Buy<p>now<ul><li>here</ul></div>One": "One",
+    }.items():
+        assert main_text(f"<article>{page}</article>", {"": 3.0}) == text, page
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain words only", "<p>open <div>never closed", "<", "a < b and c > d", "<!-- <p>x</p>", "</p></div>x"]
     found = extract_main_text(pages(spark, [(i, None, h, None) for i, h in enumerate(odd)])).orderBy("page_id").collect()
