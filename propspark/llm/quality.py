@@ -6,16 +6,19 @@ Per stratum (language), documents labelled good show how many a level would
 wrongly reject; an exact binomial test decides whether the true share is below
 the allowed one. Levels are tried from lenient to strict until the first fails,
 which keeps the error rate of the whole sequence, and the strata share the
-allowed error between them (Bonferroni). Only DataFrame functions are used.
+allowed error between them (Bonferroni). Strata with too few labels are judged
+together. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propspark.sources.storage import new_run_dir
+
 LEVELS = 24
 # Cutoffs at the most lenient and the strictest level; those between are spaced geometrically.
 CUTOFFS = {
@@ -24,6 +27,7 @@ CUTOFFS = {
     "echo_share": (0.9, 0.1),
     "dup_line_share": (0.95, 0.5),
 }
+BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 # More strata than any language column has; documents of further ones are kept.
 MOST_STRATA = 1000
 
@@ -89,27 +93,49 @@ def with_repeats(rows: DataFrame) -> DataFrame:
 def certified_levels(good: DataFrame, most_rejected: float, error: float) -> DataFrame:
     """The strictest level per stratum whose false rejections are certified.
 
-    ``good`` has a row (stratum, level) for each document labelled good. A
-    level passes if, were the true share of good documents it rejects
-    ``most_rejected`` or more, so few rejections as seen would have a
-    probability of at most ``error`` over the number of strata. Strata in
-    which no level passes do not appear.
+    ``good`` has a row (stratum, level) for each document labelled good; rows
+    with a null level only name a stratum. A level passes if, were the true
+    share of good documents it rejects ``most_rejected`` or more, so few
+    rejections as seen would have a probability of at most ``error`` over the
+    number of groups. A stratum is a group of its own if it has enough labels to
+    pass without rejections. All others form one group, with the smallest of
+    the large strata if they need its labels too. Strata of groups in which no
+    level passes do not appear.
     """
-    counts = good.groupBy("stratum").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col("level") <= g).alias(f"at_{g}") for g in range(LEVELS)))
-    counts = counts.orderBy(F.desc("n"), "stratum").limit(MOST_STRATA)
-    strata = Window.partitionBy(F.lit(1))  # a row per stratum
-    levels = counts.withColumn("strata", F.count("*").over(strata)).select(
-        "stratum", "n", "strata", F.posexplode(F.array(*(f"at_{g}" for g in range(LEVELS)))).alias("level", "k"))
+    spark = good.sparkSession
+    counted = good.groupBy("stratum").agg(
+        F.count("level").alias("n"), *(F.count_if(F.col("level") <= g).alias(f"at_{g}") for g in range(LEVELS)))
+    # Stored, because several small queries follow.
+    stored = f"{new_run_dir(spark, 'quality')}/counts"
+    counted.orderBy(F.desc("n"), "stratum").limit(MOST_STRATA).write.parquet(stored)
+    counts = spark.read.parquet(stored)
+
+    def enough(groups: int) -> int:
+        return math.ceil(math.log(error / groups) / math.log1p(-most_rejected))
+
+    size = counts.agg(F.count("*").alias("strata"), F.count_if(F.col("n") >= enough(1)).alias("able")).first()
+    least = enough(max(1, min(size.strata, size.able + 1)))
+    few = F.col("n") < least
+    found = counts.agg(
+        F.count_if(few).alias("few"), F.sum(F.when(few, F.col("n"))).alias("n"),
+        F.min(F.when(~few, F.struct("n", "stratum"))).alias("next")).first()
+    groups = size.strata - found.few
+    if found.few and found.n < least and found.next:
+        few = few | (F.col("stratum") == found.next.stratum)
+    elif found.few:
+        groups += 1
+    grouped = counts.withColumn("group", F.when(few, "").otherwise(F.concat(F.lit("="), "stratum")))
+    levels = grouped.groupBy("group").agg(F.sum("n").alias("n"), *(F.sum(f"at_{g}").alias(f"at_{g}") for g in range(LEVELS))).select(
+        "group", "n", F.posexplode(F.array(*(f"at_{g}" for g in range(LEVELS)))).alias("level", "k"))
     # Sum of the binomial probabilities of 0 to k rejections, each from the one before, in logarithms.
     p = most_rejected
     tail = F.expr(
         f"IF(k >= n * {p}D, 1D, aggregate(sequence(0L, k), struct(0D AS term, 0D AS total), (a, i) -> struct("
         f"IF(i = 0, n * ln(1 - {p}D), a.term + ln((n - i + 1) / i) + ln({p}D / (1 - {p}D))) AS term, a.total + exp("
         f"IF(i = 0, n * ln(1 - {p}D), a.term + ln((n - i + 1) / i) + ln({p}D / (1 - {p}D)))) AS total), a -> a.total))")
-    failed = F.min(F.when(tail > F.lit(error) / F.col("strata"), F.col("level")))
-    return levels.groupBy("stratum").agg((F.coalesce(failed, F.lit(LEVELS)) - 1).alias("strictest")).where(
-        "strictest >= 0")
+    failed = F.min(F.when(tail > F.lit(error / max(1, groups)), F.col("level")))
+    strictest = levels.groupBy("group").agg((F.coalesce(failed, F.lit(LEVELS)) - 1).alias("strictest"))
+    return grouped.select("stratum", "group").join(strictest.where("strictest >= 0"), "group").drop("group")
 
 
 def judged(
@@ -123,18 +149,23 @@ def judged(
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
     20 words, or over 30 % of them in repeated passages) and ``kept``. With
     probability 1 - ``error``, the fitted cutoffs reject less than
-    ``most_rejected`` of the good documents of every stratum. Strata with too
-    few labels for that keep all that pass the base rules; null strata are one
+    ``most_rejected`` of the good documents that pass the base rules, in every
+    stratum with enough labels and in all others together. If even those have
+    too few labels, all that pass the base rules are kept. Null strata are one
     stratum, and null texts have no words.
     """
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
     good = labels.groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("quality")).where("quality = 1")
-    levels = measured(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), stratum.alias("stratum")))
-    cutoffs = certified_levels(levels.select("id", "stratum", "level").join(good, "id"), most_rejected, error)
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), stratum.alias("stratum"))
+    # The generator computes a level once, not once per count.
+    levels = with_repeats(measured(texts.join(good, "id"))).select(
+        F.inline(F.array(F.struct("stratum", F.when(~F.expr(BASE_FAILED), F.col("level")).alias("level")))))
+    strata = documents.select(stratum.alias("stratum")).distinct().withColumn("level", F.lit(None).cast("int"))
+    cutoffs = certified_levels(levels.unionByName(strata), most_rejected, error)
     rows = documents.select(
         F.struct("*").alias("document"), F.col(text_col).alias("text"), stratum.alias("stratum"))
     found = with_repeats(measured(rows)).join(F.broadcast(cutoffs), "stratum", "left").withColumn(
-        "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+        "base_failed", F.expr(BASE_FAILED)
     ).withColumn("kept", F.expr("NOT base_failed AND level > coalesce(strictest, -1)"))
     # A later filter on a result would be pushed down as its whole formula, many
     # times over; results that pass through a generator are computed once.

@@ -39,7 +39,15 @@ def test_cutoffs_follow_the_exact_binomial_bound(spark):
     found = {r.stratum: r.strictest for r in quality.certified_levels(good, 0.01, 0.05).collect()}
     tail = lambda k: sum(math.comb(2000, i) * 0.01**i * 0.99 ** (2000 - i) for i in range(k + 1))
     assert tail(5) <= 0.05 / 3 < tail(15)
-    assert found == {"a": quality.LEVELS - 1, "b": 2}  # 50 labels certify nothing
+    # 50 labels certify nothing alone, so "c" is judged together with "a".
+    assert found == {"a": quality.LEVELS - 1, "b": 2, "c": quality.LEVELS - 1}
+
+
+def test_small_strata_are_judged_together(spark):
+    good = spark.createDataFrame([(s, 24) for s in "abcd" for _ in range(100)] + [("e", None)], "stratum string, level int")
+    found = {r.stratum: r.strictest for r in quality.certified_levels(good, 0.01, 0.05).collect()}
+    assert found == dict.fromkeys("abcde", quality.LEVELS - 1)
+    assert quality.certified_levels(good.where("stratum < 'c'"), 0.01, 0.05).count() == 0  # 200 labels are too few
 
 
 def test_junk_goes_and_good_texts_stay(spark, documents, prose):
