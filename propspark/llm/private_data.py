@@ -2,8 +2,8 @@
 
 Patterns find e-mail and IP addresses, card and phone numbers. A conditional
 random field then labels every token with a digit or an @ sign. Its edges join
-neighbouring tokens and, as skip edges, tokens that repeat each other anywhere
-in the document; loopy message passing carries what one occurrence reveals to
+neighbouring tokens and, as skip edges, every occurrence of a token with a node
+that all its occurrences in the document share; loopy message passing carries what one occurrence reveals to
 the others. So a number that is once written as a phone number is also found
 where it lacks the country code, and access keys named once are found again.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -80,7 +81,8 @@ class Graph(NamedTuple):
     """Tokens of several texts with their features, known labels (-1: none), and edges between them.
 
     ``taught`` holds the labels to learn from: those known, and for tokens that
-    repeat a recognised one its label.
+    repeat a recognised one its label. ``skip`` joins tokens to shared nodes,
+    which are numbered after all tokens; ``shared`` has their known labels.
     """
 
     row: np.ndarray
@@ -90,6 +92,7 @@ class Graph(NamedTuple):
     taught: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    shared: np.ndarray
 
 
 def _features(text: str, start: int, end: int) -> list[int]:
@@ -104,12 +107,11 @@ def _features(text: str, start: int, end: int) -> list[int]:
 
 def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
     """Graph of all tokens with a digit or an @ sign; tokens in ``spans`` have known labels."""
-    row, place, features, known, taught, chain, skip = [], [], [], [], [], [], []
+    row, place, features, known, taught, chain, skip, shared = [], [], [], [], [], [], [], []
     for i, (text, found) in enumerate(zip(texts, spans)):
         if not SOME.search(text):
             continue
         label = sorted((start, end, kind + 1) for kind, start, end in found)
-        last: dict[str, int] = {}
         keys: list[str] = []
         k, before = 0, -2
         for m in TOKEN.finditer(text):
@@ -126,17 +128,21 @@ def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
             before = end
             digits = re.sub("[^0-9]", "", m[0])
             key = digits if len(digits) >= 7 else m[0].strip(".,;:!?()\"'").lower()
-            if key in last:
-                skip.append((last[key], node))
-            last[key] = node
             keys.append(key)
         labels = known[len(known) - len(keys) :]
         # Short tokens, such as an area code, say too little to be the same thing again.
         named = {key: kind for key, kind in zip(keys, labels) if kind > 0 and len(key) >= 7}
         taught += [kind if kind > 0 else named.get(key, 0) for key, kind in zip(keys, labels)]
+        times, nodes = Counter(keys), {}
+        for node, key in enumerate(keys, len(known) - len(keys)):
+            if times[key] > 1:
+                if key not in nodes:
+                    nodes[key] = len(shared)
+                    shared.append(named.get(key, -1))
+                skip.append((node, nodes[key]))
     ints = lambda values, width: np.array(values, np.int64).reshape(-1, width)
     return Graph(np.array(row, np.int64), ints(place, 2), ints(features, 6), np.array(known, np.int64),
-                 np.array(taught, np.int64), ints(chain, 2), ints(skip, 2))
+                 np.array(taught, np.int64), ints(chain, 2), ints(skip, 2) + [0, len(row)], np.array(shared, np.int64))
 
 
 class Field(NamedTuple):
@@ -152,9 +158,9 @@ def fit_field(graph: Graph, steps: int = 300, rate: float = 0.5, decay: float =
     label = graph.taught
     one_hot = np.eye(N_LABELS)[label]
     beside = [np.zeros((len(label), N_LABELS)) for _ in range(2)]
-    for total, edges in zip(beside, (graph.chain, graph.skip)):
-        np.add.at(total, edges[:, 0], one_hot[edges[:, 1]])
-        np.add.at(total, edges[:, 1], one_hot[edges[:, 0]])
+    np.add.at(beside[0], graph.chain[:, 0], one_hot[graph.chain[:, 1]])
+    np.add.at(beside[0], graph.chain[:, 1], one_hot[graph.chain[:, 0]])
+    beside[1][graph.skip[:, 0]] = np.eye(N_LABELS)[np.maximum(graph.shared, 0)][graph.skip[:, 1] - len(label)]
     node = np.zeros((N_FEATURES, N_LABELS))
     pair = np.zeros((2, N_LABELS, N_LABELS))
     for _ in range(steps if len(label) else 0):
@@ -172,9 +178,10 @@ def fit_field(graph: Graph, steps: int = 300, rate: float = 0.5, decay: float =
 
 def infer(graph: Graph, field: Field, rounds: int = 10) -> np.ndarray:
     """Label probabilities of all tokens by loopy message passing."""
-    own = field.node[graph.features].sum(1)
-    fixed = graph.known >= 0
-    own[fixed] = np.where(np.arange(N_LABELS) == graph.known[fixed, None], 0.0, -50.0)
+    own = np.concatenate([field.node[graph.features].sum(1), np.zeros((len(graph.shared), N_LABELS))])
+    known = np.concatenate([graph.known, graph.shared])
+    fixed = known >= 0
+    own[fixed] = np.where(np.arange(N_LABELS) == known[fixed, None], 0.0, -50.0)
     edges = np.concatenate([graph.chain, graph.skip])
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
     pair = np.concatenate([np.broadcast_to(p, (len(e), N_LABELS, N_LABELS))
@@ -188,6 +195,7 @@ def infer(graph: Graph, field: Field, rounds: int = 10) -> np.ndarray:
         message = (message + sent - np.logaddexp.reduce(sent, axis=1)[:, None]) / 2
         belief = own.copy()
         np.add.at(belief, target, message)
+    belief = belief[: len(graph.row)]
     belief = np.exp(belief - belief.max(1, keepdims=True))
     return belief / belief.sum(1, keepdims=True)
 
@@ -239,7 +247,9 @@ def find_private_data(
             for part in slices(plain, "text"):
                 texts = text_column(part.column("text")).to_pylist()
                 base = [base_spans(t) for t in texts]
-                graph = build_graph(texts, base)
+                # A key that is named once tells its other occurrences; the field labels the keys themselves.
+                graph = build_graph(texts, [_hinted(t) for t in texts])
+                graph = graph._replace(known=np.where(graph.known == len(KINDS), -1, graph.known))
                 more = added_spans(texts, graph, infer(graph, shared.value)) if len(graph.row) else base
                 every = [sorted({*b, *m}) for b, m in zip(base, more)]
                 named = lambda lists: pa.array(

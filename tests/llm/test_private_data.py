@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 from propspark.llm import private_data
 
 PATTERNS = {
@@ -59,6 +61,15 @@ def test_repeats_without_the_plus_sign_do_not_teach_that_they_are_harmless(docum
         assert [row.document.text[s.start : s.end] for s in row.spans] == [f"+{number}", number]
 
 
+def test_every_repeat_of_a_number_named_once_is_found():
+    size = private_data.N_LABELS
+    field = private_data.Field(np.zeros((private_data.N_FEATURES, size)), np.zeros((size, size)), 3 * np.eye(size))
+    text = "Call +12025550143 now. " + "Or try 12025550143 later. " * 40
+    graph = private_data.build_graph([text], [private_data.base_spans(text)])
+    spans = private_data.added_spans([text], graph, private_data.infer(graph, field))[0]
+    assert [text[a:b] for _, a, b in spans] == ["12025550143"] * 40
+
+
 def test_redaction_replaces_spans_and_keeps_the_rest(documents):
     docs = documents(["x a@b.cd y 10.0.0.1.", "nothing", None, "👩 a@b.cd"])
     clean = private_data.redacted(private_data.find_private_data(docs))
