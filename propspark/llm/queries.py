@@ -7,6 +7,8 @@ names.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from propspark.llm import (
     packing,
     private_data,
     quality,
+    resampling,
+    sharding,
     similarity,
     token_counts,
     token_files,
+    vector_codes,
 )
 from propspark.llm.tokens import tokenizer_path
 from propspark.sources.storage import new_run_dir
@@ -101,3 +106,25 @@ def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("document.doc_id").alias("doc_id"), *map(count, private_data.BASE_KINDS),
         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into eight shards of equal row counts and give each its place."""
+    moved = sharding.shuffled_into_shards(_table(spark, folder, "documents"), shards=8)
+    text = F.coalesce("row.text", F.lit(""))
+    return moved.select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding with its error, the error of its label and a digest of the codebooks."""
+    codes = vector_codes.compressed(_table(spark, folder, "embeddings"))
+    digest = sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts, and the rank of the quarter drawn by it."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
