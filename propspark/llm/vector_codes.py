@@ -27,8 +27,10 @@ SCALE = 1024
 PIVOTS = 8
 # Entries with the smallest bounds, evaluated before any are left out.
 FIRST = 8
-# Larger numbers could overflow 64 bits in the sum of squares.
-LARGEST = 1 << 24
+# Share of a block's parts from which on an entry is evaluated for all of them.
+COMMON = 0.05
+# Squared distances of numbers below this size stay exact in doubles, up to 8,192 positions a part.
+LARGEST = 1 << 19
 BLOCK_ROWS = 4096
 
 
@@ -50,11 +52,15 @@ def whole_numbers(vectors: pa.Array, parts: int) -> np.ndarray:
     return values.astype(np.int64).reshape(len(vectors), parts, -1)
 
 
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of each point to each other one; sums of whole numbers below 2**53 are exact."""
+    a, b = points.astype(np.float64), others.astype(np.float64)
+    return (a * a).sum(1)[:, None] - 2 * (a @ b.T) + (b * b).sum(1)
+
+
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Euclidean distance of each point to each other one."""
-    a, b = points.astype(np.float64), others.astype(np.float64)
-    # Sums of whole numbers below 2**53 are exact in doubles.
-    return np.sqrt((a * a).sum(1)[:, None] - 2 * (a @ b.T) + (b * b).sum(1))
+    return np.sqrt(squared_distances(points, others))
 
 
 def spread_out(entries: np.ndarray, n: int) -> np.ndarray:
@@ -84,7 +90,14 @@ def nearest_entries(parts: np.ndarray, to_pivots: np.ndarray, entries: np.ndarra
     first = np.argpartition(bound, min(FIRST, k) - 1, axis=1)[:, :FIRST]
     best = keys(np.repeat(np.arange(n), first.shape[1]), first.ravel()).reshape(n, -1).min(1)
     np.put_along_axis(bound, first, np.inf, axis=1)
-    rows, chosen = np.nonzero(bound <= np.sqrt(best // k).astype(np.float32)[:, None] * np.float32(1.000001))
+    left = bound <= np.sqrt(best // k).astype(np.float32)[:, None] * np.float32(1.000001)
+    # Entries that many parts still have to look at are evaluated for the whole block in one product.
+    common = np.flatnonzero(left.mean(0) > COMMON)
+    if len(common):
+        together = squared_distances(parts, entries[common]).astype(np.int64) * k + common
+        best = np.minimum(best, together.min(1))
+        left[:, common] = False
+    rows, chosen = np.nonzero(left)
     if len(rows):
         owners, begins = np.unique(rows, return_index=True)
         best[owners] = np.minimum(best[owners], np.minimum.reduceat(keys(rows, chosen), begins))
