@@ -1,9 +1,9 @@
 """End-to-end jobs of the propensity model: features, tuning, training, scoring.
 
-Each job reads the given tables from a folder, writes what it produces under a
-fresh workspace folder in the cluster's shared checkpoint location (feature
-tables, the registry and model store, trials and run metrics, predictions)
-and returns a DataFrame. Only small things reach the driver: category
+Each job reads the given tables from a folder or catalog schema and returns a
+DataFrame. Feature tables and predictions are named tables of the catalog, which
+each build replaces as a whole. The registry, models, trials and run metrics lie
+in a workspace folder, by default a fresh one in the cluster's shared folder. Only small things reach the driver: category
 dictionaries and tree ensembles inside MLlib, the handful of trial parameter
 rows, and registry rows.
 """
@@ -27,7 +27,7 @@ from propspark.operators.profiling import require_binary_target
 from propspark.sources.registry import ModelRegistry
 from propspark.sources.schemas import TRIALS_SCHEMA
 from propspark.sources.storage import Workspace, path_exists
-from propspark.sources.tables import overwrite_table, publish_table, read_table
+from propspark.sources.tables import read_table, replace_table, schema_of
 
 CATEGORICAL = ("market_segment", "region", "home_store", "loyalty_tier", "preferred_channel")
 
@@ -39,36 +39,31 @@ def run_time() -> str:
 
 # ---------------------------------------------------------------- features
 
-def build_feature_table(spark: SparkSession, data_dir: str, source: str, workspace: Workspace,
-                        name: str, split_hot: bool = True) -> DataFrame:
-    """Clean a raw snapshot and write it as a new version clustered by customer id.
+def build_feature_table(spark: SparkSession, data_dir: str, source: str, name: str,
+                        schema: str | None = None, split_hot: bool = True) -> DataFrame:
+    """Clean a raw snapshot and make it the content of table ``name``, clustered by customer id.
 
-    The catalog then knows the new version as ``name``. Unless ``split_hot``
-    is off, the rows of a very frequent id may span files.
+    The table lies in ``schema``, by default the schema that ``data_dir`` names
+    or the current one. Unless ``split_hot`` is off, the rows of a very frequent
+    id may span files.
     """
-    raw = read_table(spark, data_dir, source)
-    path = overwrite_table(clean_features(raw), workspace.table(name), cluster_key="customer_id",
-                           split_hot=split_hot)
-    publish_table(spark, workspace.table(name), name)
-    return spark.read.parquet(path)
+    features = clean_features(read_table(spark, data_dir, source))
+    return replace_table(features, name, schema or schema_of(data_dir), cluster_key="customer_id", split_hot=split_hot)
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Leakage-free, imputed, renamed training feature table, written (replacing the last one) and read back."""
-    return build_feature_table(spark, data_dir, "training_snapshot", Workspace.warehouse(spark, data_dir),
-                               "training_features")
+    return build_feature_table(spark, data_dir, "training_snapshot", "training_features", schema)
 
 
-def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_features(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Scoring feature table built with exactly the training cleaning rules, replacing the last one."""
-    return build_feature_table(spark, data_dir, "scoring_snapshot", Workspace.warehouse(spark, data_dir),
-                               "scoring_features")
+    return build_feature_table(spark, data_dir, "scoring_snapshot", "scoring_features", schema)
 
 
-def cluster_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_feature_table(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Training feature table rewritten so each file holds its own customer-id range, sorted."""
-    return build_feature_table(spark, data_dir, "training_snapshot", Workspace.warehouse(spark, data_dir),
-                               "training_features", split_hot=False)
+    return build_feature_table(spark, data_dir, "training_snapshot", "training_features", schema, split_hot=False)
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,23 +327,22 @@ def resolve_scoring_model(spark: SparkSession, data_dir: str, name: str | None =
 
 # ---------------------------------------------------------------- scoring
 
-def score_snapshot(spark: SparkSession, data_dir: str, ws: Workspace, registry: ModelRegistry,
-                   name: str, version: int, scored_at: str) -> DataFrame:
-    """Build the scoring feature table, check READY, score, overwrite the predictions table.
-
-    ``ws`` holds the two tables (normally the lasting warehouse folder of
-    ``data_dir``); each is replaced by a new version.
-    """
-    feats = build_feature_table(spark, data_dir, "scoring_snapshot", ws, "scoring_features")
-    model = registry.load(spark, name, version)  # raises before anything is written
-    preds = mdl.score(model, feats.drop(DEFAULT_ROLES.target_column), "customer_id").select(
+def stamped_scores(model: PipelineModel, features: DataFrame, name: str, version: int, scored_at: str) -> DataFrame:
+    """Predictions of feature rows with the model version and run time on every row."""
+    return mdl.score(model, features.drop(DEFAULT_ROLES.target_column), "customer_id").select(
         "customer_id", "propensity_score", "propensity_label",
         F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("model_version"),
         F.lit(scored_at).alias("scored_at"),
     )
-    path = overwrite_table(preds, ws.table("propensity_predictions"))
-    publish_table(spark, ws.table("propensity_predictions"), "propensity_predictions")
-    return spark.read.parquet(path)
+
+
+def score_snapshot(spark: SparkSession, data_dir: str, registry: ModelRegistry,
+                   name: str, version: int, scored_at: str, schema: str | None = None) -> DataFrame:
+    """Build the scoring feature table, check READY, score, replace the predictions table."""
+    features = build_feature_table(spark, data_dir, "scoring_snapshot", "scoring_features", schema)
+    model = registry.load(spark, name, version)  # raises before any prediction is written
+    return replace_table(stamped_scores(model, features, name, version, scored_at), "propensity_predictions",
+                         schema or schema_of(data_dir))
 
 
 def batch_inference(spark: SparkSession, data_dir: str, name: str | None = None,
@@ -366,8 +360,7 @@ def batch_inference(spark: SparkSession, data_dir: str, name: str | None = None,
         version = train_and_publish(spark, data_dir, ws, registry, name, params).first()["model_version"]
     else:
         registry.resolve(spark, name, version)  # raises before any table is built
-    return score_snapshot(spark, data_dir, Workspace.warehouse(spark, data_dir), registry, name, version,
-                          scored_at or run_time())
+    return score_snapshot(spark, data_dir, registry, name, version, scored_at or run_time())
 
 
 CHALLENGER = mdl.TreeParams(max_depth=4, learning_rate=0.1, n_estimators=50)
@@ -409,11 +402,10 @@ def scheduled_propensity_run(spark: SparkSession, data_dir: str, n_trials: int =
     from propspark.operators.lift import lift_report
 
     ws = Workspace.fresh(spark, "scheduled")
-    tables = Workspace.warehouse(spark, data_dir)
-    features = build_feature_table(spark, data_dir, "training_snapshot", tables, "training_features")
+    features = training_features(spark, data_dir)
     tuned = tune_model(spark, data_dir, n_trials=n_trials, workspace=ws, features=features)
     registry = workspace_registry(spark, data_dir, ws)
     name = default_model_name(registry.read(spark))
     published = train_and_publish(spark, data_dir, ws, registry, name, best_params(tuned), features).first()
-    preds = score_snapshot(spark, data_dir, tables, registry, name, published["model_version"], run_time())
+    preds = score_snapshot(spark, data_dir, registry, name, published["model_version"], run_time())
     return lift_report(read_table(spark, data_dir, "scoring_snapshot"), preds)

@@ -4,7 +4,7 @@ Snapshot and prediction files are picked up as they land in the folder
 (``<name>.parquet`` or ``<name>-<number>.parquet``). Each call runs the stream
 with an available-now trigger, waits until every file present has been
 processed, and returns the sink table. Calls with one ``workspace`` share their
-checkpoint and sink, so a later call only processes files that arrived since.
+checkpoint, so a later call only processes files that arrived since.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propspark.plans import modeling as pmod
 from propspark.sources.storage import Workspace
-from propspark.sources.tables import read_current
 from propspark.streaming import jobs
 
 
@@ -56,8 +55,8 @@ def streaming_score_summary(spark: SparkSession, data_dir: str, workspace: Works
     """Running per-run volume, positives and mean score over streamed predictions."""
     ws = workspace or Workspace.fresh(spark, "stream-summary")
     preds = jobs.predictions_stream(spark, landing_pattern(data_dir, "propensity_predictions"))
-    jobs.run_to_end(jobs.start_score_summary(preds, ws.table("score_summary"), ws.checkpoint("summary")))
-    return read_current(spark, ws.table("score_summary"))
+    jobs.run_to_end(jobs.start_score_summary(preds, "streamed_score_summary", ws.checkpoint("summary")))
+    return spark.table("streamed_score_summary")
 
 
 def streaming_prediction_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -72,5 +71,5 @@ def streaming_store_counts(spark: SparkSession, data_dir: str, workspace: Worksp
     """Running rows and distinct customers per home store while scoring rows stream in."""
     ws = workspace or Workspace.fresh(spark, "stream-stores")
     raw = jobs.snapshot_stream(spark, landing_pattern(data_dir, "scoring_snapshot"))
-    jobs.run_to_end(jobs.start_store_counts(raw, ws.table("store_counts"), ws.checkpoint("stores")))
-    return jobs.read_store_counts(spark, ws.table("store_counts"))
+    jobs.run_to_end(jobs.start_store_counts(raw, "streamed_store", ws.checkpoint("stores")))
+    return jobs.read_store_counts(spark, "streamed_store")

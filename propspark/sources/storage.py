@@ -9,8 +9,6 @@ object stores and local disks.
 
 from __future__ import annotations
 
-import hashlib
-import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -71,14 +69,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (empty when it is missing)."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it if present."""
     fs, jpath = _fs(spark, path)
@@ -100,18 +90,6 @@ class Workspace:
         """A new folder for one run (registries, models, stream checkpoints)."""
         return cls(new_run_dir(spark, purpose))
 
-    @classmethod
-    def warehouse(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        """The lasting folder for tables derived from ``data_dir``, inside Spark's warehouse.
-
-        Every run that rebuilds such a table writes a new version under the
-        same table folder, so readers of the current version see a
-        replacement rather than a second table.
-        """
-        digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
-        base = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "tables"
-        return cls(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/propspark/{base}-{digest}")
-
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 

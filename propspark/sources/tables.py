@@ -1,13 +1,11 @@
-"""Reading the project's tables and writing versioned table replacements.
+"""Reading the project's tables and replacing named tables as a whole.
 
 Given tables live as ``<folder>/<name>.parquet`` or in a catalog schema, named
 as ``catalog:<schema>``. Tables this library writes (feature tables,
-predictions) are replaced by writing a complete new version and then pointing
-the table's name at it, so ``spark.table(name)`` always gives one whole build.
-A version counts as finished once it has a ``_COMMITTED`` file, written only
-after Spark's job commit returned. A job stopped half-way therefore never
-leaves a torn table behind: readers keep seeing the previous version, and a
-rerun simply writes another one.
+predictions) are ordinary tables of the session's catalog. A build is written
+completely to a folder of its own before the table's name is pointed at it, so
+``spark.table(name)`` always gives one whole build, and a job stopped half-way
+leaves the earlier one.
 """
 
 from __future__ import annotations
@@ -21,13 +19,9 @@ from pyspark.sql.types import StructType
 
 from propspark.functions.roles import LEAKAGE_COLUMNS
 from propspark.sources.schemas import DECLARED
-from propspark.sources.storage import list_children, path_exists, write_text
 
 # Prefix of a data source that is a catalog schema instead of a folder.
 CATALOG = "catalog:"
-# Spark skips names with a leading underscore, so reading the table's folder never mixes versions.
-VERSIONS = "_versions"
-COMMIT_MARKER = "_COMMITTED"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -82,45 +76,51 @@ def cluster_by_key(df: DataFrame, key: str, num_files: int | None = None, split_
     return parts.sortWithinPartitions(key)
 
 
-def overwrite_table(
+def schema_of(data_dir: str) -> str | None:
+    """The catalog schema that a data source names, None for a folder."""
+    return data_dir.removeprefix(CATALOG) if data_dir.startswith(CATALOG) else None
+
+
+def _takes(spark: SparkSession, table: str, build: DataFrame) -> bool:
+    """Whether an existing table can hold ``build`` by a mere change of its location."""
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    plain = not any(c.isPartition or c.isBucket for c in spark.catalog.listColumns(table))
+    return (plain and details.get("Provider", "").lower() == "parquet"
+            and spark.table(table).schema.simpleString() == build.schema.simpleString())
+
+
+def replace_table(
     df: DataFrame,
-    root: str,
+    name: str,
+    schema: str | None = None,
     *,
     cluster_key: str | None = None,
-    fmt: str = "parquet",
     num_files: int | None = None,
     split_hot: bool = False,
-) -> str:
-    """Write ``df`` as a new complete version of the table at ``root``.
-
-    Returns the version folder. The schema of the new version replaces the
-    old one. The version name sorts by write time, so the newest finished
-    version is the current table.
+) -> DataFrame:
+    """Make ``df`` the whole content of table ``name`` and return this build.
+
+    ``schema`` is the catalog schema, by default the current one. A table with
+    the same columns keeps its definition and gets a new location in one step.
+    A table with other columns or of another format, and a view, is first renamed
+    to ``<name>_until_<time>``. Earlier builds stay in their folders, so queries
+    that still read one finish on it.
     """
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{root.rstrip('/')}/{VERSIONS}/{stamp}-{uuid.uuid4().hex[:8]}"
+    spark = df.sparkSession
+    schema = schema or spark.catalog.currentDatabase()
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+    path = f"{spark.catalog.getDatabase(schema).locationUri.rstrip('/')}/{name}_builds/{stamp}"
     out = cluster_by_key(df, cluster_key, num_files, split_hot) if cluster_key else df
-    out.write.format(fmt).mode("errorifexists").save(target)
-    # Our own commit marker, independent of the committer's _SUCCESS setting.
-    write_text(df.sparkSession, f"{target}/{COMMIT_MARKER}", stamp)
-    return target
-
-
-def current_version(spark: SparkSession, root: str) -> str:
-    """Folder of the newest finished version of the table at ``root``."""
-    folder = f"{root.rstrip('/')}/{VERSIONS}"
-    versions = [v for v in list_children(spark, folder) if path_exists(spark, f"{folder}/{v}/{COMMIT_MARKER}")]
-    if not versions:
-        raise FileNotFoundError(f"no finished version of the table at {root}")
-    return f"{folder}/{max(versions)}"
-
-
-def publish_table(spark: SparkSession, root: str, name: str) -> None:
-    """Make ``name`` in the session's catalog the current version of the table at ``root``."""
-    path = current_version(spark, root).replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
-
-
-def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Read the current version of a table written with :func:`overwrite_table`."""
-    return spark.read.format(fmt).load(current_version(spark, root))
+    out.write.parquet(path)
+    build = spark.read.parquet(path)
+    table = f"`{schema}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        if kind == "TABLE" and _takes(spark, table, build):
+            escaped = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{escaped}'")
+            spark.catalog.refreshTable(table)
+            return build
+        spark.sql(f"ALTER {kind} {table} RENAME TO `{schema}`.`{name}_until_{stamp}`")
+    spark.catalog.createTable(table, path, "parquet")
+    return build

@@ -6,11 +6,10 @@ across restarts:
 
 * appends go to Spark's file sink, whose commit log lists only finished
   batches, so a batch replayed after a crash never shows up twice;
-* running aggregates use ``foreachBatch`` and write each batch's result as a
-  new version of a table (see :mod:`propspark.sources.tables`); the upsert
-  appends each batch's change set under its batch id. A replayed batch
-  recomputes the same result from the same state and writes the same data
-  again, which readers resolve to the same table.
+* running aggregates use ``foreachBatch`` to replace a named table with each
+  batch's result; the upsert appends the rows that changed, and readers take
+  the best row per customer. A replayed batch recomputes the same result from
+  the same state, so writing it again changes nothing.
 
 The stateful parts are Spark's own state store operators (grouped
 aggregation, deduplication), hash-partitioned on their keys, so one big home
@@ -24,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from propspark.functions.exprs import or_unknown
@@ -33,7 +31,7 @@ from propspark.operators import modeling as mdl
 from propspark.operators.cleaning import clean_features
 from propspark.operators.monitoring import latest_per_customer
 from propspark.sources.schemas import PREDICTIONS_SCHEMA, SNAPSHOT_SCHEMA
-from propspark.sources.tables import overwrite_table, read_current
+from propspark.sources.tables import replace_table
 
 
 @dataclass(frozen=True)
@@ -88,33 +86,36 @@ def start_stream_scoring(raw: DataFrame, model: PipelineModel, name: str, versio
     return trigger.apply(writer).start(table)
 
 
-def _versioned(table_root: str):
-    """foreachBatch sink writing each batch's full result as a new table version."""
+def _replacing(spark: SparkSession, name: str):
+    """foreachBatch sink that makes each batch's full result the content of a named table."""
+    schema = spark.catalog.currentDatabase()
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, table_root)
+        replace_table(batch, name, schema)
+
     return write
 
 
-def start_score_summary(preds: DataFrame, table_root: str, checkpoint: str,
+def start_score_summary(preds: DataFrame, table: str, checkpoint: str,
                         trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Running rows, positives and mean score per scoring run."""
+    """Running rows, positives and mean score per scoring run, in the named ``table``."""
     summary = preds.groupBy("model_name", "model_version", "scored_at").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("propensity_label") == 1).alias("predicted_positive"),
         F.avg("propensity_score").alias("mean_score"),
     )
     writer = summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        _versioned(table_root))
+        _replacing(preds.sparkSession, table))
     return trigger.apply(writer).start()
 
 
-def start_store_counts(raw: DataFrame, table_root: str, checkpoint: str,
+def start_store_counts(raw: DataFrame, table: str, checkpoint: str,
                        trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Running rows and distinct customers per home store, as two stateful queries.
 
     Rows are a grouped count; customers are a deduplication on (store,
-    customer_id) followed by a grouped count. Each writes its own table
-    under ``table_root``; :func:`read_store_counts` joins the two.
+    customer_id) followed by a grouped count. They write the tables
+    ``<table>_rows`` and ``<table>_customers``; :func:`read_store_counts` joins them.
     """
     stores = raw.select(or_unknown("home_store").alias("store"), "customer_id")
     rows = stores.groupBy("store").agg(F.count(F.lit(1)).alias("rows"))
@@ -123,74 +124,40 @@ def start_store_counts(raw: DataFrame, table_root: str, checkpoint: str,
     queries = []
     for name, frame in (("rows", rows), ("customers", customers)):
         writer = frame.writeStream.outputMode("complete").option(
-            "checkpointLocation", f"{checkpoint}/{name}").foreachBatch(_versioned(f"{table_root}/{name}"))
+            "checkpointLocation", f"{checkpoint}/{name}").foreachBatch(
+                _replacing(raw.sparkSession, f"{table}_{name}"))
         queries.append(trigger.apply(writer).start())
     return queries
 
 
-def read_store_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    rows = read_current(spark, f"{table_root}/rows")
-    customers = read_current(spark, f"{table_root}/customers")
+def read_store_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The two tables of :func:`start_store_counts` as one."""
+    rows, customers = spark.table(f"{table}_rows"), spark.table(f"{table}_customers")
     return rows.join(customers, "store", "full").select(
         "store", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
     )
 
 
-_LATEST_FIELDS = ("customer_id", "propensity_score", "propensity_label", "model_name", "model_version", "scored_at")
-
+def start_prediction_upsert(preds: DataFrame, folder: str, checkpoint: str,
+                            trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Keep one current prediction per customer as predictions arrive.
 
-def start_prediction_upsert(preds: DataFrame, table_root: str, checkpoint: str,
-                            trigger: Trigger = Trigger(), compact_every: int = 50) -> StreamingQuery:
-    """Keep one current prediction per customer as predictions arrive (merge on read).
-
-    The state store holds, per customer, the best row so far. In update mode
-    each batch hands over only the customers whose best row changed, and
-    those rows are appended as that batch's change set
-    (``<root>/changes/batch=<id>``). A replayed batch appends the same rows
-    again, which the best-row rule absorbs, so nothing is ever deleted and a
-    batch costs what it changed, not the size of the table. Every
-    ``compact_every`` batches the change sets are folded into a new version
-    of ``<root>/base``. :func:`read_upserted` combines base and newer change
-    sets with the same best-row rule, which gives one row per customer.
+    The state store holds each customer's best row so far. Every batch appends
+    the best rows that changed to the files in ``folder``, so it costs what it
+    changed; :func:`read_upserted` takes the best row per customer.
     """
-    best = latest_per_customer(preds)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("append").parquet(f"{table_root}/changes/batch={batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            current = read_upserted(spark, table_root, upto_batch=batch_id)
-            overwrite_table(current.withColumn("upto_batch", F.lit(batch_id).cast("long")), f"{table_root}/base")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(folder)
 
-    writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = latest_per_customer(preds).writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(append)
     return trigger.apply(writer).start()
 
 
-def read_upserted(spark: SparkSession, table_root: str, upto_batch: int | None = None) -> DataFrame:
+def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
     """The current one-row-per-customer table of :func:`start_prediction_upsert`."""
-    from propspark.sources.storage import path_exists
-
-    parts = []
-    after = -1
-    try:
-        base = read_current(spark, f"{table_root}/base")
-        top = base.agg(F.max("upto_batch")).first()[0]
-        after = -1 if top is None else top
-        parts.append(base.select(*_LATEST_FIELDS))
-    except FileNotFoundError:
-        pass
-    if path_exists(spark, f"{table_root}/changes"):
-        with_batch = T.StructType(PREDICTIONS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        changes = spark.read.schema(with_batch).parquet(f"{table_root}/changes")
-        keep = F.col("batch") > F.lit(after)
-        if upto_batch is not None:
-            keep = keep & (F.col("batch") <= F.lit(upto_batch))
-        parts.append(changes.where(keep).select(*_LATEST_FIELDS))
-    if not parts:
-        return spark.createDataFrame([], PREDICTIONS_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_per_customer(rows)
+    return latest_per_customer(spark.read.schema(PREDICTIONS_SCHEMA).parquet(folder))
 
 
 def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:

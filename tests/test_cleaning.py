@@ -146,12 +146,7 @@ def test_required_target(spark):
     profiling.require_binary_target(df.where("purchased_next_30d is not null"))
 
 
-def test_rebuilding_a_feature_table_replaces_its_current_version(spark, sf0001):
-    from propspark.sources.storage import Workspace
-    from propspark.sources.tables import current_version
-
-    first = pmod.training_features(spark, sf0001).inputFiles()[0]
-    second = pmod.training_features(spark, sf0001).inputFiles()[0]
-    root = Workspace.warehouse(spark, sf0001).table("training_features")
-    assert first != second
-    assert current_version(spark, root).split("/")[-1] in second
+def test_rebuilding_a_feature_table_replaces_its_content(spark, sf0001):
+    first = pmod.training_features(spark, sf0001)
+    second = pmod.training_features(spark, sf0001)
+    assert spark.table("training_features").inputFiles() == second.inputFiles() != first.inputFiles()

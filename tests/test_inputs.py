@@ -9,7 +9,7 @@ from propspark.operators.modeling import TreeParams
 from propspark.plans import evaluation, modeling, quality, reports, streams
 from propspark.sources.registry import ModelNotReady
 from propspark.sources.storage import Workspace
-from propspark.sources.tables import SchemaMismatch, cluster_by_key, overwrite_table, publish_table, read_table
+from propspark.sources.tables import SchemaMismatch, cluster_by_key, read_table, replace_table
 
 FAST = TreeParams(max_depth=2, n_estimators=2)
 
@@ -58,14 +58,32 @@ def test_streams_read_their_own_table_only(spark, changed, tmp_path):
     assert streams.streaming_snapshot_ingest(spark, folder, ws).count() == rows.count()  # nothing new
 
 
-def test_a_replaced_table_reads_as_one_build(spark, tmp_path):
-    root = f"{tmp_path}/visits"
-    overwrite_table(spark.range(5), root)
-    publish_table(spark, root, "visits")
-    latest = overwrite_table(spark.range(3).withColumn("page", F.lit("home")), root)
-    spark.range(9).write.parquet(f"{latest}-stopped")  # a later run that never finished
-    publish_table(spark, root, "visits")
-    assert spark.table("visits").columns == ["id", "page"] and spark.table("visits").count() == 3
+def test_existing_tables_are_replaced_in_their_schema(spark):
+    spark.sql("CREATE SCHEMA shop")
+    spark.range(5).write.saveAsTable("shop.visits")
+    spark.range(7).write.saveAsTable("visits")
+    before = spark.table("shop.visits")
+    replace_table(spark.table("shop.visits").where("id > 2"), "visits", "shop")  # reads what it replaces
+    assert spark.table("shop.visits").count() == 2 and spark.table("visits").count() == 7 and before.count() == 5
+    replace_table(spark.range(3).withColumn("page", F.lit("home")), "visits", "shop")
+    assert spark.table("shop.visits").columns == ["id", "page"] and spark.table("shop.visits").count() == 3
+    assert sorted(t.name[:12] for t in spark.catalog.listTables("shop")) == ["visits", "visits_until"]
+
+
+def test_tables_of_other_formats_and_views_are_replaced(spark):
+    spark.range(5).write.format("json").saveAsTable("counts_json")
+    spark.sql("CREATE VIEW counts_view AS SELECT 1L AS id")
+    for name in ("counts_json", "counts_view"):
+        for n in (3, 4):
+            replace_table(spark.range(n), name)
+            assert spark.table(name).count() == n
+
+
+def test_a_stopped_build_leaves_the_earlier_one(spark):
+    replace_table(spark.range(5), "stock")
+    with pytest.raises(Exception, match="half-way"):
+        replace_table(spark.range(9).select(F.expr("IF(id < 8, id, raise_error('half-way'))").alias("id")), "stock")
+    assert spark.table("stock").count() == 5
 
 
 def test_tables_are_read_and_written_by_name(spark, sf0001):

@@ -104,12 +104,11 @@ def test_publish_resolve_and_refuse(spark, sf0001, tmp_path):
 
 
 def test_not_ready_version_writes_no_predictions(spark, sf0001, tmp_path):
-    ws = Workspace(str(tmp_path / "ws"))
-    registry = pmod.workspace_registry(spark, sf0001, ws)
+    registry = pmod.workspace_registry(spark, sf0001, Workspace(str(tmp_path / "ws")))
+    spark.sql("CREATE SCHEMA refused")
     with pytest.raises(ModelNotReady):
-        pmod.score_snapshot(spark, sf0001, ws, registry, "analytics.models.buy_propensity_gbt", 6, "t")
-    import os
-    assert not os.path.exists(ws.table("propensity_predictions"))
+        pmod.score_snapshot(spark, sf0001, registry, "analytics.models.buy_propensity_gbt", 6, "t", "refused")
+    assert not spark.catalog.tableExists("refused.propensity_predictions")
 
 
 def test_train_model_row(spark, sf0001):

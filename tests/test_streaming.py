@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from propspark.operators import monitoring
 from propspark.operators.cleaning import clean_features
-from propspark.sources.tables import read_current, read_table
+from propspark.sources.tables import read_table
 from propspark.streaming import jobs
 
 
@@ -25,7 +25,7 @@ def test_ingest_and_store_counts_survive_restart(spark, sf0001, tmp_path, same_r
     _land(src, landing, "scoring_snapshot", 4, 0, 2)
     pattern = f"{landing}/scoring_snapshot*.parquet"
     table, ck = str(tmp_path / "features"), str(tmp_path / "ck_ingest")
-    stores, ck2 = str(tmp_path / "stores"), str(tmp_path / "ck_stores")
+    stores, ck2 = "test_store", str(tmp_path / "ck_stores")
 
     def run():
         raw = jobs.snapshot_stream(spark, pattern, max_files_per_trigger=1)
@@ -54,11 +54,11 @@ def test_upsert_and_summary_equal_batch_results(spark, sf0001, tmp_path, same_ro
     _land(src, landing, "propensity_predictions", 3, 2, None)
     pattern = f"{landing}/propensity_predictions*.parquet"
     up, ck = str(tmp_path / "current"), str(tmp_path / "ck_up")
-    summ, ck2 = str(tmp_path / "summary"), str(tmp_path / "ck_summ")
+    summ, ck2 = "test_summary", str(tmp_path / "ck_summ")
 
     def run():
         preds = jobs.predictions_stream(spark, pattern, max_files_per_trigger=1)
-        jobs.run_to_end(jobs.start_prediction_upsert(preds, up, ck, compact_every=2))
+        jobs.run_to_end(jobs.start_prediction_upsert(preds, up, ck))
         jobs.run_to_end(jobs.start_score_summary(preds, summ, ck2))
 
     run()
@@ -67,7 +67,7 @@ def test_upsert_and_summary_equal_batch_results(spark, sf0001, tmp_path, same_ro
     run()
     duck = duck_for(sf0001)
     same_rows(jobs.read_upserted(spark, up), duck.sql(monitoring.LATEST_PREDICTION_SQL))
-    same_rows(read_current(spark, summ), duck.sql(monitoring.STREAM_SUMMARY_SQL))
+    same_rows(spark.table(summ), duck.sql(monitoring.STREAM_SUMMARY_SQL))
 
 
 def test_stream_scoring_equals_batch_scoring(spark, sf0001, tmp_path):
