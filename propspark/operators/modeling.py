@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,16 +168,19 @@ def fit_many(
         encoded.unpersist()
 
 
+def input_names(model: PipelineModel) -> list[str]:
+    """The feature behind each slot of the fitted model's input vector."""
+    assembler = [s for s in model.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == MODEL_FEATURES][0]
+    return [c.removesuffix("_indexed").removesuffix("__finite") for c in assembler.getInputCols()]
+
+
 def input_importances(model: PipelineModel) -> DataFrame:
     """feature_name, importance, rank for each slot of the fitted model's input vector.
 
     The importances are one number per input column, read from the fitted
     trees; only that short vector reaches the driver.
     """
-    from pyspark.ml.feature import VectorAssembler
-
-    assembler = [s for s in model.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == MODEL_FEATURES][0]
-    names = [c.removesuffix("_indexed").removesuffix("__finite") for c in assembler.getInputCols()]
+    names = input_names(model)
     weights = model.stages[-1].featureImportances.toArray().tolist()
     order = sorted(range(len(names)), key=lambda i: (-weights[i], names[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propspark.plans import evaluation, modeling, monitoring, quality, reports, streams, tracking
+from propspark.plans import customers, evaluation, modeling, monitoring, production, quality, reports, streams, tracking
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,7 +25,7 @@ def _is_query(fn) -> bool:
 def all_queries() -> dict[str, Query]:
     """Name -> function of (spark, folder of tables)."""
     found: dict[str, Query] = {}
-    for module in (reports, evaluation, monitoring, quality, tracking, modeling, streams):
+    for module in (reports, evaluation, monitoring, quality, tracking, modeling, streams, customers, production):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propspark.functions.exprs import segment_key
-from propspark.operators import evaluation as ev
-from propspark.sources.tables import read_table
 from propspark.functions.roles import TARGET_COLUMN
+from propspark.operators import calibration, comparison
+from propspark.operators import evaluation as ev
 from propspark.operators.cleaning import numeric_columns
+from propspark.sources.tables import read_table
 
 
 def _pairs(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -87,3 +88,16 @@ def proxy_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = read_table(spark, data_dir, "propensity_predictions")
     pairs = snap.join(preds, snap["__sid"] == preds["customer_id"], "inner")
     return ev.exact_auc(pairs, "propensity_score", "proxy", ["model_name", "model_version", "scored_at"])
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores corrected to observed purchase rates, so that expected buyers can be added up."""
+    predictions = read_table(spark, data_dir, "propensity_predictions")
+    counts = calibration.label_counts(read_table(spark, data_dir, "scoring_snapshot"), predictions)
+    return calibration.calibrated(predictions, calibration.rising_rates(counts))
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC difference of every two model versions on the customers both scored, with its 95% interval."""
+    return comparison.compared_versions(comparison.scored_by_both(
+        read_table(spark, data_dir, "scoring_snapshot"), read_table(spark, data_dir, "prediction_history")))

@@ -235,6 +235,19 @@ def workspace_registry(spark: SparkSession, data_dir: str, ws: Workspace) -> Mod
     return reg if path_exists(spark, reg.table) else reg.seed(read_table(spark, data_dir, "model_registry"))
 
 
+def validation_metrics(model: PipelineModel, valid: DataFrame) -> dict:
+    """Number of validation rows, exact AUC and confusion metrics of a model."""
+    scored = mdl.score(model, valid, F.col("purchased_next_30d").alias("actual")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = scored.count()
+        auc = ev.exact_auc(scored, "propensity_score", "actual").first()["roc_auc"] if n else None
+        m = ev.classification_metrics(scored).first()
+    finally:
+        scored.unpersist()
+    return {"n_validation": n, "val_roc_auc": auc, "val_accuracy": m["accuracy"], "val_f1": m["f1"],
+            "val_precision": m["precision"], "val_recall": m["recall"]}
+
+
 def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registry: ModelRegistry,
                       name: str, params: mdl.TreeParams = mdl.TreeParams(),
                       features: DataFrame | None = None) -> DataFrame:
@@ -249,16 +262,10 @@ def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registr
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = mdl.fit_model(train, params, check_target=False)
-        scored = mdl.score(model, valid, F.col("purchased_next_30d").alias("actual")).persist(
-            StorageLevel.MEMORY_AND_DISK)
         n_train = train.count()
-        n_valid = scored.count()
-        m = ev.classification_metrics(scored).first()
-        auc_v = ev.exact_auc(scored, "propensity_score", "actual").first()["roc_auc"] if n_valid else None
-        scored.unpersist()
+        m = validation_metrics(model, valid)
         run_id = uuid.uuid4().hex
-        metrics = {"val_roc_auc": auc_v, "val_accuracy": m["accuracy"], "val_f1": m["f1"],
-                   "val_precision": m["precision"], "val_recall": m["recall"]}
+        metrics = {k: v for k, v in m.items() if k != "n_validation"}
 
         def log_run(version: int) -> None:
             logged = datetime.now(timezone.utc)
@@ -278,7 +285,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registr
     finally:
         train.unpersist()
     return spark.createDataFrame(
-        [(name, int(version), n_train, n_valid, auc_v, m["accuracy"], m["f1"], m["precision"], m["recall"])],
+        [(name, int(version), n_train, *m.values())],
         "model_name string, model_version int, n_train bigint, n_validation bigint, val_roc_auc double, "
         "val_accuracy double, val_f1 double, val_precision double, val_recall double",
     )

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from propspark.sources.schemas import REGISTRY_SCHEMA
 from propspark.sources.storage import path_exists, write_text
 
+PRODUCTION_SCHEMA = "name string, version bigint, since timestamp"
+
 READY = "READY"
 
 
@@ -105,6 +107,32 @@ class ModelRegistry:
             )
         return spark.createDataFrame(rows, "name string, version bigint, model_uri string, run_id string, status string")
 
+    def last_stored(self, spark: SparkSession, name: str) -> int | None:
+        """The newest READY version of ``name`` whose files are in this store, if any."""
+        ready = self.read(spark).where((F.col("name") == name) & (F.col("status") == READY)).select("version")
+        for (version,) in ready.orderBy(F.desc("version")).collect():  # one row per published version
+            if path_exists(spark, self.model_path(name, version)):
+                return int(version)
+        return None
+
+    @property
+    def _production(self) -> str:
+        return f"{self.table.rstrip('/')}_production"
+
+    def production_version(self, spark: SparkSession, name: str) -> int | None:
+        """The version of ``name`` that was last put into production, if any."""
+        if not path_exists(spark, self._production):
+            return None
+        rows = spark.read.schema(PRODUCTION_SCHEMA).parquet(self._production).where(F.col("name") == name)
+        found = rows.agg(F.max_by("version", "since")).first()[0]
+        return None if found is None else int(found)
+
+    def promote(self, spark: SparkSession, name: str, version: int) -> None:
+        """Put a READY version into production; earlier choices stay on record."""
+        self.resolve(spark, name, version)
+        spark.createDataFrame([(name, version, datetime.now(timezone.utc))], PRODUCTION_SCHEMA).coalesce(
+            1).write.mode("append").parquet(self._production)
+
     def load(self, spark: SparkSession, name: str, version: int) -> PipelineModel:
         """Load a version for scoring after checking it is READY."""
         self.resolve(spark, name, version)

@@ -89,6 +89,7 @@ DECLARED = {
     "training_snapshot": SNAPSHOT_SCHEMA,
     "scoring_snapshot": SNAPSHOT_SCHEMA,
     "propensity_predictions": PREDICTIONS_SCHEMA,
+    "prediction_history": PREDICTIONS_SCHEMA,
     "model_registry": REGISTRY_SCHEMA,
     "tuning_trials": TRIALS_SCHEMA,
     "run_metrics": RUN_METRICS_SCHEMA,
