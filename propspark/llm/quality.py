@@ -7,7 +7,8 @@ wrongly reject; an exact binomial test decides whether the true share is below
 the allowed one. Levels are tried from lenient to strict until the first fails,
 which keeps the error rate of the whole sequence, and the strata share the
 allowed error between them (Bonferroni). Strata with too few labels are judged
-together. Only DataFrame functions are used.
+together, and none of them at a level that rejects one of its own good documents.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ CUTOFFS = {
     "dup_line_share": (0.95, 0.5),
 }
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
-# More strata than any language column has; documents of further ones are kept.
-MOST_STRATA = 1000
 
 
 def _sum(values: str) -> str:
@@ -98,17 +97,19 @@ def certified_levels(good: DataFrame, most_rejected: float, error: float) -> Dat
     share of good documents it rejects ``most_rejected`` or more, so few
     rejections as seen would have a probability of at most ``error`` over the
     number of groups. A stratum is a group of its own if it has enough labels to
-    pass without rejections. All others form one group, with the smallest of
-    the large strata if they need its labels too. Strata of groups in which no
-    level passes do not appear.
+    pass without rejections. All others form one group, which borrows the labels
+    of the smallest large stratum if its own are too few. A stratum of that group
+    stops before the first level that rejects one of its own good documents.
+    Strata for which no level passes do not appear.
     """
     spark = good.sparkSession
+    levels = [f"at_{g}" for g in range(LEVELS)]
     counted = good.groupBy("stratum").agg(
-        F.count("level").alias("n"), *(F.count_if(F.col("level") <= g).alias(f"at_{g}") for g in range(LEVELS)))
+        F.count("level").alias("n"), *(F.count_if(F.col("level") <= g).alias(c) for g, c in enumerate(levels)))
     # Stored, because several small queries follow.
-    stored = f"{new_run_dir(spark, 'quality')}/counts"
-    counted.orderBy(F.desc("n"), "stratum").limit(MOST_STRATA).write.parquet(stored)
-    counts = spark.read.parquet(stored)
+    folder = new_run_dir(spark, "quality")
+    counted.write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
 
     def enough(groups: int) -> int:
         return math.ceil(math.log(error / groups) / math.log1p(-most_rejected))
@@ -119,14 +120,13 @@ def certified_levels(good: DataFrame, most_rejected: float, error: float) -> Dat
     found = counts.agg(
         F.count_if(few).alias("few"), F.sum(F.when(few, F.col("n"))).alias("n"),
         F.min(F.when(~few, F.struct("n", "stratum"))).alias("next")).first()
-    groups = size.strata - found.few
-    if found.few and found.n < least and found.next:
-        few = few | (F.col("stratum") == found.next.stratum)
-    elif found.few:
-        groups += 1
+    groups = size.strata - found.few + (1 if found.few else 0)
     grouped = counts.withColumn("group", F.when(few, "").otherwise(F.concat(F.lit("="), "stratum")))
-    levels = grouped.groupBy("group").agg(F.sum("n").alias("n"), *(F.sum(f"at_{g}").alias(f"at_{g}") for g in range(LEVELS))).select(
-        "group", "n", F.posexplode(F.array(*(f"at_{g}" for g in range(LEVELS)))).alias("level", "k"))
+    labelled = grouped
+    if found.few and found.n < least and found.next:
+        labelled = grouped.unionByName(grouped.where(F.col("stratum") == found.next.stratum).withColumn("group", F.lit("")))
+    tested = labelled.groupBy("group").agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in levels)).select(
+        "group", "n", F.posexplode(F.array(*levels)).alias("level", "k"))
     # Sum of the binomial probabilities of 0 to k rejections, each from the one before, in logarithms.
     p = most_rejected
     tail = F.expr(
@@ -134,8 +134,13 @@ def certified_levels(good: DataFrame, most_rejected: float, error: float) -> Dat
         f"IF(i = 0, n * ln(1 - {p}D), a.term + ln((n - i + 1) / i) + ln({p}D / (1 - {p}D))) AS term, a.total + exp("
         f"IF(i = 0, n * ln(1 - {p}D), a.term + ln((n - i + 1) / i) + ln({p}D / (1 - {p}D)))) AS total), a -> a.total))")
     failed = F.min(F.when(tail > F.lit(error / max(1, groups)), F.col("level")))
-    strictest = levels.groupBy("group").agg((F.coalesce(failed, F.lit(LEVELS)) - 1).alias("strictest"))
-    return grouped.select("stratum", "group").join(strictest.where("strictest >= 0"), "group").drop("group")
+    strictest = tested.groupBy("group").agg((F.coalesce(failed, F.lit(LEVELS)) - 1).alias("certified"))
+    own = F.coalesce(*(F.when(F.col(c) > 0, g - 1) for g, c in enumerate(levels)), F.lit(LEVELS - 1))
+    cutoffs = grouped.join(strictest, "group").select("stratum", F.when(
+        F.col("group") == "", F.least("certified", own)).otherwise(F.col("certified")).alias("strictest"))
+    # Stored, so that Spark knows how small the table is before it meets the texts.
+    cutoffs.where("strictest >= 0").write.parquet(f"{folder}/cutoffs")
+    return spark.read.parquet(f"{folder}/cutoffs")
 
 
 def judged(
@@ -152,19 +157,22 @@ def judged(
     ``most_rejected`` of the good documents that pass the base rules, in every
     stratum with enough labels and in all others together. If even those have
     too few labels, all that pass the base rules are kept. Null strata are one
-    stratum, and null texts have no words.
+    stratum, null texts have no words, and rows that repeat an id are judged each
+    by its own text.
     """
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
     good = labels.groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("quality")).where("quality = 1")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), stratum.alias("stratum"))
-    # The generator computes a level once, not once per count.
-    levels = with_repeats(measured(texts.join(good, "id"))).select(
-        F.inline(F.array(F.struct("stratum", F.when(~F.expr(BASE_FAILED), F.col("level")).alias("level")))))
+    # Texts are measured where they are read; only ids and levels meet the labels. The
+    # generator computes a level once, not once per count.
+    measures = with_repeats(measured(texts)).select(
+        F.inline(F.array(F.struct("id", "stratum", F.when(~F.expr(BASE_FAILED), F.col("level")).alias("level")))))
+    levels = measures.join(good, "id").select("stratum", "level")
     strata = documents.select(stratum.alias("stratum")).distinct().withColumn("level", F.lit(None).cast("int"))
     cutoffs = certified_levels(levels.unionByName(strata), most_rejected, error)
     rows = documents.select(
         F.struct("*").alias("document"), F.col(text_col).alias("text"), stratum.alias("stratum"))
-    found = with_repeats(measured(rows)).join(F.broadcast(cutoffs), "stratum", "left").withColumn(
+    found = with_repeats(measured(rows)).join(cutoffs, "stratum", "left").withColumn(
         "base_failed", F.expr(BASE_FAILED)
     ).withColumn("kept", F.expr("NOT base_failed AND level > coalesce(strictest, -1)"))
     # A later filter on a result would be pushed down as its whole formula, many

@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from propspark.llm import quality
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -50,6 +52,19 @@ def test_small_strata_are_judged_together(spark):
     assert quality.certified_levels(good.where("stratum < 'c'"), 0.01, 0.05).count() == 0  # 200 labels are too few
 
 
+def test_a_small_stratum_keeps_its_own_good_documents(spark):
+    # Ten strata whose good documents all pass, and one whose eight good documents every level rejects.
+    rows = [(f"s{i}", 24) for i in range(10) for _ in range(200)] + [("odd", 0)] * 8 + [("late", 24)] * 7 + [("late", 9)]
+    found = {r.stratum: r.strictest for r in quality.certified_levels(
+        spark.createDataFrame(rows, "stratum string, level int"), 0.01, 0.05).collect()}
+    assert found == {f"s{i}": quality.LEVELS - 1 for i in range(10)} | {"late": 8}
+
+
+def test_every_one_of_many_strata_is_judged(spark):
+    good = spark.range(1500 * 20).selectExpr("concat('s', id % 1500) AS stratum", "24 AS level")
+    assert quality.certified_levels(good, 0.01, 0.05).where(F.col("strictest") == quality.LEVELS - 1).count() == 1500
+
+
 def test_junk_goes_and_good_texts_stay(spark, documents, prose):
     good = prose(900, (40, 80), vocabulary=2000, seed=23)
     junk = [" ".join(f"{w}#$%" for w in t.split()) for t in prose(50, (40, 80), vocabulary=2000, seed=24)]
