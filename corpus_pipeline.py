@@ -20,25 +20,38 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.judged(docs, labels).where("kept").select("document.*")
 
 
+def _stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a list of row hashes, so that Spark knows its size before it meets the texts."""
+    path = new_run_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies.
+
+    Null and empty texts stay; rows that repeat id and text stay once.
+    """
     found = similarity.similar_documents(docs).groupBy("group", "doc_id", "row").agg(F.count("*").alias("times"))
-    kept = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "times")).alias("first"))
-    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(
-        kept.select(F.col("first.row").alias("__row"), F.col("first.times").alias("__times")), "__row")
-    # Rows that repeat id and text share their hash, so one row of each is kept.
-    once = rows.where("__times = 1").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = found.groupBy("group").agg(first.alias("first")).select("group", F.col("first.row").alias("kept"))
+    # Only rows that go, and kept ones that repeat id and text (and so share their hash), are listed.
+    marked = found.join(kept, "group").select(
+        F.col("row").alias("__row"), F.when(F.col("row") == F.col("kept"), F.col("times")).otherwise(0).alias("__times"))
+    listed = _stored(spark, marked.where("__times != 1"), "near-copies")
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(listed, "__row", "left")
+    once = rows.where("__times IS NULL").select(docs.columns)
     return once.unionByName(rows.where("__times > 1").dropDuplicates(["__row"]).select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of ten words of a benchmark item."""
+    """Drop documents that contain a passage of ten words of a benchmark item; texts without words stay."""
     run = new_run_dir(spark, "contamination")
     rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))  # ids may repeat or be missing
     index = contamination.build_index(rows, f"{run}/index", id_col="__row")
     items = contamination.store_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), f"{run}/items")
     hit = contamination.find_passages(index, items, id_col="__row").where("n_hit > 0").select("__row").distinct()
-    return rows.join(hit, "__row", "left_anti").select(docs.columns)
+    return rows.join(_stored(spark, hit, "passages"), "__row", "left_anti").select(docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
