@@ -12,7 +12,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ from propspark.llm.words import slices, text_column
 
 # Comments, elements without readable text, and tags with quoted attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>]*/>|.*?(?:</svg\s*>|\Z))"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>[^<>\"']*(?:\"[^\"<]*\"[^<>\"']*|'[^'<]*'[^<>\"']*)*)|[^>]*)>|<[!?][^>]*>",
     re.S | re.I)
 INLINE = frozenset(
@@ -76,91 +78,131 @@ def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
     return any(AROUND.fullmatch(name) for a, b, c in NAMES.findall(attributes) for name in (a or b or c).split())
 
 
-def _ended_depth(open_tags: list[tuple[str, bool]], tag: str) -> int | None:
-    """Depth of the outermost open element that a start tag ends, if any."""
-    depth = None
-    for ended, scope in filter(None, (ENDED.get(tag), (frozenset(("p",)), P_SCOPE) if tag in END_P else None)):
-        for i in range(len(open_tags) - 1, -1, -1):
-            name = open_tags[i][0]
-            if name in ended:
-                depth = i if depth is None else min(depth, i)
-            elif name in scope:
-                break
-    return depth
+class _OpenElements:
+    """The elements that are open at a place in a page; finding one takes no walk over the others."""
+
+    def __init__(self):
+        self.entries: list[tuple[str, int]] = []  # name, number of the part around the article that it starts
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.around: list[int] = []
+
+    def open(self, name: str, around: int = 0) -> None:
+        self.depths[name].append(len(self.entries))
+        self.entries.append((name, around))
+        if around:
+            self.around.append(around)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.entries) > depth:
+            name, around = self.entries.pop()
+            self.depths[name].pop()
+            if around:
+                self.around.pop()
+
+    def last(self, name: str) -> int | None:
+        """Depth of the innermost open element of a name."""
+        return self.depths[name][-1] if self.depths[name] else None
+
+    def ended_by(self, tag: str) -> int | None:
+        """Depth of the outermost open element that a start tag ends, if any."""
+        found = []
+        for ended, scope in filter(None, (ENDED.get(tag), (frozenset(("p",)), P_SCOPE) if tag in END_P else None)):
+            if any(self.depths[name] for name in ended):
+                border = max((self.depths[name][-1] for name in scope - ended if self.depths[name]), default=-1)
+                for name in ended:
+                    found += self.depths[name][bisect_right(self.depths[name], border) :][:1]
+        return min(found, default=None)
 
 
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """Blocks and tags of a page in order: ("block", text, in_main) and ("tag", name, in_main).
 
-    Text of elements around the article is left out. So are forms, except those
-    that enclose the main part: an article or main element or, on pages without
-    one, most of the words. Inline tags do not end a block.
+    Text of elements around the article is left out, unless they hold the page's
+    only article or main element. So are forms, except those that enclose the main
+    part: an article or main element or, on pages without one, most of the
+    words. Inline tags do not end a block.
     """
-    parts = list(_read_parts(page))
+    parts, holding = _read_parts(page)
+    parts = [part for part in parts if not part[4] or part[4] in holding]
     words: Counter = Counter()
     with_main = set()
-    for kind, value, _, form in parts:
+    for kind, value, _, form, _ in parts:
         if kind == "block":
             words[form] += value.count(" ") + 1
         elif value in MAIN:
             with_main.add(form)
     whole = with_main or {form for form, n in words.items() if 2 * n > words.total()}
-    for kind, value, in_main, form in parts:
+    for kind, value, in_main, form, _ in parts:
         if not form or form in whole:
             yield kind, value, in_main
 
 
-def _read_parts(page: str) -> Iterator[tuple[str, str, bool, int]]:
-    """What ``read_page`` gives, with the number of the form that each part lies in (0: none)."""
-    open_tags: list[tuple[str, bool]] = []  # name, whether the element is left out
+def _read_parts(page: str) -> tuple[list[tuple[str, str, bool, int, int]], set[int]]:
+    """All parts of a page, and the elements around the article that hold the only main part.
+
+    Each part is what ``read_page`` gives, with the numbers of the form and of the
+    innermost element around the article that it lies in (0: none).
+    """
+    opened = _OpenElements()
+    parts: list[tuple[str, str, bool, int, int]] = []
+    holding: set[int] = set()
+    free_main = False
     text: list[str] = []
-    hidden = inside = at = forms = form = 0
+    inside = at = forms = form = arounds = 0
+    skipped = None  # depth of an inline element that is left out
 
-    def block() -> Iterator[tuple[str, str, bool, int]]:
+    def end_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield "block", words, inside > 0, form
+            parts.append(("block", words, inside > 0, form, opened.around[-1] if opened.around else 0))
 
     for m in MARKUP.finditer(page):
-        if not hidden:
+        if skipped is None:
             text.append(page[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag or tag in INLINE and not (m[4] and not m[2] and _is_around(tag, m[4], True)):
-            if tag in INLINE and m[2]:  # the end of an inline element that was left out
-                if open_tags and open_tags[-1] == (tag, True):
-                    open_tags.pop()
-                    hidden -= 1
+        if not tag:
             continue
-        if not hidden:
-            yield from block()
-        if m[2]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-        else:
-            depth = _ended_depth(open_tags, tag)
+        if tag in INLINE:
+            if m[2]:
+                if skipped is not None and opened.last(tag) == skipped == len(opened.entries) - 1:
+                    opened.close_from(skipped)
+                    skipped = None
+            elif tag not in VOID and (skipped is not None or m[4] and _is_around(tag, m[4], True)):
+                if skipped is None:
+                    skipped = len(opened.entries)
+                    opened.open(tag)
+            continue
+        if skipped is None:
+            end_block()
+        depth = opened.last(tag) if m[2] else opened.ended_by(tag)
         if depth is not None:
-            for name, left_out in open_tags[depth:]:
-                hidden -= left_out
-                inside -= name in MAIN
-            del open_tags[depth:]
-            if form and all(name != "form" for name, _ in open_tags):
+            opened.close_from(depth)
+            inside = len(opened.depths["article"]) + len(opened.depths["main"])
+            if skipped is not None and skipped >= depth:
+                skipped = None
+            if not opened.depths["form"]:
                 form = 0
         if m[2]:
             continue
-        if not hidden:
-            yield "tag", tag, inside > 0, form
+        if skipped is None:
+            parts.append(("tag", tag, inside > 0, form, opened.around[-1] if opened.around else 0))
         if tag not in VOID:
             left_out = _is_around(tag, m[4], inside > 0)
-            open_tags.append((tag, left_out))
-            hidden += left_out
-            inside += tag in MAIN
+            arounds += left_out
+            opened.open(tag, arounds if left_out else 0)
+            if tag in MAIN:
+                inside += 1
+                free_main |= not opened.around
+                holding.update(opened.around)
             if tag == "form" and not form:
                 forms += 1
                 form = forms
-    if not hidden:
+    if skipped is None:
         text.append(page[at:])
-        yield from block()
+        end_block()
+    return parts, set() if free_main else holding
 
 
 def fit_weights(pages: DataFrame, html_col: str, sample: int, sample_chars: int) -> dict[str, float]:
@@ -219,7 +261,7 @@ def extract_main_text(
     """Main text of every page: id, URL, ``text`` and ``n_chars`` (its code points).
 
     A null page counts as empty; a page without readable text has an empty
-    text. ``sample`` bounds the pages that the weights are fitted on, and
+    text. Rows that repeat an id are read each by itself. ``sample`` bounds the pages that the weights are fitted on, and
     ``sample_chars`` their length.
     """
     weights = fit_weights(pages, html_col, sample, sample_chars)

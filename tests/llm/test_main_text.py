@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from propspark.llm.main_text import extract_main_text, main_text
+import random
+import time
+
+from propspark.llm.main_text import extract_main_text, main_text, read_page
 
 AROUND = """<html><head><title>T</title><style>p {{}}</style></head><body>
 <nav><ul><li><a href="/">Home</a></li><li>About</li></ul></nav><header><h1>Site</h1></header>{}
@@ -58,6 +61,38 @@ def test_omitted_end_tags_end_hidden_elements():
         assert main_text(f"<article>{page}</article>", {"": 3.0}) == text, page
 
 
+def test_icons_custom_elements_and_wrappers_hide_no_text():
+    for page, text in {
+        "<p>One <svg/> two.</p><p>Three <svg viewBox='0'><path d=''/><text>x</text></svg>four.</p>": "One two. Three four.",
+        "<select-box><p>One</p></select-box><p>Two</p><titled>Three</titled>": "One Two Three",
+        "<p>One <span class='ad'>Buy <b>now</b></span> two</p>": "One two",
+    }.items():
+        assert main_text(f"<article>{page}</article>", {}) == text, page
+    for wrapper in ("div class='widget'", "div class='modal'", "aside"):
+        page = f"<{wrapper}><nav>Home</nav><article><p>One</p></article></{wrapper.split()[0]}><footer>(c)</footer>"
+        assert main_text(page, {}) == "One"
+    comments = "<div class='comments'><article><p>First!</p></article></div>"
+    assert main_text(f"<article><p>One</p></article>{comments}", {}) == "One"
+
+
+def test_region_is_the_best_of_all():
+    draw = random.Random(7)
+    weights = {"": 0.7, "p": -1.0, "div": -1.6, "td": -0.4}
+    for _ in range(200):
+        page = "".join(draw.choice(["<p>", "</p>", "<div>", "<td>", "one two ", "x ", "a b c d "]) for _ in range(14))
+        parts = [(value, weights[value] if kind == "tag" else 0.7 * len(value.split()), kind) for kind, value, _ in read_page(page)]
+        sums = {(a, b): sum(w for _, w, _ in parts[a:b]) for a in range(len(parts)) for b in range(a + 1, len(parts) + 1)}
+        best = max(sums.values(), default=0)
+        regions = {" ".join(v for v, _, k in parts[a:b] if k == "block") for (a, b), w in sums.items() if abs(w - best) < 1e-9}
+        assert main_text(page, weights) in (regions if best > 1e-9 else {""}), page
+
+
+def test_deeply_nested_and_long_pages_take_seconds():
+    start = time.monotonic()
+    assert main_text("<td><p><button>" + "<div>" * 100_000 + "<article>" + "word " * 100_000 + "</b></i></li>" * 50_000, {})
+    assert time.monotonic() - start < 20
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain words only", "<p>open <div>never closed", "<", "a < b and c > d", "<!-- <p>x</p>", "</p></div>x"]
     found = extract_main_text(pages(spark, [(i, None, h, None) for i, h in enumerate(odd)])).orderBy("page_id").collect()
