@@ -160,6 +160,8 @@ def read_records(selected: DataFrame) -> DataFrame:
 
     stretches = selected.groupBy("file", (F.col("offset") / STRETCH_BYTES).cast("long").alias("stretch")).agg(
         F.collect_list(F.struct("offset", "length")).alias("records"))  # at most one stretch of records
-    return stretches.select("file", "records").mapInArrow(
+    # Tasks by the bytes to read; the index itself is so small that Spark would read all in one task.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    return stretches.select("file", "records").repartition(size // STRETCH_BYTES + 1).mapInArrow(
         fetch, "record string, url string, payload_bytes long, payload_digest string, record_type string, "
         "refers_to string, payload string")

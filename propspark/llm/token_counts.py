@@ -18,20 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propspark.llm.tokens import WHITE_SPACE, encoder, special_rows
+from propspark.llm.tokens import CACHE_WORDS, LONGEST_KEPT, WHITE_SPACE, encoder, special_rows
 from propspark.llm.words import slices, split_words, text_column
 
 # A word with the white space before it: the tokenizer always splits after a word.
 SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-CACHE_WORDS = 300_000
 _counts: dict[str, dict[str, int]] = {}
 
 
 def frequent_words(documents: DataFrame, text_col: str, per_task: int, size: int) -> list[str]:
     """The most frequent words of the whole corpus, most frequent first.
 
-    Each task reports at most ``per_task`` words with their counts. A word
-    that a task leaves out only costs speed: counts of tokens stay exact.
+    Each task reports at most ``per_task`` words of up to ``LONGEST_KEPT`` bytes
+    with their counts. A word that a task leaves out only costs speed: counts of
+    tokens stay exact.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +40,8 @@ def frequent_words(documents: DataFrame, text_col: str, per_task: int, size: int
             for part in slices(batch, text_col):
                 words = split_words(text_column(part.column(text_col)))
                 count = np.bincount(words.codes, minlength=len(words.distinct))
-                top = np.argsort(-count, kind="stable")[:per_task]
+                count[pc.binary_length(words.distinct).to_numpy(zero_copy_only=False) > LONGEST_KEPT] = 0
+                top = np.argsort(-count, kind="stable")[: min(per_task, np.count_nonzero(count))]
                 seen.update(dict(zip(words.distinct.take(pa.array(top)).to_pylist(), count[top].tolist())))
                 if len(seen) > 4 * per_task:
                     seen = Counter(dict(seen.most_common(per_task)))
@@ -73,7 +74,7 @@ def count_tokens(
     spark = documents.sparkSession
     coder = encoder(tokenizer)
     words = [" " + w for w in frequent_words(documents, text_col, per_task, table_size)]
-    # At most table_size words: about a megabyte.
+    # At most table_size words of bounded length: some megabytes.
     table = spark.sparkContext.broadcast(
         (pa.array(words, pa.string()), np.array([len(coder.ids(w)) for w in words] + [0], np.int64)))
 
@@ -89,7 +90,9 @@ def count_tokens(
         for i, word in zip(missed.tolist(), distinct.take(pa.array(missed)).to_numpy(zero_copy_only=False).tolist()):
             have = cache.get(word)
             if have is None:
-                have = cache[word] = len(ids(word))
+                have = len(ids(word))
+                if len(word) <= LONGEST_KEPT:
+                    cache[word] = have
             n[i] = have
         return n
 

@@ -24,6 +24,8 @@ from propspark.llm.words import gather, split_words, text_column
 
 # Words whose ids one worker keeps (about 60 MB); the cache starts anew beyond it.
 CACHE_WORDS = 300_000
+# Longer words, such as whole sentences of languages without spaces, are encoded each time and never kept.
+LONGEST_KEPT = 64
 # Unicode's White_Space, written out since regex libraries differ in what \s covers.
 WHITE_SPACE = "\\x09-\\x0D\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -103,7 +105,9 @@ class WordEncoder:
         out = [known.get(w) for w in words]
         for i, have in enumerate(out):
             if have is None:
-                out[i] = known[words[i]] = array("I", self.ids(words[i])).tobytes()
+                out[i] = array("I", self.ids(words[i])).tobytes()
+                if len(words[i]) <= LONGEST_KEPT:
+                    known[words[i]] = out[i]
         return out
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

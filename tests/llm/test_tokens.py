@@ -64,6 +64,17 @@ def test_token_files_give_back_all_ids_in_order(spark, documents, texts):
         start += len(ids)
 
 
+def test_texts_without_spaces_are_counted_but_not_kept(documents):
+    texts = [chr(0x4E00 + i) * 9 + "日本語のテキスト" * 400 for i in range(20)] + ["Zm9vYmFy" * 3000, "a " * 50]
+    found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents(texts), tokenizer_path(BYTES)).collect()}
+    assert found == {i: len(reference_ids(BYTES, t)) for i, t in enumerate(texts, 1)}
+    assert token_counts.frequent_words(documents(texts), "text", 5000, 50_000) == ["a"]
+    coder = encoder(tokenizer_path(WORDS))
+    ids, _ = coder.encode(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in reference_ids(WORDS, t)]
+    assert max(map(len, coder.known)) <= 64
+
+
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=50))
 def test_variable_length_values_round_trip(values):
     control, data = token_files.pack_values(np.array(values, np.uint32))
