@@ -1,10 +1,10 @@
-"""Join of documents whose word n-grams overlap, through a MinHash LSH forest.
+"""Join of documents whose word n-grams overlap, through MinHash bands.
 
-Every set of n-grams gets one signature path per tree; paths that share a
-prefix lead to the same trie node. The matched prefix starts at its longest
-and is shortened until two documents right at the similarity threshold meet
-in some tree with the target probability. Documents that share a node are
-then compared exactly on their whole texts.
+Every set of n-grams gets one short signature per band ("tree" below), and equal
+signatures lead to the same node. Their length is the longest at which two
+documents right at the similarity threshold meet in some band with the target
+probability; a formula gives it, whatever the data. Documents that share a node
+are then compared exactly on their whole texts.
 
 Texts with equal n-gram sets form one class and are compared once. Large nodes
 are compared block against block, and results leave a task as link counts and
@@ -72,7 +72,7 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def prefix_length(threshold: float, trees: int, recall: float, longest: int = 12) -> int:
-    """The longest prefix at which pairs of similarity ``threshold`` meet in some tree with probability ``recall``."""
+    """The longest signature at which pairs of similarity ``threshold`` meet in some tree with probability ``recall``."""
     length = longest
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
@@ -80,7 +80,7 @@ def prefix_length(threshold: float, trees: int, recall: float, longest: int = 12
 
 
 def forest_keys(shingles: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """The trie node of one n-gram set in every tree: a hash of its path's first ``length`` minima."""
+    """The node of one n-gram set in every band: a hash of ``length`` minima."""
     seeds = mixed(np.arange(1, trees * length + 1, dtype=np.uint64) * MIX)
     low = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), COLUMNS):
@@ -93,7 +93,7 @@ def forest_keys(shingles: np.ndarray, trees: int, length: int) -> np.ndarray:
 
 
 def _signatures(rows: DataFrame, n: int, trees: int, length: int) -> DataFrame:
-    """Class (hash of the whole n-gram set) and trie nodes of each row; both null without n-grams."""
+    """Class (hash of the whole n-gram set) and nodes of each row; both null without n-grams."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +187,7 @@ def similar_documents(
             F.min("id").alias("id"), F.min("row").alias("row"), F.count("*").alias("copies"),
             F.first("keys").alias("keys")), "classes")
 
-    # Trie nodes with several classes; of nodes with the same members, the first tree's is kept.
+    # Nodes with several classes; of nodes with the same members, the first tree's is kept.
     nodes = classes.select("class", F.posexplode("keys").alias("tree", "key"))
     shared = nodes.groupBy("tree", "key").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("members")).where("n > 1")
