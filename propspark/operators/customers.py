@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propspark.operators.encoding import split_draw
+from propspark.operators.ranking import row_numbers
+from propspark.sources.schemas import SNAPSHOT_SCHEMA
+
 OUTCOME_DAYS = 30
 
 
@@ -92,3 +98,53 @@ QUALIFY row_number() OVER (PARTITION BY trim(customer_id, ' ') ORDER BY record_u
 CURRENT_ROWS_SQL = "\nUNION ALL\n".join(
     _CURRENT_ROWS_SQL.format(name=name, cutoff=cutoff)
     for name, cutoff in (("training", "2025-07-01"), ("scoring", "2026-01-01")))
+
+# Attributes whose past values are kept.
+HISTORY_COLUMNS = SNAPSHOT_SCHEMA.names[
+    SNAPSHOT_SCHEMA.names.index("market_segment") : SNAPSHOT_SCHEMA.names.index("days_since_last_purchase") + 1]
+
+
+def observations(deliveries: list[DataFrame]) -> DataFrame:
+    """What was delivered about each customer at each time; of equal times the later delivery counts."""
+    rows = None
+    for number, delivery in enumerate(deliveries):
+        part = delivery.select("customer_id", "record_updated_at", F.struct(*HISTORY_COLUMNS).alias("seen"),
+                               F.lit(number).alias("delivery"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.groupBy("customer_id", "record_updated_at").agg(F.max_by("seen", "delivery").alias("seen")).select(
+        "customer_id", "seen.*", "record_updated_at")
+
+
+def states(observed: DataFrame) -> DataFrame:
+    """Runs of equal attributes of each customer, with the time from which and until which they held.
+
+    Nulls equal nulls and NaN equals NaN. A return to earlier values is a state of its own.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("record_updated_at")
+    seen = F.struct(*HISTORY_COLUMNS)
+    changed = F.lag("record_updated_at").over(in_time).isNull() | ~seen.eqNullSafe(F.lag(seen).over(in_time))
+    starts = observed.withColumn("changed", changed).where("changed").drop("changed")
+    return starts.select("customer_id", *HISTORY_COLUMNS, F.col("record_updated_at").alias("valid_from"),
+                         F.lead("record_updated_at").over(in_time).alias("valid_to"))
+
+
+def audience(current: DataFrame, campaign: str, size: int | None, control_share: float) -> DataFrame:
+    """The ``size`` customers with the highest scores, ties by id, each in the group 'contact' or 'control'.
+
+    The group is a draw from a hash of campaign and customer, so no later score,
+    size or partitioning moves a customer to the other group.
+    """
+    ranked = row_numbers(current.select("customer_id", "propensity_score"),
+                         [F.col("propensity_score").desc(), F.col("customer_id").asc()])
+    wanted = F.ceil(F.col("group_rows") / 10) if size is None else F.lit(size)
+    draw = split_draw(f"campaign:{campaign}")
+    return ranked.where(F.col("row_number") <= wanted).select(
+        "customer_id", "propensity_score",
+        F.when(draw < control_share, "control").otherwise("contact").alias("campaign_group"))
+
+
+def campaign_table(campaign: str) -> str:
+    """Table name of a campaign; names that need changing get a mark of their own."""
+    plain = re.sub(r"[^a-z0-9_]", "_", campaign.lower())
+    mark = "" if plain == campaign else f"_{zlib.crc32(campaign.encode()):08x}"
+    return f"campaign_audience_{plain}{mark}"

@@ -35,7 +35,7 @@ SPLIT_SEED = 42
 _HASH_SPAN = 1 << 53
 
 
-def split_draw(seed: int = SPLIT_SEED, key: str = "customer_id") -> Column:
+def split_draw(seed: int | str = SPLIT_SEED, key: str = "customer_id") -> Column:
     """A uniform number in [0, 1) that depends only on the key and the seed.
 
     Unlike ``randomSplit`` it does not change with partitioning, row order

@@ -22,6 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -33,6 +34,7 @@ from propspark.operators.profiling import require_binary_target
 from propspark.sources.storage import ensure_checkpoint_dir
 
 LABEL = "label"
+SPEND = "spend_to_learn"
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,24 @@ def score(model: PipelineModel, features: DataFrame, *keep: str,
     )
 
 
+def fit_spend(model: PipelineModel, buyers: DataFrame, seed: int = 42) -> RandomForestRegressionModel:
+    """Learn column ``SPEND`` of buyers from the inputs of a fitted classifier.
+
+    A forest predicts means of what buyers spent, so it never goes below their least.
+    """
+    encoded = PipelineModel(stages=model.stages[:-1]).transform(buyers).select(MODEL_FEATURES, SPEND)
+    forest = RandomForestRegressor(featuresCol=MODEL_FEATURES, labelCol=SPEND, predictionCol="spend_if_purchase",
+                                   numTrees=50, maxDepth=6, minInstancesPerNode=10, seed=seed)
+    return forest.fit(spread_for_training(encoded))
+
+
+def expected_spend(model: PipelineModel, spend: RandomForestRegressionModel, features: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns, purchase probability and the spend to expect if the customer buys."""
+    return spend.transform(model.transform(features)).select(
+        *keep, vector_to_array("probability")[1].alias("propensity_score"),
+        F.greatest("spend_if_purchase", F.lit(0.0)).alias("spend_if_purchase"))
+
+
 def candidate_params(spark: SparkSession, n_trials: int = 8, seed: int = 42) -> DataFrame:
     """Seeded random-search candidates, one row per trial (trial_id 1..n).
 

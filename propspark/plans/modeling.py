@@ -10,7 +10,9 @@ rows, and registry rows.
 
 from __future__ import annotations
 
+import math
 import uuid
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -25,7 +27,7 @@ from propspark.operators import modeling as mdl
 from propspark.operators.cleaning import clean_features
 from propspark.operators.profiling import require_binary_target
 from propspark.sources.registry import ModelRegistry
-from propspark.sources.schemas import TRIALS_SCHEMA
+from propspark.sources.schemas import RUN_METRICS_SCHEMA, TRIALS_SCHEMA
 from propspark.sources.storage import Workspace, path_exists
 from propspark.sources.tables import read_table, replace_table, schema_of
 
@@ -182,12 +184,32 @@ def _fit_and_score(spark: SparkSession, features: DataFrame, settings) -> DataFr
     return auc
 
 
+def _halving_search(spark: SparkSession, features: DataFrame, settings) -> tuple[DataFrame, int]:
+    """Fit all trials with few trees, and go on with the better half and more trees until one is left.
+
+    Returns each trial's AUC when last fitted, and the winner, whose model has all
+    its trees. Boosting shows early which settings learn well, so most trees are
+    never fitted.
+    """
+    left, found = dict(settings), {}
+    rounds = math.ceil(math.log2(max(1, len(left))))
+    for k in range(rounds + 1):
+        share = 1.0 if k == rounds else 2.0 ** (k - rounds - 1)
+        fewer = [(i, replace(p, n_estimators=math.ceil(p.n_estimators * share))) for i, p in left.items()]
+        found |= {r["trial_id"]: r["roc_auc"] for r in _fit_and_score(spark, features, fewer).collect()}
+        ranked = sorted(left, key=lambda i: (-(found.get(i) or 0.0), i))
+        left = {i: left[i] for i in ranked[: math.ceil(len(ranked) / 2)]}
+    return spark.createDataFrame(list(found.items()), "trial_id int, roc_auc double"), next(iter(left))
+
+
 def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42,
-               workspace: Workspace | None = None, features: DataFrame | None = None) -> DataFrame:
+               workspace: Workspace | None = None, features: DataFrame | None = None,
+               halving: bool = False) -> DataFrame:
     """Seeded random search; every trial with its validation AUC and the winner flagged.
 
     ``features`` is the training feature table (built from the folder's raw
-    training snapshot when not given).
+    training snapshot when not given). With ``halving``, trials that start badly
+    are stopped after few trees; their AUC is that of the trees they had.
     """
     ws = workspace or Workspace.fresh(spark, "tuning")
     started = datetime.now(timezone.utc)
@@ -197,10 +219,10 @@ def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int
                 for r in rows]
     feats = features if features is not None else _train_features(spark, data_dir)
     require_binary_target(feats)
-    auc = _fit_and_score(spark, feats, settings)
+    auc, best = _halving_search(spark, feats, settings) if halving else (_fit_and_score(spark, feats, settings), None)
     ended = datetime.now(timezone.utc)
     result = cands.join(auc, "trial_id", "left")
-    best = result.orderBy(F.desc_nulls_last("roc_auc"), "trial_id").first()["trial_id"]
+    best = best or result.orderBy(F.desc_nulls_last("roc_auc"), "trial_id").first()["trial_id"]
     result = result.withColumn("is_best", F.col("trial_id") == F.lit(best)).select(
         "trial_id", "max_depth", "learning_rate", "n_estimators", "roc_auc", "is_best"
     )
@@ -208,7 +230,7 @@ def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int
     parent = uuid.uuid4().hex
     log = result.select(
         F.lit(parent).alias("parent_run_id"), F.col("trial_id").cast("long"), "max_depth", "learning_rate",
-        "n_estimators", "roc_auc", F.lit("FINISHED").alias("status"),
+        "n_estimators", "roc_auc", F.when(F.col("is_best") | F.lit(not halving), "FINISHED").otherwise("STOPPED").alias("status"),
         F.lit(started).cast("timestamp").alias("started_at"), F.lit(ended).cast("timestamp").alias("ended_at"),
     )
     log.select(*[F.col(f.name).cast(f.dataType) for f in TRIALS_SCHEMA.fields]).coalesce(1).write.mode(
@@ -235,6 +257,14 @@ def workspace_registry(spark: SparkSession, data_dir: str, ws: Workspace) -> Mod
     return reg if path_exists(spark, reg.table) else reg.seed(read_table(spark, data_dir, "model_registry"))
 
 
+def log_metrics(spark: SparkSession, ws: Workspace, run_id: str, metrics: dict[str, float | None]) -> None:
+    """Append a run's metrics to the workspace's history."""
+    logged = datetime.now(timezone.utc)
+    spark.createDataFrame(
+        [(run_id, k, v, 0, logged) for k, v in metrics.items() if v is not None], RUN_METRICS_SCHEMA,
+    ).coalesce(1).write.mode("append").parquet(ws.table("run_metrics"))
+
+
 def validation_metrics(model: PipelineModel, valid: DataFrame) -> dict:
     """Number of validation rows, exact AUC and confusion metrics of a model."""
     scored = mdl.score(model, valid, F.col("purchased_next_30d").alias("actual")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -268,11 +298,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, ws: Workspace, registr
         metrics = {k: v for k, v in m.items() if k != "n_validation"}
 
         def log_run(version: int) -> None:
-            logged = datetime.now(timezone.utc)
-            spark.createDataFrame(
-                [(run_id, k, v, 0, logged) for k, v in metrics.items() if v is not None],
-                "run_id string, metric string, value double, step bigint, logged_at timestamp",
-            ).coalesce(1).write.mode("append").parquet(ws.table("run_metrics"))
+            log_metrics(spark, ws, run_id, metrics)
             spark.createDataFrame(
                 [(run_id, "max_depth", str(params.max_depth)), (run_id, "learning_rate", repr(params.learning_rate)),
                  (run_id, "n_estimators", str(params.n_estimators)), (run_id, "seed", str(params.seed))],

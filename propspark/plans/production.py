@@ -6,12 +6,19 @@ score use that version, else the last one published there.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propspark.operators import encoding as enc
 from propspark.operators import modeling as mdl
 from propspark.operators.cleaning import clean_features
+from propspark.operators.customers import OUTCOME_DAYS, customer_snapshot
+from propspark.operators.evaluation import exact_auc
 from propspark.operators.explanations import explained_scores
 from propspark.operators.monitoring import scored_at_time
 from propspark.operators.profiling import require_binary_target
@@ -113,3 +120,71 @@ def score_explanations(spark: SparkSession, data_dir: str, name: str | None = No
     features = clean_features(read_table(spark, data_dir, "scoring_snapshot"))
     folder = f"{Workspace.fresh(spark, 'explanations').root}/classifier"
     return explained_scores(registry.load(spark, name, version), features, folder)
+
+
+def expected_spend_scores(spark: SparkSession, data_dir: str, name: str | None = None, version: int | None = None,
+                          workspace: Workspace | None = None, schema: str | None = None) -> DataFrame:
+    """What every customer is expected to spend in the next 30 days: purchase probability times spend if they buy.
+
+    The spend model learns from buyers of the training side, with the encoder of
+    the stored version. Its mean absolute error on buyers of the validation side is
+    logged with the run metrics. The result replaces the table ``expected_spend``.
+    """
+    ws = workspace or Workspace.fresh(spark, "spend")
+    registry, name, version = stored_model(spark, data_dir, name, version, ws)
+    model = registry.load(spark, name, version)
+    raw = read_table(spark, data_dir, "training_snapshot")
+    buyers = raw.where((F.col("purchased_next_30d") == 1) & (F.abs("next_30d_spend") < float("inf")))
+    # Under another name, so that cleaning does not drop what is to be learned.
+    train, valid = enc.train_validation(clean_features(buyers.withColumn(mdl.SPEND, F.col("next_30d_spend"))))
+    spend = mdl.fit_spend(model, train)
+    error = mdl.expected_spend(model, spend, valid, mdl.SPEND).agg(
+        F.avg(F.abs(F.col("spend_if_purchase") - F.col(mdl.SPEND)))).first()[0]
+    pmod.log_metrics(spark, ws, uuid.uuid4().hex, {"val_spend_error": error})
+    features = clean_features(read_table(spark, data_dir, "scoring_snapshot"))
+    scores = mdl.expected_spend(model, spend, features, "customer_id").select(
+        "customer_id", "propensity_score", "spend_if_purchase",
+        (F.col("propensity_score") * F.col("spend_if_purchase")).alias("expected_spend"))
+    return replace_table(scores, "expected_spend", schema or schema_of(data_dir))
+
+
+TEST_DAYS = tuple(date(2001, 7, 1) - timedelta(days=n) for n in (0, 30, 60, 90))
+
+
+def backtest_over_time(spark: SparkSession, data_dir: str, test_days: Sequence[date] = TEST_DAYS,
+                       params: mdl.TreeParams = mdl.TreeParams()) -> DataFrame:
+    """How well the model would have foreseen the purchases after past days, with and without retraining.
+
+    Each day's model learns from the customers as of 30 days earlier, whose
+    purchases were all known by that day. ``first_model_roc_auc`` is the AUC of the
+    earliest day's model. An AUC is null where only one outcome occurs.
+    """
+    people, orders = read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders")
+    days = sorted(set(test_days))
+
+    def as_of(day: date) -> DataFrame:
+        return clean_features(customer_snapshot(people, orders, day))
+
+    def fitted(day: date):
+        train = as_of(day - timedelta(days=OUTCOME_DAYS))
+        return mdl.fit_model(train, params) if train.select("purchased_next_30d").distinct().count() == 2 else None
+
+    with ThreadPoolExecutor(max_workers=4) as pool:  # a fit is many small jobs
+        models = dict(zip(days, pool.map(fitted, days)))
+
+    def tested(day: date) -> tuple:
+        test = as_of(day)
+        size = test.agg(F.count("*"), F.count_if(F.col("purchased_next_30d") == 1)).first()
+
+        def auc(model) -> float | None:
+            if model is None:
+                return None
+            scored = mdl.score(model, test, F.col("purchased_next_30d").alias("actual"))
+            return exact_auc(scored, "propensity_score", "actual").first()["roc_auc"]
+
+        own = auc(models[day])
+        return day, *size, own, own if day == days[0] else auc(models[days[0]])
+
+    return spark.createDataFrame(
+        [tested(day) for day in days],
+        "test_day date, n_customers bigint, n_buyers bigint, roc_auc double, first_model_roc_auc double")

@@ -12,7 +12,7 @@ def test_catalog_has_the_jobs():
                      "roc_auc", "training_features", "model_leaderboard"):
         assert expected in names
     assert "train_and_publish" not in names and "score_snapshot" not in names
-    assert len(names) == 74
+    assert len(names) == 78
 
 
 def test_cli_lists(capsys):

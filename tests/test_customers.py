@@ -71,3 +71,49 @@ def test_ties_and_blanks_in_ids(spark):
         [tuple({"customer_id": i, "record_updated_at": datetime(2025, 1, 1 + day), "order_count": n}.get(f.name)
                for f in SNAPSHOT_SCHEMA) for i, day, n in rows], SNAPSHOT_SCHEMA)
     assert sorted((r.customer_id, r.order_count) for r in customers.current_rows(table).collect()) == [("A", 7), ("a", 6)]
+
+
+def observed(spark, rows):
+    return spark.createDataFrame(
+        [tuple({"customer_id": i, "record_updated_at": datetime(2025, 1, day), "region": r, "total_spend": s}.get(f.name)
+               for f in SNAPSHOT_SCHEMA) for i, day, r, s in rows], SNAPSHOT_SCHEMA)
+
+
+def test_history_keeps_every_state(spark):
+    nan = float("nan")
+    first = observed(spark, [("a", 1, "x", nan), ("a", 5, "x", nan), ("a", 5, "x", nan), ("b", 2, None, None), ("b", 3, None, None)])
+    late = observed(spark, [("a", 3, "y", nan), ("b", 3, "z", 1.0)])
+    found = lambda *d: sorted([(r.customer_id, r.region, r.valid_from.day, r.valid_to and r.valid_to.day)
+                               for r in customers.states(customers.observations(list(d))).collect()], key=str)
+    assert found(first) == [("a", "x", 1, None), ("b", None, 2, None)]
+    both = [("a", "x", 1, 3), ("a", "x", 5, None), ("a", "y", 3, 5), ("b", None, 2, 3), ("b", "z", 3, None)]
+    assert found(first, late) == sorted(both, key=str)
+    kept = customers.observations([first])
+    assert found(kept, late) == found(first, late, late) == sorted(both, key=str)
+
+
+def test_history_of_whole_snapshots(spark, sf0001):
+    history = jobs.customer_history(spark, sf0001)
+    again = jobs.customer_history(spark, sf0001, spark.table("customer_observations"))
+    assert history.exceptAll(again).count() == 0 == again.exceptAll(history).count()
+    assert history.groupBy("customer_id", "valid_from").count().where("count > 1").count() == 0
+    ids = lambda name: read_table(spark, sf0001, name).select("customer_id")
+    everyone = ids("training_snapshot").union(ids("scoring_snapshot")).distinct().count()
+    assert history.where("valid_to IS NULL").count() == everyone == history.select("customer_id").distinct().count()
+
+
+def test_campaign_audience(spark, sf0001):
+    audience = jobs.campaign_audience(spark, sf0001, "Spring sale").collect()
+    current = jobs.latest_per_customer(read_table(spark, sf0001, "propensity_predictions")).collect()
+    best = sorted(current, key=lambda r: (-r.propensity_score, r.customer_id))
+    assert {r.customer_id for r in audience} == {r.customer_id for r in best[: -(-len(best) // 10)]}
+    group = lambda rows: {r.customer_id: r.campaign_group for r in rows}
+    larger = group(jobs.campaign_audience(spark, sf0001, "Spring sale", size=len(best)).collect())
+    assert len(larger) == len(best) and group(audience).items() <= larger.items()
+    assert spark.table(customers.campaign_table("Spring sale")).count() == len(best)
+    assert customers.campaign_table("a b") != customers.campaign_table("a_b") == "campaign_audience_a_b"
+    many = spark.range(20_000).selectExpr("cast(id AS string) AS customer_id", "rand(1) AS propensity_score")
+    shares = [group(customers.audience(many, name, 20_000, 0.1).collect()) for name in ("one", "two")]
+    controls = [{i for i, g in s.items() if g == "control"} for s in shares]
+    assert all(abs(len(c) / 20_000 - 0.1) < 0.015 for c in controls)
+    assert len(controls[0] & controls[1]) < 400  # independent draws share a hundredth

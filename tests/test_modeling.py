@@ -128,6 +128,22 @@ def test_tune_model_flags_one_best(spark, sf0001, tmp_path):
     assert best["roc_auc"] == max(r["roc_auc"] for r in out)
 
 
+def test_halving_fits_less_than_half_of_the_trees(spark, sf0001, tmp_path, monkeypatch):
+    trees = []
+    small = lambda spark, n, seed: spark.createDataFrame(
+        [(i, 2, 0.3, 16 * (1 + i % 2)) for i in range(1, n + 1)], "trial_id int, max_depth int, learning_rate double, n_estimators int")
+    monkeypatch.setattr(mdl, "candidate_params", small)
+    real = mdl.fit_many
+    monkeypatch.setattr(mdl, "fit_many", lambda t, s: trees.extend(p.n_estimators for _, p in s) or real(t, s))
+    ws = Workspace(f"{tmp_path}/ws")
+    out = pmod.tune_model(spark, sf0001, n_trials=5, workspace=ws, halving=True).collect()
+    assert len(out) == 5 and sum(r.is_best for r in out) == 1 and all(r.roc_auc is not None for r in out)
+    assert sum(trees) <= sum(r.n_estimators for r in out) / 2
+    best = next(r for r in out if r.is_best)
+    assert trees[-1] == best.n_estimators
+    assert {r.status for r in spark.read.parquet(ws.table("tuning_trials")).collect()} == {"FINISHED", "STOPPED"}
+
+
 def test_assembler_skips_null_and_nan_but_keeps_infinity(spark):
     df = spark.createDataFrame(
         [("a", 1.0, 0), ("b", None, 1), ("c", float("nan"), 0), ("d", float("inf"), 1)],

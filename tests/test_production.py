@@ -88,3 +88,25 @@ def test_the_better_version_goes_into_production(spark, sf0001, tmp_path, monkey
         production.retrain_and_promote(spark, sf0001, params=FAST, workspace=ws)
     assert registry.production_version(spark, name) == before
     assert production.stored_model(spark, sf0001, name, None, ws)[2] == before
+
+
+def test_expected_spend(spark, sf001, tmp_path):
+    ws = Workspace(f"{tmp_path}/ws")
+    version = modeling.train_model(spark, sf001, FAST, workspace=ws).first().model_version
+    scores = production.expected_spend_scores(spark, sf001, version=version, workspace=ws)
+    snapshot = read_table(spark, sf001, "scoring_snapshot")
+    assert scores.count() == snapshot.count()
+    assert scores.where("spend_if_purchase < 0 OR expected_spend != propensity_score * spend_if_purchase").count() == 0
+    once = snapshot.groupBy("customer_id").agg(F.count("*").alias("n"), F.first("purchased_next_30d").alias("bought"),
+                                               F.first("next_30d_spend").alias("spent")).where("n = 1 AND bought = 1")
+    found = scores.join(once, "customer_id").agg(F.count("*"), F.avg("spend_if_purchase"), F.avg("spent")).first()
+    assert found[0] > 1000 and found[1] == pytest.approx(found[2], rel=0.1)
+    assert spark.read.parquet(ws.table("run_metrics")).where("metric = 'val_spend_error' AND value > 0").count() == 1
+
+
+def test_backtest(spark, sf0001):
+    rows = production.backtest_over_time(spark, sf0001, production.TEST_DAYS[:2], FAST).collect()
+    assert [r.test_day for r in rows] == sorted(production.TEST_DAYS[:2])
+    assert rows[0].roc_auc == rows[0].first_model_roc_auc
+    nobody = production.backtest_over_time(spark, sf0001, [production.date(1900, 1, 1)], FAST).first()
+    assert nobody[1:] == (rows[0].n_customers, 0, None, None)
