@@ -136,8 +136,8 @@ def test_halving_fits_less_than_half_of_the_trees(spark, sf0001, tmp_path, monke
     real = mdl.fit_many
     monkeypatch.setattr(mdl, "fit_many", lambda t, s: trees.extend(p.n_estimators for _, p in s) or real(t, s))
     ws = Workspace(f"{tmp_path}/ws")
-    out = pmod.tune_model(spark, sf0001, n_trials=5, workspace=ws, halving=True).collect()
-    assert len(out) == 5 and sum(r.is_best for r in out) == 1 and all(r.roc_auc is not None for r in out)
+    out = pmod.tune_model(spark, sf0001, workspace=ws, halving=True).collect()
+    assert len(out) == 8 and sum(r.is_best for r in out) == 1 and all(r.roc_auc is not None for r in out)
     assert sum(trees) <= sum(r.n_estimators for r in out) / 2
     best = next(r for r in out if r.is_best)
     assert trees[-1] == best.n_estimators
