@@ -95,7 +95,7 @@ def score_distribution(predictions: DataFrame, bins: int = 20) -> DataFrame:
 def score_deciles(predictions: DataFrame, n: int = 10) -> DataFrame:
     """Every prediction with its equal-count score bucket, bucket 1 highest."""
     rows = predictions.select("customer_id", "propensity_score")
-    return ntile(rows, n, [F.col("propensity_score").desc(), F.col("customer_id").asc()])
+    return ntile(rows, n, "propensity_score", [F.col("customer_id").asc()])
 
 
 def store_pairs(snapshot: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from propspark.sources.storage import ensure_checkpoint_dir
 # Largest offsets table (rows) that is broadcast to every task; beyond it the
 # offsets are joined with a shuffle.
 BROADCAST_OFFSET_ROWS = 500_000
+# Share of a group's rows on either side of a bucket's edge that are ranked to place it.
+NEAR_EDGE = 0.001
 
 _TIEBREAK = "__rk_tiebreak"
 _POS = "__rk_pos"
@@ -143,19 +145,61 @@ def ntile_expr(row_number: Column, group_rows: Column, n: int) -> Column:
     return F.when(row_number <= b, head).otherwise(tail).cast("int")
 
 
+def _total(terms: Sequence[Column]) -> Column:
+    """Sum of columns as a balanced tree, because long chains exceed the planner's stack."""
+    half = len(terms) // 2
+    return _total(terms[:half]) + _total(terms[half:]) if half else terms[0]
+
+
 def ntile(
     df: DataFrame,
     n: int,
-    order_by: Sequence[Column],
+    score: str,
+    ties: Sequence[Column] = (),
     partition_by: Sequence[str] = (),
     *,
     bucket_col: str = "bucket",
 ) -> DataFrame:
-    """Distributed ``NTILE(n) OVER (PARTITION BY .. ORDER BY ..)``."""
-    ranked = row_numbers(df, order_by, partition_by, row_number_col="__nt_rn", group_rows_col="__nt_n")
-    return ranked.withColumn(bucket_col, ntile_expr(F.col("__nt_rn"), F.col("__nt_n"), n)).drop(
-        "__nt_rn", "__nt_n"
-    )
+    """Distributed ``NTILE(n) OVER (PARTITION BY .. ORDER BY score DESC NULLS LAST, ties)``.
+
+    Approximate quantiles cut the scores into narrow bins around the places where
+    buckets should meet and wide ones between them. Exact counts then tell which bins
+    lie in one bucket as a whole: their rows stay where they are. Only rows of
+    the other bins are ranked, so the quantiles' error costs time at most.
+
+    ``df`` is read four times, so store it first if it is costly to compute.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    groups = list(partition_by)
+    around = [min(max(i / n + side, 0.0), 1.0) for i in range(1, n) for side in (-NEAR_EDGE, NEAR_EDGE)] or [0.5]
+    cuts = df.groupBy(*groups).agg(F.percentile_approx(score, around, round(5 / NEAR_EDGE)).alias("__nt_cuts")).checkpoint()
+    if groups:
+        binned = _null_safe_join(df, cuts, groups, cuts.count() * len(around) <= BROADCAST_OFFSET_ROWS)
+    else:
+        binned = df.withColumn("__nt_cuts", cuts.scalar())
+    # A score equal to a cut has a bin of its own, and so have missing scores.
+    own = F.col(score)
+    passed = [F.get("__nt_cuts", F.lit(i)) for i in range(len(around))]
+    above = _total([c.cast("int") for cut in passed for c in (cut > own, cut >= own)])
+    binned = binned.withColumn(
+        "__nt_bin", F.when(own.isNull(), F.lit(2 * len(around) + 1)).otherwise(above)).drop("__nt_cuts")
+
+    group = Window.partitionBy(*groups)  # one row per bin
+    rows = F.col("__nt_rows")
+    bins = binned.groupBy(*groups, "__nt_bin").agg(F.count(F.lit(1)).alias("__nt_rows")).select(
+        *groups, "__nt_bin", "__nt_rows", F.sum(rows).over(group).alias("__nt_n"),
+        (F.sum(rows).over(group.orderBy("__nt_bin").rowsBetween(Window.unboundedPreceding, 0)) - rows).alias("__nt_before"))
+    before, total = F.col("__nt_before"), F.col("__nt_n")
+    bins = bins.select(
+        *groups, "__nt_bin", "__nt_n", "__nt_before", ntile_expr(before + 1, total, n).alias(bucket_col),
+        (ntile_expr(before + rows, total, n) > ntile_expr(before + 1, total, n)).alias("__nt_split")).checkpoint()
+    placed = _null_safe_join(binned, bins, [*groups, "__nt_bin"], bins.count() <= BROADCAST_OFFSET_ROWS)
+    ranked = row_numbers(
+        placed.where("__nt_split"), [own.desc_nulls_last(), *ties], [*groups, "__nt_bin"],
+        row_number_col="__nt_rn", group_rows_col="__nt_size",
+    ).withColumn(bucket_col, ntile_expr(before + F.col("__nt_rn"), total, n))
+    columns = [*map(col, df.columns), F.col(bucket_col)]
+    return placed.where("NOT __nt_split").select(columns).unionByName(ranked.select(columns))
 
 
 def running_totals(

@@ -42,15 +42,14 @@ def run_time() -> str:
 # ---------------------------------------------------------------- features
 
 def build_feature_table(spark: SparkSession, data_dir: str, source: str, name: str,
-                        schema: str | None = None, split_hot: bool = True) -> DataFrame:
+                        schema: str | None = None) -> DataFrame:
     """Clean a raw snapshot and make it the content of table ``name``, clustered by customer id.
 
     The table lies in ``schema``, by default the schema that ``data_dir`` names
-    or the current one. Unless ``split_hot`` is off, the rows of a very frequent
-    id may span files.
+    or the current one. The rows of a very frequent id may span adjacent files.
     """
     features = clean_features(read_table(spark, data_dir, source))
-    return replace_table(features, name, schema or schema_of(data_dir), cluster_key="customer_id", split_hot=split_hot)
+    return replace_table(features, name, schema or schema_of(data_dir), cluster_key="customer_id")
 
 
 def training_features(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
@@ -64,8 +63,8 @@ def scoring_features(spark: SparkSession, data_dir: str, schema: str | None = No
 
 
 def cluster_feature_table(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
-    """Training feature table rewritten so each file holds its own customer-id range, sorted."""
-    return build_feature_table(spark, data_dir, "training_snapshot", "training_features", schema, split_hot=False)
+    """Training feature table rewritten so that each file is sorted and ranges share at most an id at their ends."""
+    return training_features(spark, data_dir, schema)
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,15 +63,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def cluster_by_key(df: DataFrame, key: str, num_files: int | None = None, split_hot: bool = False) -> DataFrame:
+def cluster_by_key(df: DataFrame, key: str, num_files: int | None = None) -> DataFrame:
     """Range-partition on ``key`` and sort each partition by it.
 
     Written out, every file then covers its own ``key`` range, so lookups and
     joins on the key touch few files; this is one-column Z-ordering. Row
-    contents are untouched. With ``split_hot`` the rows of a very frequent key
-    spread over several adjacent files, whose ranges then touch at that key.
+    contents are untouched. The rows of a very frequent key spread over
+    several adjacent files, whose ranges then touch at that key.
     """
-    by = [F.col(key), F.xxhash64(*df.columns)] if split_hot else [F.col(key)]
+    by = [F.col(key), F.xxhash64(*df.columns)]
     parts = df.repartitionByRange(num_files, *by) if num_files else df.repartitionByRange(*by)
     return parts.sortWithinPartitions(key)
 
@@ -96,7 +96,6 @@ def replace_table(
     *,
     cluster_key: str | None = None,
     num_files: int | None = None,
-    split_hot: bool = False,
 ) -> DataFrame:
     """Make ``df`` the whole content of table ``name`` and return this build.
 
@@ -110,7 +109,7 @@ def replace_table(
     schema = schema or spark.catalog.currentDatabase()
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
     path = f"{spark.catalog.getDatabase(schema).locationUri.rstrip('/')}/{name}_builds/{stamp}"
-    out = cluster_by_key(df, cluster_key, num_files, split_hot) if cluster_key else df
+    out = cluster_by_key(df, cluster_key, num_files) if cluster_key else df
     out.write.parquet(path)
     build = spark.read.parquet(path)
     table = f"`{schema}`.`{name}`"

@@ -131,7 +131,7 @@ def test_feature_tables_match_sql_and_are_clustered(spark, folder, same_rows):
             ranges.append((ids[0], ids[-1]))
     ranges.sort()
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
-        assert hi1 < lo2
+        assert hi1 <= lo2  # the rows of one id may go on in the next file
 
 
 def test_complete_rows_flags(spark):

@@ -109,8 +109,7 @@ def test_versions_add_up_and_can_be_named(spark, sf0001, tmp_path):
 def test_a_very_frequent_key_spreads_over_several_tasks(spark):
     rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"), "id")
     task = F.spark_partition_id().alias("task")
-    hot = lambda split: cluster_by_key(rows, "k", 12, split).where("k = 'hot'").select(task).distinct().count()
-    assert hot(True) >= 3 and hot(False) == 1
+    assert cluster_by_key(rows, "k", 12).where("k = 'hot'").select(task).distinct().count() >= 3
 
 
 def test_ranking_leaves_nothing_cached(spark, sf0001):

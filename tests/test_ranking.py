@@ -22,7 +22,7 @@ def _expected_ntile(n_rows: int, k: int) -> list[int]:
 def test_ntile_sizes_match_sql_rule(spark):
     for n in [1, 7, 10, 23, 59, 101]:
         df = spark.range(n).withColumn("score", (F.col("id") * 37 % 11).cast("double"))
-        got = ntile(df, 10, [F.col("score").desc(), F.col("id").asc()]).orderBy(
+        got = ntile(df, 10, "score", [F.col("id").asc()]).orderBy(
             F.col("score").desc(), "id").select("bucket").toPandas()["bucket"].tolist()
         assert got == _expected_ntile(n, 10)[:n] if n >= 10 else got == list(range(1, n + 1))
 
@@ -35,7 +35,7 @@ def test_ntile_matches_window_with_groups_and_hot_key(spark):
         F.when(F.col("id") % 3 == 0, F.lit(0.5)).otherwise(F.rand(3)).alias("score"),
     )
     order = [F.col("score").desc(), F.col("id").asc()]
-    got = ntile(df, 10, order, partition_by=["g"]).select("id", "bucket")
+    got = ntile(df, 10, "score", order[1:], ["g"]).select("id", "bucket")
     want = df.select("id", F.ntile(10).over(Window.partitionBy("g").orderBy(*order)).alias("bucket"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -51,12 +51,24 @@ def test_ties_across_bucket_edges_do_not_depend_on_partitions(spark):
     # Most rows tie in the score; many of them are exact copies.
     df = spark.range(2000).select(F.lit(0.5).alias("score"), (F.col("id") % 3).alias("label"))
     counts = [
-        sorted(ntile(df.repartition(parts), 10, [F.col("score").desc()]).groupBy("bucket", "label").count().collect())
+        sorted(ntile(df.repartition(parts), 10, "score").groupBy("bucket", "label").count().collect())
         for parts in (1, 3, 8)
     ]
     assert counts[0] == counts[1] == counts[2]
 
 
+def test_ntile_with_nan_null_and_repeated_scores(spark):
+    scores = [None, float("nan"), 0.0, -1.5, 2.0]
+    df = spark.createDataFrame([(i, i % 4 if i % 5 else None, scores[i * i % 5]) for i in range(97)],
+                               "id int, g int, score double")
+    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+    for n, groups in ((1, []), (10, []), (4, ["g"]), (200, ["g"])):
+        got = ntile(df, n, "score", order[1:], groups).select("id", "bucket")
+        want = df.select("id", F.ntile(n).over(Window.partitionBy(*groups).orderBy(*order)).alias("bucket"))
+        assert sorted(got.collect()) == sorted(want.collect())
+    assert ntile(df.where("false"), 10, "score").count() == 0
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-5, 5), st.integers(0, 4)), min_size=1, max_size=60))
 def test_running_totals_equal_window_sums(spark, rows):
