@@ -1,9 +1,9 @@
 """Benchmark passages in training texts, found through a positional inverted index.
 
-The index is split by document: each row holds the postings (term, count,
-positions) of a few thousand texts and is stored in the shared folder, so
+The index is split by document: each block holds the postings (term, count,
+positions) of a few thousand texts in a file of its own in the shared folder, so
 later benchmarks are checked without reading the texts again. A search visits
-every block on its own. For each window of benchmark words it starts from the
+every block on its own and holds one at a time, however many a task gets. For each window of benchmark words it starts from the
 positions of the rarest term in the block and keeps those where the next
 rarest terms stand at their places, which ends after one or two terms for
 almost every window. Nothing is shuffled.
@@ -26,12 +26,13 @@ from propspark.llm.words import LETTERS_AND_DIGITS, gather, slices, split_words,
 
 # Unused positions between documents, so that no match spans two of them.
 GAP = 64
-INDEX_SCHEMA = "sizes array<long>, terms array<string>, counts array<long>, positions binary"
+BLOCKS_PER_TASK = 8
 
 
 def build_index(documents: DataFrame, path: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Store the postings of all texts under ``path`` and return the stored index.
 
+    The index has a row for each block: the ids of its texts and the URI of its postings.
     Words are runs of ASCII letters and digits and of non-ASCII characters,
     lower-cased in ASCII. A null text has no words but keeps its document.
     """
@@ -45,14 +46,20 @@ def build_index(documents: DataFrame, path: str, *, id_col: str = "doc_id", text
                 by_term = np.argsort(words.codes, kind="stable")
                 count = np.bincount(words.codes, minlength=len(words.distinct))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                yield pa.RecordBatch.from_arrays(
-                    [one(part.column(id_col)), one(pa.array(sizes)), one(words.distinct), one(pa.array(count)),
-                     pa.array([place[by_term].astype("<i4").tobytes()], pa.binary())],
-                    ["ids", "sizes", "terms", "counts", "positions"])
+                block = pa.RecordBatch.from_arrays(
+                    [one(pa.array(sizes)), one(words.distinct), one(pa.array(count)),
+                     one(pa.array(place[by_term].astype(np.int32)))],
+                    ["sizes", "terms", "counts", "positions"])
+                uri, out = create(f"{path}/postings", ".arrow")
+                packed = pa.ipc.IpcWriteOptions(compression="zstd")
+                with out, pa.ipc.new_stream(out, block.schema, options=packed) as stream:
+                    stream.write_batch(block)
+                yield pa.RecordBatch.from_arrays([one(part.column(id_col)), pa.array([uri])], ["ids", "postings"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    documents.select(id_col, text_col).mapInArrow(post, f"ids array<{kind}>, {INDEX_SCHEMA}").write.parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    blocks = documents.select(id_col, text_col).mapInArrow(post, f"ids array<{kind}>, postings string")
+    blocks.write.parquet(f"{path}/blocks")
+    return documents.sparkSession.read.parquet(f"{path}/blocks")
 
 
 class Windows(NamedTuple):
@@ -139,9 +146,11 @@ def find_passages(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, sizes, terms, counts = (batch.column(c)[row].values for c in ("ids", "sizes", "terms", "counts"))
-                sizes, count = sizes.to_numpy(), counts.to_numpy()
-                places = np.frombuffer(batch.column("positions")[row].as_buffer(), "<i4")
+                ids = batch.column("ids")[row].values
+                with open_random(batch.column("postings")[row].as_py()) as f:
+                    block = pa.ipc.open_stream(f).read_next_batch()
+                sizes, terms, counts, places = (block.column(c)[0].values for c in block.schema.names)
+                sizes, count, places = sizes.to_numpy(), counts.to_numpy(), places.to_numpy()
                 first = np.cumsum(sizes) - sizes + GAP * np.arange(len(sizes))
                 span = int(first[-1] + sizes[-1]) + 2 * GAP
                 keys = np.repeat(np.arange(len(count)) * span, count) + places
@@ -170,5 +179,6 @@ def find_passages(
                     [id_col, "n_words", "n_hit", "items", "near_items"])
 
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    return index.mapInArrow(
+    tasks = -(-index.count() // BLOCKS_PER_TASK)
+    return index.repartition(max(1, tasks)).mapInArrow(
         search, f"`{id_col}` {kind}, n_words long, n_hit long, items array<string>, near_items array<string>")

@@ -58,3 +58,14 @@ def test_without_items_or_documents(spark, documents):
     docs = documents(["some words", None])
     assert [r.n_hit for r in search(spark, docs, []).collect()] == [0, 0]
     assert search(spark, docs.where("false"), [("a", "some words")]).count() == 0
+
+
+def test_a_search_reads_no_postings_with_the_index_rows(spark, prose):
+    texts = prose(20, (20_000, 20_000), seed=8)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    index = contamination.build_index(docs, f"{new_run_dir(spark, 'test')}/index")
+    assert sum(len(str(row)) for row in index.collect()) < 10_000
+    item = " ".join(texts[7].split()[500:510])
+    stored = contamination.store_items(
+        spark.createDataFrame([("a", item)], "item_id string, text string"), new_run_dir(spark, "test"))
+    assert [r.doc_id for r in contamination.find_passages(index, stored).where("n_hit > 0").collect()] == [7]
