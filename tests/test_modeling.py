@@ -32,6 +32,14 @@ def test_wide_category_trains(spark):
     assert mdl.score(model, df).count() == 400
 
 
+def test_the_learner_has_a_task_per_core_however_many_parts_its_rows_come_in(spark):
+    df = spark.range(500).selectExpr("double(id) AS x", "int(id % 2) AS purchased_next_30d").repartition(50)
+    _, encoded = mdl.encode_for_training(df)
+    sizes = encoded.groupBy(F.spark_partition_id()).count().collect()
+    encoded.unpersist()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == 500
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_category_index_and_encoding_match_sql(spark, folder, same_rows):
     from tests.conftest import data_root, duck_for
