@@ -40,6 +40,23 @@ def test_the_learner_has_a_task_per_core_however_many_parts_its_rows_come_in(spa
     assert len(sizes) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == 500
 
 
+def test_many_rows_give_the_model_that_few_rows_give(spark, monkeypatch):
+    df = spark.range(3000).selectExpr(
+        "double(id % 7) AS x", "double(pmod(hash(id), 1000)) AS y", "double(pmod(hash(id, 1), 50)) AS z",
+        "int(pmod(hash(id), 1000) * (id % 7) + pmod(hash(id, 2), 900) > 1500) AS purchased_next_30d")
+    settings = [(1, mdl.TreeParams(max_depth=2, learning_rate=0.3, n_estimators=11)),
+                (2, mdl.TreeParams(max_depth=3, learning_rate=0.1, n_estimators=2))]
+    few = mdl.fit_many(df, settings)
+    monkeypatch.setattr(mdl, "PACKED_FROM_ROWS_PER_CORE", 0)
+    many = mdl.fit_many(df.orderBy("z", "y"), settings)
+    for k in few:
+        of_few, of_many = few[k].stages[-1], many[k].stages[-1]
+        assert of_many.treeWeights == of_few.treeWeights
+        assert of_many.featureImportances.toArray() == pytest.approx(of_few.featureImportances.toArray())
+        a, b = ([r[0] for r in mdl.score(m[k], df).select("propensity_score").collect()] for m in (few, many))
+        assert b == pytest.approx(a, abs=1e-9)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_category_index_and_encoding_match_sql(spark, folder, same_rows):
     from tests.conftest import data_root, duck_for
