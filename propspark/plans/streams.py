@@ -56,7 +56,7 @@ def streaming_score_summary(spark: SparkSession, data_dir: str, workspace: Works
     ws = workspace or Workspace.fresh(spark, "stream-summary")
     preds = jobs.predictions_stream(spark, landing_pattern(data_dir, "propensity_predictions"))
     jobs.run_to_end(jobs.start_score_summary(preds, "streamed_score_summary", ws.checkpoint("summary")))
-    return spark.table("streamed_score_summary")
+    return jobs.streamed_table(spark, "streamed_score_summary")
 
 
 def streaming_prediction_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -96,6 +96,12 @@ def _replacing(spark: SparkSession, name: str):
     return write
 
 
+def streamed_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table that a stream has replaced; streams run in sessions of their own, so look up its files anew."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def start_score_summary(preds: DataFrame, table: str, checkpoint: str,
                         trigger: Trigger = Trigger()) -> StreamingQuery:
     """Running rows, positives and mean score per scoring run, in the named ``table``."""
@@ -132,7 +138,7 @@ def start_store_counts(raw: DataFrame, table: str, checkpoint: str,
 
 def read_store_counts(spark: SparkSession, table: str) -> DataFrame:
     """The two tables of :func:`start_store_counts` as one."""
-    rows, customers = spark.table(f"{table}_rows"), spark.table(f"{table}_customers")
+    rows, customers = streamed_table(spark, f"{table}_rows"), streamed_table(spark, f"{table}_customers")
     return rows.join(customers, "store", "full").select(
         "store", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
