@@ -57,6 +57,16 @@ def test_many_rows_give_the_model_that_few_rows_give(spark, monkeypatch):
         assert b == pytest.approx(a, abs=1e-9)
 
 
+def test_models_fitted_at_a_time_share_passes_from_fewer_rows_each(spark, monkeypatch):
+    df = spark.range(600).selectExpr("double(id % 50) AS x", "int(pmod(hash(id), 50) < id % 50) AS purchased_next_30d")
+    monkeypatch.setattr(mdl, "PACKED_FROM_ROWS_PER_CORE", 600 / spark.sparkContext.defaultParallelism)
+    real, fits = mdl.fit_boosted_trees, []
+    monkeypatch.setattr(mdl, "fit_boosted_trees", lambda *a: fits.append(len(a[3])) or real(*a))
+    mdl.fit_many(df, [(1, SMALL)])
+    assert fits == []
+    assert sorted(mdl.fit_many(df, [(1, SMALL), (2, SMALL)])) == [1, 2] and fits == [2]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_category_index_and_encoding_match_sql(spark, folder, same_rows):
     from tests.conftest import data_root, duck_for
