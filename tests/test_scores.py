@@ -72,6 +72,29 @@ def test_shares_add_up_to_the_score(spark, sf0001, tmp_path):
     assert len(rows[0].contributions) == 14
 
 
+def test_a_row_is_looked_up_per_part_of_a_tree_not_per_leaf():
+    nodes = []  # a whole tree of 5 levels, each level asking another feature
+
+    def grow(level: int, rows: int) -> int:
+        at = {"id": len(nodes), "prediction": float(len(nodes) ** 2), "rawCount": rows, "leftChild": -1, "rightChild": -1, "split": None}
+        nodes.append((0, at))
+        if level < 5:
+            at["split"] = {"featureIndex": level, "leftCategoriesOrThreshold": [0.5]}
+            at["leftChild"], at["rightChild"] = grow(level + 1, rows // 4), grow(level + 1, rows - rows // 4)
+        return at["id"]
+
+    grow(0, 4**6)
+    base, parts = explanations.tree_parts(nodes, [1.0], 6)
+    assert len(parts) == 4  # for 32 leaves
+    rows = (np.arange(32)[:, None] >> np.arange(6) & 1).astype(float)
+    values = explanations.shapley_values(parts, rows)
+    for row, found in zip(rows, values):
+        at = nodes[0][1]
+        while at["leftChild"] >= 0:
+            at = nodes[at["rightChild"] if row[at["split"]["featureIndex"]] > 0.5 else at["leftChild"]][1]
+        assert base + found.sum() == pytest.approx(2 * at["prediction"]) and found[5] == 0
+
+
 def isotonic(pairs):
     """Score -> fitted rate, by pooling (score, label) pairs one after another."""
     by_score = defaultdict(list)
