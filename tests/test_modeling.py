@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from propspark.operators import boosting
 from propspark.operators import encoding as enc
 from propspark.operators import evaluation as ev
 from propspark.operators import modeling as mdl
@@ -57,6 +59,24 @@ def test_many_rows_give_the_model_that_few_rows_give(spark, monkeypatch):
         assert b == pytest.approx(a, abs=1e-9)
 
 
+def test_rows_reach_the_leaf_that_their_bins_lead_to_in_deep_trees_too():
+    draw = np.random.default_rng(3)
+    bins = draw.integers(0, 32, (5, 400)).astype(np.uint16)
+    bins = np.vstack([bins, np.zeros((1, 400), np.uint16)])  # inputs are stored in pairs
+    tree = boosting.Tree()
+    for _ in range(8):
+        splits = np.zeros((len(tree.growing), 7))
+        splits[:, 0] = draw.random(len(splits)) < 0.9  # the others stay leaves
+        splits[:, 1], splits[:, 2] = draw.integers(0, 5, len(splits)), draw.integers(0, 31, len(splits))
+        tree.grow(splits)
+        found = tree.look_up(np.arange(len(tree.left)), bins[::2] * 32 + bins[1::2])
+        for row, reached in zip(bins.T, found):
+            node = 0
+            while tree.left[node] != node:
+                node = tree.left[node] + int(row[tree.feature[node]] > tree.cut[node])
+            assert reached == node
+
+
 def test_models_fitted_at_a_time_share_passes_from_fewer_rows_each(spark, monkeypatch):
     df = spark.range(600).selectExpr("double(id % 50) AS x", "int(pmod(hash(id), 50) < id % 50) AS purchased_next_30d")
     monkeypatch.setattr(mdl, "PACKED_FROM_ROWS_PER_CORE", 600 / spark.sparkContext.defaultParallelism)
